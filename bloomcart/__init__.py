@@ -10,3 +10,16 @@ Each capability is a function from DataFrames to DataFrames:
 """
 
 __all__ = ["session"]
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so pandas UDFs and grouped-map functions run
+    on executors that do not have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

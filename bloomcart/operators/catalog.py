@@ -415,13 +415,14 @@ def related_products(products: DataFrame, product_types: DataFrame, categories:
     return j.select("product_id", "related_id", rank.cast("int").alias("rank")).filter(F.col("rank") <= k)
 
 
-NEWEST = [F.col("created_at").desc(), F.col("id").desc()]
+def newest_first() -> list[Column]:
+    return [F.col("created_at").desc(), F.col("id").desc()]
 
 
 def newest_per_category(products: DataFrame, categories: DataFrame, k: int = 6) -> DataFrame:
     """The ``k`` newest visible products of each category."""
     v = with_category(visible(products), categories)
-    top = top_per_group(v, ["category_slug"], NEWEST, k)
+    top = top_per_group(v, ["category_slug"], newest_first(), k)
     return top.select("category_slug", F.col("rank").cast("int").alias("rank"), "id")
 
 
@@ -431,7 +432,7 @@ def featured_products(products: DataFrame, categories: DataFrame, pinned_slugs:
     """Home-page picks: a lead product, pinned slugs (``pinned_slugs``: ord, slug) in order,
     then the newest products of the backfill category, each product once, at most ``picks``."""
     v = with_category(visible(products), categories)
-    pool = top_per_group(v.filter(F.col("category_slug") == lead_category), ["category_slug"], NEWEST,
+    pool = top_per_group(v.filter(F.col("category_slug") == lead_category), ["category_slug"], newest_first(),
                          lead_pool)
     good = (F.col("price_cents") > 0) & (F.size("images") > 0)
     lead = pool.select("id", F.lit(1).alias("_tier"),
@@ -440,7 +441,7 @@ def featured_products(products: DataFrame, categories: DataFrame, pinned_slugs:
         .orderBy("_a", "_b").limit(1).select("id", "_tier", F.lit(0).cast("bigint").alias("_sub"))
     pinned = pinned_slugs.join(v.select("slug", "id"), "slug").select(
         "id", F.lit(2).alias("_tier"), F.col("ord").cast("bigint").alias("_sub"))
-    back = top_per_group(v.filter(F.col("category_slug") == backfill_category), ["category_slug"], NEWEST,
+    back = top_per_group(v.filter(F.col("category_slug") == backfill_category), ["category_slug"], newest_first(),
                          backfill_pool).select("id", F.lit(3).alias("_tier"), F.col("rank").cast("bigint").alias("_sub"))
     cand = lead.unionByName(pinned).unionByName(back)
     first = cand.groupBy("id").agg(F.min(F.struct("_tier", "_sub")).alias("_k"))
@@ -462,3 +463,21 @@ def dashboard_stats(products: DataFrame, categories: DataFrame, shop_orders: Dat
         categories.select(F.count(F.lit(1))).scalar().cast("bigint").alias("categories"),
         shop_orders.select(F.count(F.lit(1))).scalar().cast("bigint").alias("orders"),
         leads.filter(F.col("status") == "new").select(F.count(F.lit(1))).scalar().cast("bigint").alias("new_leads"))
+
+
+# ---------------------------------------------------------------- product pages
+
+def product_pages(products: DataFrame, categories: DataFrame, product_types: DataFrame) -> DataFrame:
+    """Everything a product page shows, for every visible product at once: display fields,
+    return policy, offered extras and related products (arrays in rank order, never NULL)."""
+    view = product_view(visible(products), categories).select("id", "slug", "name", "price_label", "on_request")
+    policy = return_policy(products, categories).select(
+        "id", "returnable", F.col("reason").alias("return_reason"))
+    extras = resolve_addons(products, categories).groupBy(F.col("product_id").alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "addon_id"))).alias("_a"))
+    related = related_products(products, product_types, categories).groupBy(F.col("product_id").alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "related_id"))).alias("_r"))
+    j = view.join(policy, "id").join(extras, "id", "left").join(related, "id", "left")
+    return j.select("id", "slug", "name", "price_label", "on_request", "returnable", "return_reason",
+                    F.transform(F.coalesce("_a", F.array()), lambda x: x["addon_id"]).cast("array<bigint>").alias("addon_ids"),
+                    F.transform(F.coalesce("_r", F.array()), lambda x: x["related_id"]).cast("array<bigint>").alias("related_ids"))

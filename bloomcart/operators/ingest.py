@@ -214,15 +214,20 @@ def normalize_product_feed(product_feed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- back-office order edits (S6)
 
-def validate_admin_changes(admin_events: DataFrame) -> DataFrame:
+def admin_change_valid() -> Column:
     """Valid when the status is NULL or a known status (exact), the trimmed AWB is NULL or at
     most 60 characters, and not both are NULL. A blank AWB is valid and means clear."""
-    e = admin_events.dropDuplicates(["event_id"])
-    awb = js_trim("awb")
     valid = ((F.col("status").isNull() | F.col("status").isin(*ORDER_STATUSES)) &
-             (F.col("awb").isNull() | (utf16_len(awb) <= 60)) &
+             (F.col("awb").isNull() | (utf16_len(js_trim("awb")) <= 60)) &
              (F.col("status").isNotNull() | F.col("awb").isNotNull()))
-    valid = F.coalesce(valid, F.lit(False))
+    return F.coalesce(valid, F.lit(False))
+
+
+def validate_admin_changes(admin_events: DataFrame) -> DataFrame:
+    """One checked row per back-office order edit (see ``admin_change_valid``)."""
+    e = admin_events.dropDuplicates(["event_id"])
+    awb = js_trim("awb")
+    valid = admin_change_valid()
     return e.select("event_id", valid.alias("valid"),
                     F.when(valid, F.col("status")).alias("status"),
                     F.when(valid, awb).alias("awb"))

@@ -92,11 +92,41 @@ def dashboard_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.dashboard_stats(t.products, t.categories, t.shop_orders, leads)
 
 
-def catalog_search_page(spark: SparkSession, tables_dir: str, category: str | None = "baloane",
-                        q: str | None = "roșu", min_price: int | None = 20, max_price: int | None = 120,
-                        in_stock: bool = True, page: int = 1, page_size: int = 12) -> DataFrame:
-    """First page of in-stock balloons matching a word within a price range, recommended order."""
+def catalog_search_page(spark: SparkSession, tables_dir: str, category: str | None = None,
+                        q: str | None = None, min_price: int | None = None, max_price: int | None = None,
+                        in_stock: bool = False, page: int = 1, page_size: int = 12) -> DataFrame:
+    """One storefront listing page: filters, search, recommended order and totals."""
     t = TableSet(spark, tables_dir)
     return C.catalog_search_page(t.products, t.categories, t.product_types, category=category, q=q,
                                  min_price=min_price, max_price=max_price, in_stock=in_stock,
                                  page=page, page_size=page_size)
+
+
+def product_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data of every visible product page."""
+    t = TableSet(spark, tables_dir)
+    return C.product_pages(t.products, t.categories, t.product_types)
+
+
+def filter_catalog(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """Visible product ids matching storefront filters (see ``catalog.filter_catalog``)."""
+    t = TableSet(spark, tables_dir)
+    return C.filter_catalog(t.products, t.categories, **filters).select("id")
+
+
+def search_catalog(spark: SparkSession, tables_dir: str, q: str) -> DataFrame:
+    """Visible product ids matching a search text."""
+    return C.search_catalog(TableSet(spark, tables_dir).products, q).select("id")
+
+
+def paginate(spark: SparkSession, tables_dir: str, page: int = 1, page_size: int = 12,
+             sort: str = "recomandat") -> DataFrame:
+    """One page of the sorted storefront listing."""
+    t = TableSet(spark, tables_dir)
+    return C.paginate(t.products, t.product_types, page=page, page_size=page_size, sort=sort)
+
+
+def admin_products(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
+    """One page of the back-office product list."""
+    t = TableSet(spark, tables_dir)
+    return C.admin_products(t.products, t.categories, **filters)
