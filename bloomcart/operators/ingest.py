@@ -48,51 +48,90 @@ def _item_errors(items: str = "items") -> Column:
     return F.when(list_fails, F.array(F.lit("items"))).otherwise(per)
 
 
+REQUEST_TEXT = ("customer.name", "customer.email", "customer.phone", "shipping.county", "shipping.city",
+                "shipping.address", "shipping.postcode", "billingType", "company.name", "company.cui",
+                "company.regCom", "company.address", "paymentMethod", "notes", "giftMessage", "deliveryDate",
+                "deliverySlot")
+
+
+def _t(path: str) -> str:
+    return "_t_" + path.replace(".", "_")
+
+
+def _n(path: str) -> str:
+    return "_n_" + path.replace(".", "_")
+
+
+def with_trimmed(df: DataFrame, paths: tuple[str, ...], untrimmed: tuple[str, ...] = ()) -> DataFrame:
+    """Add each field trimmed (``_t_<path>``) and its UTF-16 length (``_n_<path>``) once, so the
+    rules below read them instead of re-trimming the same text in every check."""
+    trimmed = df.withColumns({_t(p): js_trim(p) for p in paths})
+    lengths = {_n(p): utf16_len(_t(p)) for p in paths}
+    lengths.update({_n(p): utf16_len(p) for p in untrimmed})
+    return trimmed.withColumns(lengths)
+
+
+def _req(path: str, lo: int, hi: int) -> Column:
+    return F.col(path).isNull() | (F.col(_n(path)) < lo) | (F.col(_n(path)) > hi)
+
+
+def _opt(path: str, hi: int) -> Column:
+    return F.col(path).isNotNull() & (F.col(_n(path)) > hi)
+
+
+def _email(path: str) -> Column:
+    return F.col(path).isNull() | ~matches_fully(F.col(_t(path)), EMAIL_RE) | (F.col(_n(path)) > 160)
+
+
 def order_request_errors() -> Column:
-    """Failing field paths of a raw checkout request, in form order."""
-    billing = F.coalesce(blank_to_null("billingType"), F.lit("person"))
+    """Failing field paths of a checkout request prepared by ``with_trimmed``, in form order."""
+    billing = F.coalesce(F.when(F.col(_t("billingType")) != "", F.col(_t("billingType"))), F.lit("person"))
     company = billing == "company"
+    date_text = F.col(_t("deliveryDate"))
     head = failing_paths([
-        ("customer.name", required_text("customer.name", 2, 120)),
-        ("customer.email", email_fails("customer.email")),
-        ("customer.phone", required_text("customer.phone", 6, 25) |
-         ~matches_fully(js_trim("customer.phone"), PHONE_CHARS_RE + "+")),
-        ("shipping.county", required_text("shipping.county", 2, 60)),
-        ("shipping.city", required_text("shipping.city", 2, 80)),
-        ("shipping.address", required_text("shipping.address", 4, 240)),
-        ("shipping.postcode", optional_text("shipping.postcode", 12)),
+        ("customer.name", _req("customer.name", 2, 120)),
+        ("customer.email", _email("customer.email")),
+        ("customer.phone", _req("customer.phone", 6, 25) |
+         ~matches_fully(F.col(_t("customer.phone")), PHONE_CHARS_RE + "+")),
+        ("shipping.county", _req("shipping.county", 2, 60)),
+        ("shipping.city", _req("shipping.city", 2, 80)),
+        ("shipping.address", _req("shipping.address", 4, 240)),
+        ("shipping.postcode", _opt("shipping.postcode", 12)),
         ("billingType", ~billing.isin(*BILLING_TYPES)),
-        ("company.name", optional_text("company.name", 160)),
-        ("company.cui", optional_text("company.cui", 20)),
-        ("company.regCom", optional_text("company.regCom", 40)),
-        ("company.address", optional_text("company.address", 240)),
-        ("paymentMethod", F.coalesce(~js_trim("paymentMethod").isin(*PAYMENT_METHODS), F.lit(True))),
-        ("notes", optional_text("notes", 500)),
-        ("giftMessage", optional_text("giftMessage", 300)),
-        ("deliveryDate", optional_date_fails("deliveryDate")),
-        ("deliverySlot", optional_text("deliverySlot", 40)),
-        ("website", optional_text("website", 200, trim=False)),
+        ("company.name", _opt("company.name", 160)),
+        ("company.cui", _opt("company.cui", 20)),
+        ("company.regCom", _opt("company.regCom", 40)),
+        ("company.address", _opt("company.address", 240)),
+        ("paymentMethod", F.coalesce(~F.col(_t("paymentMethod")).isin(*PAYMENT_METHODS), F.lit(True))),
+        ("notes", _opt("notes", 500)),
+        ("giftMessage", _opt("giftMessage", 300)),
+        ("deliveryDate", (date_text != "") & calendar_date(date_text).isNull()),
+        ("deliverySlot", _opt("deliverySlot", 40)),
+        ("website", _opt("website", 200)),
     ])
     tail = failing_paths([
         ("acceptTerms", ~F.coalesce(F.col("acceptTerms"), F.lit(False))),
-        ("company.name", company & (F.col("company.name").isNull() |
-                                    ~utf16_len(js_trim("company.name")).between(2, 160))),
-        ("company.cui", company & (F.col("company.cui").isNull() |
-                                   ~js_trim("company.cui").rlike(CUI_RE))),
+        ("company.name", company & (F.col("company.name").isNull() | ~F.col(_n("company.name")).between(2, 160))),
+        ("company.cui", company & (F.col("company.cui").isNull() | ~F.col(_t("company.cui")).rlike(CUI_RE))),
     ])
     return concat_errors(head, _item_errors(), tail)
 
 
+def check_order_requests(requests: DataFrame) -> DataFrame:
+    """Errors and status of every request row (no de-duplication; stream-safe)."""
+    prepared = with_trimmed(requests, REQUEST_TEXT, ("website",))
+    checked = prepared.withColumn("errors", order_request_errors())
+    status = (F.when(F.size("errors") > 0, F.lit("invalid"))
+              .when(F.coalesce(F.col("website") != "", F.lit(False)), F.lit("spam"))
+              .otherwise(F.lit("valid")))
+    return checked.withColumn("status", status).drop(*[c for c in checked.columns if c.startswith(("_t_", "_n_"))])
+
+
 def validate_orders(order_requests: DataFrame) -> DataFrame:
     """One row per distinct request: status 'valid', 'invalid' (with errors) or 'spam'.
 
     Spam is a valid request whose hidden ``website`` field is non-empty (spaces count)."""
-    r = order_requests.dropDuplicates(["request_id"])
-    checked = r.withColumn("errors", order_request_errors())
-    status = (F.when(F.size("errors") > 0, F.lit("invalid"))
-              .when(F.coalesce(F.col("website") != "", F.lit(False)), F.lit("spam"))
-              .otherwise(F.lit("valid")))
-    return checked.withColumn("status", status)
+    return check_order_requests(order_requests.dropDuplicates(["request_id"]))
 
 
 # ---------------------------------------------------------------- quote requests (S4)

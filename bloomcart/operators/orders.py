@@ -8,6 +8,7 @@ rounds of window sums per product (see ``allocate_stock``).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -63,8 +64,30 @@ def stock_demand(priced_lines: DataFrame, requests: DataFrame) -> DataFrame:
     return d.join(requests.select(*ARRIVAL), "request_id")
 
 
+def _fold_contested(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sequential rule over the demand rows of the contested products, in arrival order.
+
+    Decided requests keep their status (accepted ones use their stock); undecided ones are
+    accepted when every line fits the stock left, which they then use."""
+    stock = dict(zip(rows["product_id"], rows["stock"]))
+    used: dict[int, int] = {}
+    out_id, out_status = [], []
+    for (_, rid), g in rows.groupby(["ts", "request_id"], sort=True):
+        status = g["status"].iloc[0]
+        lines = list(zip(g["product_id"], g["qty"]))
+        if status == "U":
+            status = "A" if all(used.get(p, 0) + q <= stock[p] for p, q in lines) else "R"
+            out_id.append(int(rid))
+            out_status.append(status)
+        if status == "A":
+            for p, q in lines:
+                used[p] = used.get(p, 0) + q
+    return pd.DataFrame({"request_id": pd.Series(out_id, dtype="int64"), "status": out_status})
+
+
 def allocate_stock(priced_lines: DataFrame, requests: DataFrame, products: DataFrame,
-                   max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+                   max_rounds: int = 10_000, min_rounds: int = 1,
+                   fold_limit: int = 200_000) -> tuple[DataFrame, DataFrame]:
     """Accept priceable requests in arrival order, all lines or none, against opening stock.
 
     Returns ``(decisions, remaining)``: one row per priceable request (request_id, accepted) and
@@ -75,13 +98,16 @@ def allocate_stock(priced_lines: DataFrame, requests: DataFrame, products: DataF
     undecided request is rejected if a line has ``lo + qty > stock`` and accepted if every line
     has ``hi + qty <= stock``. The earliest undecided request always resolves, so the loop
     ends. Only products that still have undecided demand go on to the next round, and each
-    round's state is checkpointed to cut lineage."""
+    round's state is checkpointed to cut lineage. Once the contested remainder is at most
+    ``fold_limit`` demand rows (after ``min_rounds`` rounds), it is finished by one exact
+    sequential pass; ``fold_limit=0`` runs rounds to the end."""
     spark = priced_lines.sparkSession
     checkpoint_root(spark)
     priceable = priced_lines.filter(F.col("order_failure").isNull()).select("request_id").distinct()
     stock = products.select(F.col("id").alias("product_id"), F.col("stock").cast("bigint").alias("stock"))
     demand = stock_demand(priced_lines, requests).join(stock, "product_id")
     state = demand.withColumn("status", F.lit("U")).withColumn("_round", F.lit(0)).checkpoint(eager=True)
+    initial = state
     parts: list[DataFrame] = []
     w = Window.partitionBy("product_id").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
     for i in range(1, max_rounds + 1):
@@ -98,21 +124,29 @@ def allocate_stock(priced_lines: DataFrame, requests: DataFrame, products: DataF
             F.coalesce(F.col("_new"), F.col("status")).alias("status"),
             F.when(F.col("_new").isNotNull(), F.lit(i)).otherwise(F.col("_round")).alias("_round"))
         nxt = nxt.checkpoint(eager=True)
-        parts.append(nxt.filter(F.col("_round") == i).select("request_id", "status").distinct())
+        parts.append(nxt.filter(F.col("_round") == i).select("request_id", "status"))
         undecided = nxt.filter(F.col("status") == "U")
         if undecided.isEmpty():
             break
         # Products without undecided demand can no longer influence anything: drop them.
         state = nxt.join(undecided.select("product_id").distinct(), "product_id", "left_semi")
+        if fold_limit and i >= min_rounds and state.count() <= fold_limit:
+            # The contested remainder is small and bounded: finish it exactly in one sequential
+            # pass instead of more rounds.
+            parts.append(state.groupBy(F.lit(0).alias("_all")).applyInPandas(
+                _fold_contested, "request_id bigint, status string"))
+            break
     else:
         raise RuntimeError("stock allocation did not converge")
     decided = parts[0]
     for part in parts[1:]:
         decided = decided.unionByName(part)
+    decided = decided.dropDuplicates(["request_id"])
     decisions = priceable.join(decided, "request_id", "left").select(
         "request_id", F.coalesce(F.col("status") == "A", F.lit(True)).alias("accepted"))
     decisions = decisions.checkpoint(eager=True)
-    allocated = demand.join(decisions.filter("accepted"), "request_id", "left_semi").groupBy(
+
+    allocated = initial.join(decisions.filter("accepted"), "request_id", "left_semi").groupBy(
         "product_id").agg(F.sum("qty").alias("allocated"))
     remaining = stock.join(allocated, "product_id", "left").select(
         "product_id", "stock", F.coalesce("allocated", F.lit(0)).cast("bigint").alias("allocated"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomcart.operators import ingest, orders, payments
+from bloomcart.session import checkpoint_root
 from bloomcart.sources import TableSet, write_snapshot
 
 
@@ -29,9 +30,11 @@ class CheckoutResult:
 
 def checkout(order_requests: DataFrame, products: DataFrame, sequence_start: int = 1,
              salt: str = "", admin_email: str = "admin@shop.example") -> CheckoutResult:
+    checkpoint_root(order_requests.sparkSession)
     checked = ingest.validate_orders(order_requests)
     valid = checked.filter(F.col("status") == "valid")
-    priced = orders.price_order_lines(valid, products)
+    # The repriced lines feed allocation, totals, items and outcomes: pin them once.
+    priced = orders.price_order_lines(valid, products).checkpoint(eager=True)
     decisions, stock = orders.allocate_stock(priced, valid, products)
     totals = orders.order_totals(priced)
     accepted = valid.join(decisions.filter("accepted"), "request_id", "left_semi")

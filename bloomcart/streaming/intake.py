@@ -19,11 +19,7 @@ def intake_stream(requests: DataFrame, lateness: str = "3 hours") -> DataFrame:
     """Checked, de-duplicated request stream. Repeats within ``lateness`` of each other are
     dropped by the state store; state for a key is evicted once the watermark passes it."""
     deduped = requests.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    checked = deduped.withColumn("errors", ingest.order_request_errors())
-    status = (F.when(F.size("errors") > 0, F.lit("invalid"))
-              .when(F.coalesce(F.col("website") != "", F.lit(False)), F.lit("spam"))
-              .otherwise(F.lit("valid")))
-    return checked.withColumn("status", status)
+    return ingest.check_order_requests(deduped)
 
 
 def start_intake(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint: str,

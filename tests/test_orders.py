@@ -22,7 +22,7 @@ def sequential(requests, stock):
     return out, left
 
 
-def allocate(spark, requests, stock, addon_only=()):
+def allocate(spark, requests, stock, addon_only=(), fold_limit=0):
     lines, reqs = [], []
     for i, (rid, demand) in enumerate(requests):
         reqs.append((rid, T0 + dt.timedelta(seconds=i)))
@@ -34,7 +34,7 @@ def allocate(spark, requests, stock, addon_only=()):
     priced = spark.createDataFrame(lines, LINE_SCHEMA)
     req = spark.createDataFrame(reqs, "request_id bigint, ts timestamp")
     prods = products_df(spark, [product(p, stock=s) for p, s in stock.items()])
-    decisions, remaining = O.allocate_stock(priced, req, prods)
+    decisions, remaining = O.allocate_stock(priced, req, prods, fold_limit=fold_limit)
     return ({r.request_id: r.accepted for r in decisions.collect()},
             {r.product_id: r.remaining for r in remaining.collect()})
 
@@ -52,9 +52,10 @@ def test_allocation_equals_sequential_rule(spark):
     requests = [(rid, {p: rnd.randint(1, 6) for p in rnd.sample(range(1, 6), rnd.randint(1, 3))})
                 for rid in range(1, 80)]
     expect, left = sequential(requests, stock)
-    got, remaining = allocate(spark, requests, stock)
-    assert got == expect
-    assert remaining == left and min(remaining.values()) >= 0
+    for fold_limit in (0, 10_000):  # rounds only; one round then the sequential remainder
+        got, remaining = allocate(spark, requests, stock, fold_limit=fold_limit)
+        assert got == expect
+        assert remaining == left and min(remaining.values()) >= 0
 
 
 def test_shipping_and_totals(spark):
