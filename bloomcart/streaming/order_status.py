@@ -76,34 +76,41 @@ def apply_event(st: dict, e) -> tuple[dict, dict | None]:
                 "to_status": st["status"], "restock": restock}
 
 
+OUT_COLS = ["row_kind", "order_id", "event_id", "source", "from_status", "to_status", "restock", "status",
+            "paid_at", "payment_ref", "awb", "restock_count"]
+STATE_FIELDS = ["status", "paid_at", "payment_ref", "awb", "restocks", "last_ts", "last_event", "payment_method"]
+
+
 def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    parts = [b for b in batches if len(b)]
-    events = (parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)).drop_duplicates("event_id")
-    events = events.sort_values(["ts", "event_id"], kind="mergesort")
+    """Apply one micro-batch of an order's events to its state (plain Python per event)."""
+    events = []
+    for b in batches:
+        events.extend(b.itertuples(index=False))
+    events.sort(key=lambda e: (e.ts, e.event_id))
     if state.exists:
-        vals = state.get
-        st = dict(zip(["status", "paid_at", "payment_ref", "awb", "restocks", "last_ts", "last_event",
-                       "payment_method"], vals))
+        st = dict(zip(STATE_FIELDS, state.get))
+        if st["last_ts"] is not None:
+            st["last_ts"] = pd.Timestamp(st["last_ts"])
     else:
-        first = events.iloc[0]
+        first = events[0]
         st = {"status": first.init_status, "paid_at": _none(first.init_paid_at), "payment_ref": _none(first.init_ref),
               "awb": _none(first.init_awb), "restocks": 0, "last_ts": None, "last_event": None,
               "payment_method": first.payment_method}
+    order_id = key[0]
     rows = []
-    for e in events.itertuples(index=False):
-        if st["last_ts"] is not None and (e.ts, e.event_id) <= (pd.Timestamp(st["last_ts"]), st["last_event"]):
-            continue
+    for e in events:
+        if st["last_ts"] is not None and (e.ts, e.event_id) <= (st["last_ts"], st["last_event"]):
+            continue  # a repeat, or redelivered after a restart
         st, t = apply_event(st, e)
         st["last_ts"], st["last_event"] = e.ts, int(e.event_id)
         if t is not None:
-            rows.append({"row_kind": "transition", "order_id": key[0], **t})
-    rows.append({"row_kind": "state", "order_id": key[0], "status": st["status"], "paid_at": st["paid_at"],
-                 "payment_ref": st["payment_ref"], "awb": st["awb"], "restock_count": st["restocks"]})
+            rows.append(("transition", order_id, t["event_id"], t["source"], t["from_status"], t["to_status"],
+                         t["restock"], None, None, None, None, None))
+    rows.append(("state", order_id, None, None, None, None, None, st["status"], _ts(st["paid_at"]),
+                 st["payment_ref"], st["awb"], st["restocks"]))
     state.update((st["status"], _ts(st["paid_at"]), st["payment_ref"], st["awb"], st["restocks"],
                   _ts(st["last_ts"]), st["last_event"], st["payment_method"]))
-    out = pd.DataFrame(rows, columns=["row_kind", "order_id", "event_id", "source", "from_status", "to_status",
-                                      "restock", "status", "paid_at", "payment_ref", "awb", "restock_count"])
-    yield out.astype({"event_id": "Int64", "restock_count": "Int32", "restock": "boolean"})
+    yield pd.DataFrame.from_records(rows, columns=OUT_COLS)
 
 
 def _ts(v):
