@@ -31,7 +31,9 @@ class CheckoutResult:
 def checkout(order_requests: DataFrame, products: DataFrame, sequence_start: int = 1,
              salt: str = "", admin_email: str = "admin@shop.example") -> CheckoutResult:
     checkpoint_root(order_requests.sparkSession)
-    checked = ingest.validate_orders(order_requests)
+    # Checked requests feed pricing, allocation, numbering and outcomes: pin them once, which
+    # also keeps the large rule expression out of every downstream plan.
+    checked = ingest.validate_orders(order_requests).checkpoint(eager=True)
     valid = checked.filter(F.col("status") == "valid")
     # The repriced lines feed allocation, totals, items and outcomes: pin them once.
     priced = orders.price_order_lines(valid, products).checkpoint(eager=True)
