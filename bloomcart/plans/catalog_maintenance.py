@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bloomcart.operators import audit, content, ingest, maintenance as M, shop_rules as R
 from bloomcart.operators.ordering import with_position
+from bloomcart.session import checkpoint_root
 from bloomcart.sources import TableSet, load_table as _load_table
 from bloomcart.sources.schemas import PRODUCTS
 from bloomcart.sources.tables import conform
@@ -44,6 +45,7 @@ def apply_product_feed(products: DataFrame, categories: DataFrame, product_feed:
     with a reason. Creates get fresh ids and unique slugs; an existing product takes every
     normalized column from its last valid row, and its slug changes only when one is supplied
     (made unique while ignoring its own slug)."""
+    checkpoint_root(products.sparkSession)
     n = ingest.normalize_product_feed(product_feed)
     cats = categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_cat_ok"))
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_prod_ok"))
@@ -61,7 +63,8 @@ def apply_product_feed(products: DataFrame, categories: DataFrame, product_feed:
                                    F.lit(None).cast("bigint").alias("owner")).unionByName(
         updates.filter(F.col("slug").isNotNull()).select("seq", F.col("slug").alias("text"),
                                                          F.col("product_id").alias("owner")))
-    slugs = M.assign_slugs(slug_requests, products.select("slug", F.col("id").alias("owner")))
+    # Slugs feed both the updates and the creates: pin them once.
+    slugs = M.assign_slugs(slug_requests, products.select("slug", F.col("id").alias("owner"))).checkpoint(eager=True)
 
     feed_cols = list(M.FEED_COLUMNS)
     upd = updates.join(slugs.withColumnRenamed("slug", "_new_slug"), "seq", "left").select(
