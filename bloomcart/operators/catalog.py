@@ -334,17 +334,16 @@ COLLECTION_LABELS = (("popular", "Populare"), ("reduceri", "Reduceri"), ("nou",
 
 def quick_filters(product_types: DataFrame, categories: DataFrame) -> DataFrame:
     """Quick chips per category: 'all', then its quick types, or the three collections."""
-    spark = categories.sparkSession
     cats = categories.select(F.col("id").alias("category_id"), F.col("slug").alias("category_slug"))
     quick = _types_in_order(product_types.filter(F.col("is_quick")), categories)
     type_chips = quick.select("category_slug", (F.col("_r") + 1).cast("int").alias("position"),
                               F.lit("type").alias("kind"), F.col("slug").alias("val"),
                               F.col("name").alias("label"))
     no_quick = cats.join(quick.select("category_id").distinct(), "category_id", "left_anti")
-    colls = spark.createDataFrame([(i + 2, v, lbl) for i, (v, lbl) in enumerate(COLLECTION_LABELS)],
-                                  "position int, val string, label string")
-    coll_chips = no_quick.crossJoin(F.broadcast(colls)).select(
-        "category_slug", "position", F.lit("collection").alias("kind"), "val", "label")
+    chips = F.array(*[F.struct(F.lit(i + 2).alias("position"), F.lit(v).alias("val"), F.lit(lbl).alias("label"))
+                      for i, (v, lbl) in enumerate(COLLECTION_LABELS)])
+    coll_chips = no_quick.select("category_slug", F.explode(chips).alias("c")).select(
+        "category_slug", "c.position", F.lit("collection").alias("kind"), "c.val", "c.label")
     all_chip = cats.select("category_slug", F.lit(1).alias("position"), F.lit("").alias("kind"),
                            F.lit("").alias("val"), F.lit(QUICK_ALL_LABEL).alias("label"))
     return all_chip.unionByName(type_chips).unionByName(coll_chips)
@@ -368,11 +367,11 @@ def resolve_addons(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("price_cents").alias("_price"), F.col("name").alias("_name"))
     addons = active.filter(F.col("is_addon"))
     # Scope rows (add-on, category slug): NULL scope expands to every category (a fixed dimension).
-    scoped = addons.filter(F.col("addon_scope").isNotNull()).select(
-        "addon_id", "addon_slug", F.explode("addon_scope").alias("cat_slug"))
-    everywhere = addons.filter(F.col("addon_scope").isNull()).select("addon_id", "addon_slug") \
-        .crossJoin(F.broadcast(cats.select("cat_slug")))
-    scope = scoped.unionByName(everywhere).dropDuplicates(["addon_id", "cat_slug"])
+    # A NULL scope stands for every category slug: a scalar subquery over the fixed-size
+    # categories dimension, so scope rows stay an equi-join key.
+    all_slugs = categories.select(F.collect_set("slug")).scalar()
+    scope = addons.select("addon_id", "addon_slug", F.explode(F.coalesce("addon_scope", all_slugs)).alias("cat_slug")) \
+        .dropDuplicates(["addon_id", "cat_slug"])
     by_scope = p.join(scope, "cat_slug").filter(~F.array_contains("_excl", F.col("addon_slug"))) \
         .select("product_id", "addon_id")
     explicit = p.select("product_id", F.explode("_expl").alias("addon_slug")).join(

@@ -66,9 +66,13 @@ def assign_slugs(incoming: DataFrame, existing: DataFrame, fallback: str = "prod
 # ---------------------------------------------------------------- upsert and patch (M2, M3)
 
 def last_per_key(changes: DataFrame, key: str, order: str = "seq") -> DataFrame:
-    """The change with the largest ``order`` value per key (one row per key)."""
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return changes.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    """The change with the largest ``order`` value per key (one row per key).
+
+    A ``max_by`` aggregate combines map-side, so a key with very many changes does not
+    gather them all in one task."""
+    others = [c for c in changes.columns if c != key]
+    last = changes.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_last"))
+    return last.select(key, *[F.col(f"_last.{c}").alias(c) for c in others]).select(*changes.columns)
 
 
 def upsert_rows(snapshot: DataFrame, changes: DataFrame, key: str, update: Sequence[str] | None,

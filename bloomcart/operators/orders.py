@@ -64,6 +64,26 @@ def stock_demand(priced_lines: DataFrame, requests: DataFrame) -> DataFrame:
     return d.join(requests.select(*ARRIVAL), "request_id")
 
 
+def running_before(df: DataFrame, key: str, order: list[str], values: dict[str, Column],
+                   slice_col: str = "_slice") -> DataFrame:
+    """For each name in ``values``, the sum of that value over earlier rows (by ``order``) with
+    the same ``key``, 0 for the first.
+
+    ``slice_col`` labels range slices of (key, *order) in order. Sums run inside each
+    (slice, key) group, then the totals of earlier slices of the key are added, so one key's
+    rows never need to meet in one task."""
+    w_local = Window.partitionBy(slice_col, key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.select("*", *[F.coalesce(F.sum(v).over(w_local), F.lit(0)).alias(f"_loc{name}")
+                             for name, v in values.items()])
+    totals = df.groupBy(slice_col, key).agg(*[F.coalesce(F.sum(v), F.lit(0)).alias(f"_tot{name}")
+                                              for name, v in values.items()])
+    w_off = Window.partitionBy(key).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(slice_col, key, *[F.coalesce(F.sum(f"_tot{name}").over(w_off), F.lit(0)).alias(f"_off{name}")
+                                              for name in values])
+    j = local.join(offsets, [slice_col, key])
+    return j.select(*df.columns, *[(F.col(f"_loc{name}") + F.col(f"_off{name}")).alias(name) for name in values])
+
+
 def _fold_contested(rows: pd.DataFrame) -> pd.DataFrame:
     """Sequential rule over the demand rows of the contested products, in arrival order.
 
@@ -97,7 +117,9 @@ def allocate_stock(priced_lines: DataFrame, requests: DataFrame, products: DataF
     the demand of earlier accepted requests and ``hi`` that plus earlier undecided demand; an
     undecided request is rejected if a line has ``lo + qty > stock`` and accepted if every line
     has ``hi + qty <= stock``. The earliest undecided request always resolves, so the loop
-    ends. Only products that still have undecided demand go on to the next round, and each
+    ends. Running sums are segmented by range slices of (product, arrival) (see
+    ``running_before``), so a product holding a large share of all demand is still summed by
+    many tasks. Only products that still have undecided demand go on to the next round, and each
     round's state is checkpointed to cut lineage. Once the contested remainder is at most
     ``fold_limit`` demand rows (after ``min_rounds`` rounds), it is finished by one exact
     sequential pass; ``fold_limit=0`` runs rounds to the end."""
@@ -106,15 +128,20 @@ def allocate_stock(priced_lines: DataFrame, requests: DataFrame, products: DataF
     priceable = priced_lines.filter(F.col("order_failure").isNull()).select("request_id").distinct()
     stock = products.select(F.col("id").alias("product_id"), F.col("stock").cast("bigint").alias("stock"))
     demand = stock_demand(priced_lines, requests).join(stock, "product_id")
-    state = demand.withColumn("status", F.lit("U")).withColumn("_round", F.lit(0)).checkpoint(eager=True)
+    # Range slices of (product, arrival): a product with very many requests spans many slices,
+    # and the slice label keeps the global order even after rows are dropped.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("product_id"), *[F.col(c) for c in ARRIVAL]]
+    state = (demand.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+             .withColumn("status", F.lit("U")).withColumn("_round", F.lit(0)).checkpoint(eager=True))
     initial = state
     parts: list[DataFrame] = []
-    w = Window.partitionBy("product_id").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
     for i in range(1, max_rounds + 1):
-        lo = F.coalesce(F.sum(F.when(F.col("status") == "A", F.col("qty"))).over(w), F.lit(0))
-        hi = F.coalesce(F.sum(F.when(F.col("status") != "R", F.col("qty"))).over(w), F.lit(0))
-        flags = state.select("request_id", "status", (lo + F.col("qty") > F.col("stock")).alias("_rej"),
-                             (hi + F.col("qty") <= F.col("stock")).alias("_acc"))
+        sums = running_before(state, "product_id", ARRIVAL, {
+            "_lo": F.when(F.col("status") == "A", F.col("qty")),
+            "_hi": F.when(F.col("status") != "R", F.col("qty"))})
+        flags = sums.select("request_id", "status", (F.col("_lo") + F.col("qty") > F.col("stock")).alias("_rej"),
+                            (F.col("_hi") + F.col("qty") <= F.col("stock")).alias("_acc"))
         verdict = flags.filter(F.col("status") == "U").groupBy("request_id").agg(
             F.bool_or("_rej").alias("_any_rej"), F.bool_and("_acc").alias("_all_acc"))
         new_status = verdict.select("request_id", F.when(F.col("_any_rej"), F.lit("R"))

@@ -125,7 +125,8 @@ def order_event_stream(payment_stream: DataFrame, admin_stream: DataFrame, shop_
     stored = shop_orders.select(F.col("id").alias("order_id"), "order_number", "total_cents", "payment_method",
                                 F.col("status").alias("init_status"), F.col("paid_at").alias("init_paid_at"),
                                 F.col("payment_ref").alias("init_ref"), F.col("awb").alias("init_awb"))
-    pay = payments.parse_notifications(payment_stream).filter("accepted")
+    # 'pending' notifications never change an order, so they never reach the state store.
+    pay = payments.parse_notifications(payment_stream).filter(F.col("accepted") & (F.col("outcome") != "pending"))
     pay = pay.join(stored, "order_number")
     mismatch = (F.col("outcome") == "paid") & F.col("amount_given") & \
         ~F.coalesce(F.col("amount_cents") == F.col("total_cents"), F.lit(False))

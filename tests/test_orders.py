@@ -111,3 +111,19 @@ def test_snippet(spark):
     df = spark.createDataFrame([("",), ("scurt",), ("x" * 51,), ("😀" * 30,)], "message string")
     got = [r.s for r in df.select(O.message_snippet().alias("s")).collect()]
     assert got == ["—", "scurt", "x" * 50 + "…", "😀" * 25 + "…"]
+
+
+def test_running_sums_split_a_hot_key(spark):
+    rnd = random.Random(3)
+    rows = [(1 if rnd.random() < 0.7 else rnd.randint(2, 4), T0 + dt.timedelta(seconds=rnd.randint(0, 500)), rid,
+             rnd.randint(1, 9)) for rid in range(1, 400)]
+    df = spark.createDataFrame(rows, "product_id bigint, ts timestamp, request_id bigint, qty bigint")
+    sliced = df.repartitionByRange(16, "product_id", "ts", "request_id").withColumn("_slice", F.spark_partition_id())
+    assert sliced.filter("product_id = 1").select("_slice").distinct().count() > 4  # the hot key spans many slices
+    got = {r.request_id: r.before for r in O.running_before(sliced, "product_id", ["ts", "request_id"],
+                                                            {"before": F.col("qty")}).collect()}
+    expect, seen = {}, {}
+    for p, ts, rid, q in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        expect[rid] = seen.get(p, 0)
+        seen[p] = seen.get(p, 0) + q
+    assert got == expect
