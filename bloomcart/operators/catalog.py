@@ -44,7 +44,7 @@ def with_category(products: DataFrame, categories: DataFrame, how: str = "inner"
     return products.join(F.broadcast(cats), products["category_id"] == cats["_cat_id"], how).drop("_cat_id")
 
 
-# ---------------------------------------------------------------- product display (Q1, Q2)
+# ---------------------------------------------------------------- product display
 
 def product_view(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every product whose category exists, with prices in lei, stock flags and a price label."""
@@ -83,7 +83,7 @@ def return_policy(products: DataFrame, categories: DataFrame,
     return p.select("id", returnable.alias("returnable"), reason.alias("reason"))
 
 
-# ---------------------------------------------------------------- filters and search (Q3, Q4)
+# ---------------------------------------------------------------- filters and search
 
 def parse_type_list(types: str | None) -> list[str]:
     """A CSV type list, items trimmed, empty items dropped."""
@@ -151,7 +151,7 @@ def search_catalog(products: DataFrame, q: str) -> DataFrame:
     return visible(products).filter(search_condition(q))
 
 
-# ---------------------------------------------------------------- sorts and pages (Q5, Q6)
+# ---------------------------------------------------------------- sorts and pages
 
 def with_type_order(products: DataFrame, product_types: DataFrame) -> DataFrame:
     """Attach ``type_order``: the sort_order of the product's type in its category, or the
@@ -227,7 +227,7 @@ def catalog_search_page(products: DataFrame, categories: DataFrame, product_type
         total_pages("total", page_size).alias("total_pages"))
 
 
-# ---------------------------------------------------------------- lookups and admin list (Q7, Q8)
+# ---------------------------------------------------------------- lookups and admin list
 
 def lookup_products(products: DataFrame, keys: DataFrame) -> DataFrame:
     """Products for a table of ``(kind, key)``: 'slug' keys match visible products by slug,
@@ -261,7 +261,7 @@ def admin_products(products: DataFrame, categories: DataFrame, q: str | None = N
     return out.select("position", "id", "slug", "name", "is_active", "total")
 
 
-# ---------------------------------------------------------------- categories and types (Q9-Q13)
+# ---------------------------------------------------------------- categories and types
 
 def visible_categories(categories: DataFrame, products: DataFrame) -> DataFrame:
     """Categories with an active, non-add-on product, in display order."""
@@ -349,7 +349,7 @@ def quick_filters(product_types: DataFrame, categories: DataFrame) -> DataFrame:
     return all_chip.unionByName(type_chips).unionByName(coll_chips)
 
 
-# ---------------------------------------------------------------- add-ons and facets (Q14, Q15)
+# ---------------------------------------------------------------- add-ons and facets
 
 def resolve_addons(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Extras offered with each visible product, ranked by price, name and id.
@@ -397,7 +397,7 @@ def facets(products: DataFrame) -> DataFrame:
     return d.select("facet", "value", F.row_number().over(w).cast("int").alias("position"))
 
 
-# ---------------------------------------------------------------- related, featured, newest (Q16-Q18)
+# ---------------------------------------------------------------- related, featured, newest
 
 def related_products(products: DataFrame, product_types: DataFrame, categories: DataFrame,
                      k: int = 3) -> DataFrame:
@@ -448,7 +448,7 @@ def featured_products(products: DataFrame, categories: DataFrame, pinned_slugs:
     return top.select(F.row_number().over(Window.orderBy("_k")).cast("int").alias("position"), "id")
 
 
-# ---------------------------------------------------------------- dashboard (Q19)
+# ---------------------------------------------------------------- dashboard
 
 def dashboard_stats(products: DataFrame, categories: DataFrame, shop_orders: DataFrame,
                     leads: DataFrame) -> DataFrame:

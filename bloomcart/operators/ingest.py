@@ -28,7 +28,7 @@ def email_fails(c) -> Column:
     return F.col(c).isNull() | ~matches_fully(t, EMAIL_RE) | (utf16_len(t) > 160)
 
 
-# ---------------------------------------------------------------- checkout requests (S3)
+# ---------------------------------------------------------------- checkout requests
 
 def _item_errors(items: str = "items") -> Column:
     """Paths of failing items: the list itself (missing, empty, over 50) or its elements."""
@@ -134,7 +134,7 @@ def validate_orders(order_requests: DataFrame) -> DataFrame:
     return check_order_requests(order_requests.dropDuplicates(["request_id"]))
 
 
-# ---------------------------------------------------------------- quote requests (S4)
+# ---------------------------------------------------------------- quote requests
 
 def lead_errors() -> Column:
     return failing_paths([
@@ -174,7 +174,7 @@ def ingest_leads(lead_requests: DataFrame) -> DataFrame:
     return leads_from_checked(check_leads(lead_requests))
 
 
-# ---------------------------------------------------------------- product feed (S5)
+# ---------------------------------------------------------------- product feed
 
 TAG_FIELDS = (("occasions", "occasions"), ("colors", "colors"), ("addonScope", "addon_scope"),
               ("addonSlugs", "addon_slugs"), ("addonExcludeSlugs", "addon_exclude_slugs"))
@@ -251,7 +251,7 @@ def normalize_product_feed(product_feed: DataFrame) -> DataFrame:
         keep(tags["addon_exclude_slugs"][1], "addon_exclude_slugs"))
 
 
-# ---------------------------------------------------------------- back-office order edits (S6)
+# ---------------------------------------------------------------- back-office order edits
 
 def admin_change_valid() -> Column:
     """Valid when the status is NULL or a known status (exact), the trimmed AWB is NULL or at

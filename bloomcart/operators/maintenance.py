@@ -18,12 +18,13 @@ from pyspark.sql import Window
 
 from bloomcart.functions.slug import slug_root, slugify, slugify_text
 from bloomcart.operators.ordering import with_position
+from bloomcart.operators.orders import running_before
 from bloomcart.sources.schemas import PRODUCTS
 from bloomcart.sources.tables import conform
 from bloomcart.session import checkpoint_root
 
 
-# ---------------------------------------------------------------- unique slugs (M1)
+# ---------------------------------------------------------------- unique slugs
 
 def _fold_family(incoming: pd.DataFrame, existing: pd.DataFrame) -> pd.DataFrame:
     """Sequentially give each incoming row of one slug family the first free candidate."""
@@ -63,7 +64,7 @@ def assign_slugs(incoming: DataFrame, existing: DataFrame, fallback: str = "prod
         lambda a, b: _fold_family(a, b), "seq bigint, slug string")
 
 
-# ---------------------------------------------------------------- upsert and patch (M2, M3)
+# ---------------------------------------------------------------- upsert and patch
 
 def last_per_key(changes: DataFrame, key: str, order: str = "seq") -> DataFrame:
     """The change with the largest ``order`` value per key (one row per key).
@@ -126,7 +127,7 @@ def patch_rows(snapshot: DataFrame, patches: DataFrame, columns: Sequence[str],
     return out, missing
 
 
-# ---------------------------------------------------------------- retire and sync (M4, M5)
+# ---------------------------------------------------------------- retire and sync
 
 def retire_products(products: DataFrame, order_lines: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete never-ordered products and deactivate ordered ones.
@@ -177,7 +178,7 @@ def sync_catalog(products: DataFrame, feed: DataFrame, order_lines: DataFrame, c
     return changed.unionByName(retired), nxt
 
 
-# ---------------------------------------------------------------- dimensions (M6-M8)
+# ---------------------------------------------------------------- dimensions
 
 def delete_dimensions(categories: DataFrame, product_types: DataFrame, products: DataFrame,
                       requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -297,7 +298,7 @@ def reorder_types(product_types: DataFrame, moves: DataFrame) -> DataFrame:
         lambda a, b: _apply_moves(a, b), "id bigint, sort_order int")
 
 
-# ---------------------------------------------------------------- ordering rules (M9-M11)
+# ---------------------------------------------------------------- ordering rules
 
 def block_sort_order(products: DataFrame, categories: DataFrame, category: str, bases: dict[str, int],
                      default_base: int) -> DataFrame:
@@ -308,9 +309,16 @@ def block_sort_order(products: DataFrame, categories: DataFrame, category: str,
     base = F.lit(default_base)
     for t, b in bases.items():
         base = F.when(F.col("product_type") == t, F.lit(b)).otherwise(base)
-    w = Window.partitionBy(target, "product_type").orderBy("name", "id")
-    rank = F.row_number().over(w)
-    return p.select("id", F.when(target, base + rank).otherwise(F.col("sort_order")).cast("int").alias("sort_order"))
+    # Rank within each type by (name, id) as a running count over range slices, so one type
+    # holding most products is still ranked by many tasks. NULL types form one group.
+    group = F.when(F.col("product_type").isNull(), F.lit("N")).otherwise(F.concat(F.lit("T"), F.col("product_type")))
+    ranked_in = p.filter(target).select("id", "name", base.alias("_base"), group.alias("_g"))
+    n = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = ranked_in.repartitionByRange(n, "_g", "name", "id").withColumn("_slice", F.spark_partition_id())
+    ranked = running_before(sliced, "_g", ["name", "id"], {"_before": F.lit(1)}).select(
+        "id", (F.col("_base") + F.col("_before") + 1).alias("_so"))
+    j = p.select("id", "sort_order").join(ranked, "id", "left")
+    return j.select("id", F.coalesce(F.col("_so"), F.col("sort_order")).cast("int").alias("sort_order"))
 
 
 def colour_rank(slug: Column) -> Column:
@@ -354,7 +362,7 @@ def suffix_variant_names(products: DataFrame, categories: DataFrame, category: s
     return p.select("id", name.alias("name"))
 
 
-# ---------------------------------------------------------------- ordered rule runners (M12-M14)
+# ---------------------------------------------------------------- ordered rule runners
 
 @dataclass(frozen=True)
 class Rule:
@@ -387,7 +395,7 @@ def rewrite_descriptions(products: DataFrame, strip_pattern: str, product_type:
     return products.select("id", d2.alias("description"))
 
 
-# ---------------------------------------------------------------- markdowns (M15)
+# ---------------------------------------------------------------- markdowns
 
 def apply_discounts(products: DataFrame, markdowns: DataFrame) -> DataFrame:
     """Apply percentage markdowns (pct NULL clears one), then drop old prices that no longer

@@ -21,7 +21,7 @@ from bloomcart.session import checkpoint_root
 ARRIVAL = ["ts", "request_id"]
 
 
-# ---------------------------------------------------------------- pricing (O4, O5)
+# ---------------------------------------------------------------- pricing
 
 def price_order_lines(valid_requests: DataFrame, products: DataFrame) -> DataFrame:
     """One row per requested item of valid requests, repriced from the catalog.
@@ -54,7 +54,7 @@ def order_totals(priced_lines: DataFrame) -> DataFrame:
                     (F.col("subtotal_cents") + shipping_fee("subtotal_cents")).alias("total_cents"))
 
 
-# ---------------------------------------------------------------- stock allocation (O6)
+# ---------------------------------------------------------------- stock allocation
 
 def stock_demand(priced_lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Demand per (request, product): summed quantities of non-add-on lines of priceable requests,
@@ -181,7 +181,7 @@ def allocate_stock(priced_lines: DataFrame, requests: DataFrame, products: DataF
     return decisions, remaining
 
 
-# ---------------------------------------------------------------- order rows (O7)
+# ---------------------------------------------------------------- order rows
 
 def order_number(ts: Column, seq: Column, request_id: Column, salt: str) -> Column:
     """'CMD-' + UTC date + '-' + sequence (at least 4 digits, never cut) + '-' + 4 hex digits of
@@ -237,7 +237,7 @@ def order_items(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
         "product_id", "product_name", "unit_cents", "quantity", "line_cents")
 
 
-# ---------------------------------------------------------------- order views (O8-O10)
+# ---------------------------------------------------------------- order views
 
 LINE_STRUCT = "struct<product_id:bigint,product_name:string,unit_cents:bigint,quantity:int,line_cents:bigint>"
 
@@ -291,7 +291,7 @@ def list_leads(leads: DataFrame, status: str | None = "new", page: int = 1, page
     return pg.select("position", "request_id", "name", message_snippet().alias("snippet"), "total")
 
 
-# ---------------------------------------------------------------- browser carts (O1-O3)
+# ---------------------------------------------------------------- browser carts
 
 def _dedupe_visits(visitor_events: DataFrame) -> DataFrame:
     return visitor_events.dropDuplicates(["visitor_id", "seq"])

@@ -27,7 +27,7 @@ NOTIFICATION_SCHEMA = ("struct<order:struct<orderID:string>,"
                        "payment:struct<ntpID:string,status:string,amount:string>>")
 
 
-# ---------------------------------------------------------------- notifications (O12, O13)
+# ---------------------------------------------------------------- notifications
 
 def parse_notifications(payment_log: DataFrame) -> DataFrame:
     """Typed notifications, without de-duplication (stream-safe)."""
@@ -70,7 +70,7 @@ def reconcile_payments(payment_log: DataFrame, shop_orders: DataFrame) -> DataFr
     return reconcile(parse_payment_events(payment_log), shop_orders)
 
 
-# ---------------------------------------------------------------- order status replay (O14)
+# ---------------------------------------------------------------- order status replay
 
 def order_events(payment_log: DataFrame, admin_events: DataFrame, shop_orders: DataFrame,
                  valid_admin: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def status_transitions(replayed: DataFrame) -> DataFrame:
         "order_id", "t.event_id", "t.source", "t.from_status", "t.to_status", "t.restock")
 
 
-# ---------------------------------------------------------------- restock (O15)
+# ---------------------------------------------------------------- restock
 
 def restock(transitions: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Units returned to stock per product: every restock of an order returns the quantities of
@@ -171,7 +171,7 @@ def restock(transitions: DataFrame, order_lines: DataFrame, products: DataFrame)
     return p.select("product_id", units.alias("restocked_units"), (F.col("stock") + units).cast("bigint").alias("stock"))
 
 
-# ---------------------------------------------------------------- charge requests (O11)
+# ---------------------------------------------------------------- charge requests
 
 CHARGE_LINE = "struct<name:string,code:string,price:decimal(18,2),quantity:int>"
 
@@ -197,7 +197,7 @@ def payment_requests(shop_orders: DataFrame, order_lines: DataFrame, currency: s
                     as_line.cast(f"array<{CHARGE_LINE}>").alias("lines"))
 
 
-# ---------------------------------------------------------------- message queue (O16)
+# ---------------------------------------------------------------- message queue
 
 def _lines_text(lines: Column) -> Column:
     """Receipt lines: '<qty> x <name> — <amount> lei', one per line."""

@@ -23,7 +23,7 @@ def _ts(as_of: str) -> Column:
     return F.to_timestamp(F.lit(as_of))
 
 
-# ---------------------------------------------------------------- feed import (S5, M1, M2)
+# ---------------------------------------------------------------- feed import
 
 def creates_for_slugs(normalized: DataFrame) -> DataFrame:
     """Slug requests of valid create rows: (seq, text = supplied slug, else the name)."""
