@@ -264,6 +264,15 @@ def rename_types(product_types: DataFrame, products: DataFrame, edits: DataFrame
     return out, next_products
 
 
+def apply_type_positions(product_types: DataFrame, positions: DataFrame) -> DataFrame:
+    """Set explicit positions (id, sort_order) on types; unknown ids change nothing and a type
+    named several times takes the last row (by ``ord``)."""
+    last = last_per_key(positions.select(F.col("id").cast("bigint"), F.col("sort_order").cast("int").alias("_so"),
+                                         "ord"), "id", "ord")
+    j = product_types.join(last.select("id", "_so"), "id", "left")
+    return j.withColumn("sort_order", F.coalesce("_so", "sort_order")).select(*product_types.columns)
+
+
 def _apply_moves(types: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
     t = types.copy()
     for m in moves.sort_values("ord").itertuples(index=False):

@@ -109,3 +109,10 @@ def test_retire_and_delete_dimensions(spark):
     assert got == {("category", 1): "in_use", ("category", 5): "deleted", ("type", 1): "in_use",
                    ("type", 2): "deleted", ("type", 3): "deleted", ("type", 42): "not_found", ("type", 4): "cascaded"}
     assert sorted(r.id for r in types.collect()) == [1]
+
+
+def test_apply_type_positions(spark):
+    t = types_df(spark, [(1, 1, "a", "A", None, False, True, 10), (2, 1, "b", "B", None, False, True, 20)])
+    pos = spark.createDataFrame([(1, 1, 50), (2, 1, 60), (3, 99, 5)], "ord int, id bigint, sort_order int")
+    got = {r.id: r.sort_order for r in M.apply_type_positions(t, pos).collect()}
+    assert got == {1: 60, 2: 20}
