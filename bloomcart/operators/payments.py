@@ -132,7 +132,17 @@ def _status_step(method: Column):
 def replay_orders(shop_orders: DataFrame, events: DataFrame) -> DataFrame:
     """Fold each order's events in arrival order (ts, event_id) from its stored state.
 
-    Returns one row per stored order with the final state and ``out``, the applied events."""
+    Returns one row per stored order with the final state and ``out``, the applied events.
+
+    Every event is idempotent (applied twice in a row, the second changes nothing), so an
+    event equal in content to the order's previous event is dropped before the events are
+    gathered; a flood of repeated notifications for one order collapses to one."""
+    content = ["source", "kind", "payment_ref", "status", "awb"]
+    w = Window.partitionBy("order_id").orderBy("ts", "event_id")
+    same = F.lag("event_id").over(w).isNotNull()
+    for c in content:
+        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
+    events = events.withColumn("_repeat", same).filter(~F.col("_repeat")).drop("_repeat")
     ev = events.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(
         "ts", "event_id", "source", "kind", "payment_ref", "status", "awb"))).alias("_ev"))
     o = shop_orders.select(F.col("id").alias("order_id"), "payment_method", "status", "paid_at",
