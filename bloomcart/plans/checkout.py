@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from bloomcart.operators import ingest, orders, payments
 from bloomcart.session import checkpoint_root
-from bloomcart.sources import TableSet, write_snapshot
+from bloomcart.sources import TableSet
+from bloomcart.sources.tables import write_batch_once
 
 
 @dataclass
@@ -68,14 +69,14 @@ def checkout(order_requests: DataFrame, products: DataFrame, sequence_start: int
 
 
 def write_checkout(result: CheckoutResult, out_dir: str, batch_id: str) -> dict[str, str]:
-    """Write every output of one checkout batch under ``<out_dir>/<table>/batch=<id>``.
-
-    Overwriting the batch's own folders makes a rerun of the same batch idempotent."""
+    """Write every output of one checkout batch under ``<out_dir>/<table>/batch=<id>``, each
+    once: rerunning a finished batch writes nothing, and the batch's orders are deterministic."""
     paths = {}
     for name, df in (("orders", result.orders), ("order_items", result.items),
                      ("product_stock", result.stock), ("order_quarantine", result.quarantine),
                      ("outbox", result.messages)):
-        paths[name] = write_snapshot(df, os.path.join(out_dir, name, f"batch={batch_id}"), mode="overwrite")
+        paths[name] = os.path.join(out_dir, name, f"batch={batch_id}")
+        write_batch_once(df, paths[name])
     return paths
 
 

@@ -82,6 +82,26 @@ class TableSet:
         return self._cache[name]
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished Spark write (its _SUCCESS marker), on any file system."""
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_batch_once(df: DataFrame, path: str) -> bool:
+    """Write one keyed batch (a checkout batch, a stream micro-batch) to ``path`` exactly once.
+
+    A finished earlier write of the same batch is kept and nothing is written (the batch's
+    rows are deterministic, so a rerun would write the same). Only an unfinished folder left by
+    a failed attempt of this batch is replaced. Returns whether anything was written."""
+    if is_complete(df.sparkSession, path):
+        return False
+    df.write.mode("overwrite").parquet(path)
+    return True
+
+
 def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
                    mode: str = "errorifexists") -> str:
     """Write ``df`` as a new Parquet snapshot directory and return its path."""

@@ -1,3 +1,3 @@
 """Structured Streaming jobs: checkout intake, payment reconciliation, order status state and
-request-rate flags. Each writes through ``foreachBatch`` into folders keyed by batch id, so a
-retried batch overwrites its own output instead of appending twice."""
+request-rate flags. Each writes through ``foreachBatch`` into folders keyed by batch id, each
+written once, so a replayed batch never appends twice."""

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bloomcart.sources.tables import write_batch_once
+
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch of ``table`` to ``root/table/batch_id=<id>``, replacing any earlier
-    attempt of the same batch."""
-    df.write.mode("overwrite").parquet(os.path.join(root, table, f"batch_id={batch_id}"))
+    """Write one micro-batch of ``table`` to ``root/table/batch_id=<id>`` once: a replayed batch
+    that already finished writes nothing, so stock returns and messages are never doubled."""
+    write_batch_once(df, os.path.join(root, table, f"batch_id={batch_id}"))
 
 
 def read_sink(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
