@@ -34,3 +34,9 @@ def test_listing_filters_reach_the_scan(spark, data_dir):
     text = plan_text(df)
     assert "GreaterThanOrEqual(price_cents,2000)" in text and "GreaterThan(stock,0)" in text
     assert "TakeOrderedAndProject" in text
+
+
+@pytest.mark.parametrize("name", ["newest_per_category", "related_products"])
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_dir, name):
+    text = plan_text(getattr(catalog_jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text
