@@ -7,11 +7,11 @@ and a temperature fitted on texts set aside turns margins into honest probabilit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bloomcart.llm.samples import gram_vectors, with_ids
@@ -74,14 +74,14 @@ def temperature(margins: np.ndarray, labels: np.ndarray) -> float:
     return float(min(tried, key=lambda t: -np.log(softmax(margins / t)[np.arange(len(labels)), labels] + 1e-12).sum()))
 
 
-def identify_language(documents: DataFrame, learn: DataFrame, per_language: int = 1_500) -> DataFrame:
-    """``doc_id``, the predicted ``lang_pred`` and its probability ``score`` for every document.
+def language_model(learn: DataFrame, per_language: int = 1_500) -> Callable[[Column], Column]:
+    """A function from a text column to its language ``lang_pred`` and the probability ``score`` of it.
 
     ``learn`` holds the ``doc_id``, ``text`` and ``lang`` to learn from: inverse document frequencies
     come from all its rows, weights from the first ``per_language`` of each language in the order of
     a hash, a fifth of which is set aside for the temperature. Rows without language, text or id
     teach nothing. A text that is null or has no letter is ``und`` with score 0, as is every text if
-    there is nothing to learn from. Repeated rows are each predicted; other columns are ignored."""
+    there is nothing to learn from."""
     learn = learn.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"), "lang").dropna()
     idf = inverse_frequencies(learn)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -102,25 +102,28 @@ def identify_language(documents: DataFrame, learn: DataFrame, per_language: int
     weights *= 10 * idf[:, None]  # shares are in percent, values in tenths of that
     names = np.array([*languages, UNDETERMINED], object)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            letters = batch["has_letter"].to_numpy(False).astype(bool)
-            for row, end, data, offsets in text_slices(batch["text"]):
-                buckets, at = gram_buckets(*characters(data, offsets), GRAM, BITS)
-                chances = softmax(row_sums(weights[buckets], at) / np.maximum(np.diff(at), 1)[:, None])
-                known = letters[row:end] & bool(languages)
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"].slice(row, end - row),
-                    "lang_pred": pa.array(names[np.where(known, chances.argmax(1), len(languages))], pa.string()),
-                    "score": np.where(known, chances.max(1), 0.0)})
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
+        known = has_letter.to_numpy(False).astype(bool) & bool(languages)
+        best, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
+        for row, end, data, offsets in text_slices(texts):
+            buckets, at = gram_buckets(*characters(data, offsets), GRAM, BITS)
+            chances = softmax(row_sums(weights[buckets], at) / np.maximum(np.diff(at), 1)[:, None])
+            best[row:end] = np.where(known[row:end], chances.argmax(1), len(languages))
+            scores[row:end] = np.where(known[row:end], chances.max(1), 0.0)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(scores)], ["lang_pred", "score"])
+
+    return lambda text: predict(F.lower(text.cast("string")), F.coalesce(text.cast("string").rlike(r"\p{L}"), F.lit(False)))
+
 
-    text = F.col("text").cast("string")
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(text).alias("text"),
-                            F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("has_letter")) \
-        .mapInArrow(predict, "doc_id long, lang_pred string, score double")
+def identify_language(documents: DataFrame, learn: DataFrame) -> DataFrame:
+    """``doc_id``, the predicted ``lang_pred`` and its ``score`` for every document. Repeated rows are
+    each predicted; other columns are ignored."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), language_model(learn)(F.col("text")).alias("found")) \
+        .select("doc_id", "found.*")
 
 
-def held_out(doc_id: str = "doc_id") -> F.Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the quarter that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 

@@ -8,19 +8,20 @@ hashed character n-grams is trained, and the scorer rates every document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomcart.llm.samples import gram_vectors, with_ids
-from bloomcart.llm.spans import characters, gram_buckets, row_sums, span_hashes, text_slices, words
+from bloomcart.llm.spans import IS_SPACE, characters, gram_buckets, row_sums, span_hashes, text_slices, words
 from bloomcart.llm.text_stats import text_stats
 
 BITS, GRAM = 15, 4
 GOOD, BAD, NONE = 1, 0, 2
+THRESHOLD = 0.3
 
 #: For each heuristic, the values up to which it votes good and from which it votes bad; between them it
 #: doesn't vote. Those that look for one kind of fault never vote good.
@@ -115,12 +116,11 @@ def fit_scorer(buckets: list[np.ndarray], shares: list[np.ndarray], good: np.nda
     return weights, bias
 
 
-def classify_quality(documents: DataFrame, threshold: float = 0.3, max_sample: int = 6_000) -> DataFrame:
-    """``doc_id``, the ``score`` (probability of being good) and whether the document is ``kept``.
+def quality_scorer(documents: DataFrame, max_sample: int = 6_000) -> Callable[[Column], Column]:
+    """A function from a text column to its probability of being good, learnt from ``documents``.
 
-    The accuracies of the heuristics come from all documents. The scorer is fitted on
-    ``max_sample`` documents, the first in the order of a hash of their id. A null text or one
-    without a word scores 0 and isn't kept. Repeated rows are each rated; other columns are ignored."""
+    The accuracies of the heuristics come from all documents. The scorer is fitted on ``max_sample``
+    documents, the first in the order of a hash of their id. A null text or one without a word scores 0."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counted = vote_counts(documents).where("pattern >= 0").orderBy("pattern").toPandas()
     patterns = counted.pattern.to_numpy(np.int64)
@@ -140,16 +140,25 @@ def classify_quality(documents: DataFrame, threshold: float = 0.3, max_sample: i
                               .dropna(), "good", "double", GRAM, BITS).toPandas()
         weights, bias = fit_scorer(list(sample.buckets), list(sample.shares), sample.good.to_numpy())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, data, offsets in text_slices(batch["text"]):
-                buckets, at = gram_buckets(*characters(data, offsets), GRAM, BITS)
-                margin = 100 * row_sums(weights[buckets], at) / np.maximum(np.diff(at), 1) + bias
-                starts, _, rows = words(data, offsets)
-                good = np.where(np.bincount(rows, minlength=end - row) > 0, 1 / (1 + np.exp(-np.clip(margin, -30, 30))), 0.0)
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, end - row), "score": good, "kept": good >= threshold})
-
-    return documents.mapInArrow(score, "doc_id long, score double, kept boolean")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = np.zeros(len(texts))
+        for row, end, data, offsets in text_slices(texts):
+            buckets, at = gram_buckets(*characters(data, offsets), GRAM, BITS)
+            margin = 100 * row_sums(weights[buckets], at) / np.maximum(np.diff(at), 1) + bias
+            has_word = row_sums(~IS_SPACE[data], offsets) > 0
+            scores[row:end] = np.where(has_word, 1 / (1 + np.exp(-np.clip(margin, -30, 30))), 0.0)
+        return pa.array(scores)
+
+    return lambda text: score(text.cast("string"))
+
+
+def classify_quality(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id``, the ``score`` (probability of being good) and whether the document is ``kept``, its
+    score being at least ``threshold``. Repeated rows are each rated; other columns are ignored."""
+    score = quality_scorer(documents)(F.col("text"))
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), score.alias("score")) \
+        .withColumn("kept", F.col("score") >= threshold)
 
 
 def weak_label_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
