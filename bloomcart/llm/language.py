@@ -86,7 +86,7 @@ def language_model(learn: DataFrame, per_language: int = 1_500) -> Callable[[Col
     idf = inverse_frequencies(learn)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     ids = learn.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= per_language)
-    sample = gram_vectors(with_ids(learn, ids), "lang", "string", GRAM, BITS).toPandas()
+    sample = gram_vectors(with_ids(learn, ids), "lang", "string", GRAM, BITS).toArrow().to_pandas()
     sample = sample[sample.buckets.map(len) > 0].reset_index(drop=True)
     languages = sorted(sample.lang.unique())
     labels = np.searchsorted(languages, sample.lang.to_numpy(str)) if languages else np.zeros(0, int)

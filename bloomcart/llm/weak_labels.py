@@ -137,7 +137,7 @@ def quality_scorer(documents: DataFrame, max_sample: int = 6_000) -> Callable[[C
     if len(patterns):
         ids = documents.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample)
         sample = gram_vectors(with_ids(documents, ids).select("text").mapInArrow(label, "good double, text string")
-                              .dropna(), "good", "double", GRAM, BITS).toPandas()
+                              .dropna(), "good", "double", GRAM, BITS).toArrow().to_pandas()
         weights, bias = fit_scorer(list(sample.buckets), list(sample.shares), sample.good.to_numpy())
 
     @F.arrow_udf("double")
