@@ -24,6 +24,16 @@ def js_trim(c) -> Column:
     return F.regexp_replace(col_(c), _TRIM_RE, "")
 
 
+NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def to_number(c) -> Column:
+    """Trimmed numeric text as a double, NULL for any other text. Spark's own cast also takes
+    ``5d`` and ``NaN``."""
+    text = js_trim(c)
+    return F.when(text.rlike(NUMBER_RE), text.try_cast("double"))
+
+
 def blank_to_null(c) -> Column:
     """Trimmed text, or NULL when the value is NULL or only white space."""
     t = js_trim(c)

@@ -8,12 +8,14 @@ orders and leads grow with the data and are joined or aggregated with shuffles t
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from bloomcart.functions.money import cents_to_lei, ro_price_label
-from bloomcart.functions.text import contains_like_ci, js_trim, words
+from bloomcart.functions.text import contains_like_ci, words
 from bloomcart.operators.ordering import page_of, top_per_group, with_position
 
 # Product types sold made to order, hence not returnable.
@@ -51,7 +53,7 @@ def product_view(products: DataFrame, categories: DataFrame) -> DataFrame:
     p = with_category(products, categories)
     return p.select(
         "id", "slug", "name", "category_slug", "category_name",
-        F.when(js_trim("product_type") == "", None).otherwise(F.col("product_type")).alias("product_type"),
+        F.when(F.col("product_type") == "", None).otherwise(F.col("product_type")).alias("product_type"),
         cents_to_lei("price_cents").alias("price"),
         cents_to_lei("old_price_cents").alias("old_price"),
         (F.col("stock") > 0).alias("in_stock"),
@@ -130,7 +132,9 @@ def filter_catalog(products: DataFrame, categories: DataFrame, category: str | N
 def search_condition(q: str) -> Column:
     """Every word of ``q`` among the words of name and description, or ``q`` inside the name
     (case-insensitive, '%' and '_' as wildcards, backslash literal)."""
-    q = q.strip()[:100]
+    q = q.strip()
+    if len(q) > 100:
+        raise ValueError("search text has more than 100 characters")
     q_words = sorted({w for w in _py_words(q)})
     by_name = contains_like_ci("name", q)
     if not q_words:
@@ -141,9 +145,7 @@ def search_condition(q: str) -> Column:
 
 
 def _py_words(q: str) -> list[str]:
-    import regex
-
-    return [m.lower() for m in regex.findall(r"[\p{L}\p{N}]+", q)]
+    return [m.lower() for m in re.findall(r"[^\W_]+", q)]
 
 
 def search_catalog(products: DataFrame, q: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bloomcart.functions.money import PLAIN_DECIMAL_RE, lei_to_cents_half_up
 from bloomcart.functions.rules import (calendar_date, concat_errors, failing_paths, matches_fully,
                                        optional_date_fails, optional_text, required_text, text_flag)
-from bloomcart.functions.text import blank_to_null, is_blank, js_trim, utf16_len
+from bloomcart.functions.text import blank_to_null, is_blank, js_trim, to_number, utf16_len
 from bloomcart.sources.schemas import BILLING_TYPES, ORDER_STATUSES, PAYMENT_METHODS
 
 EMAIL_RE = r"[^@\s]+@[^@\s]+\.[^@\s]+"
@@ -31,7 +31,7 @@ def email_fails(c) -> Column:
 # ---------------------------------------------------------------- checkout requests
 
 def _item_errors(items: str = "items") -> Column:
-    """Paths of failing items: the list itself (missing, empty, over 50) or its elements."""
+    """Paths of failing items: the list itself (missing, empty, over 50) and its elements."""
     arr = F.col(items)
     list_fails = arr.isNull() | (F.size(arr) < 1) | (F.size(arr) > MAX_ITEMS)
 
@@ -45,7 +45,7 @@ def _item_errors(items: str = "items") -> Column:
                    F.concat(F.lit("items."), idx, F.lit(".quantity")))), lambda e: e.isNotNull())
 
     per = F.flatten(F.transform(F.coalesce(arr, F.array()), per_item))
-    return F.when(list_fails, F.array(F.lit("items"))).otherwise(per)
+    return F.when(list_fails, F.concat(F.array(F.lit("items")), per)).otherwise(per)
 
 
 REQUEST_TEXT = ("customer.name", "customer.email", "customer.phone", "shipping.county", "shipping.city",
@@ -182,7 +182,7 @@ BADGES = ("nou", "reducere", "popular")
 
 
 def _number(c) -> Column:
-    return js_trim(c).try_cast("double")
+    return to_number(c)
 
 
 def _whole(c, lo: int, hi: int) -> Column:

@@ -29,17 +29,23 @@ from bloomcart.session import checkpoint_root
 def _fold_family(incoming: pd.DataFrame, existing: pd.DataFrame) -> pd.DataFrame:
     """Sequentially give each incoming row of one slug family the first free candidate."""
     owner = dict(zip(existing["slug"], existing["owner"]))
+    owned = {own: slug for slug, own in owner.items() if not pd.isna(own)}
     next_n: dict[str, int] = {}
     out_seq, out_slug = [], []
     for seq, base, own in incoming.sort_values("seq")[["seq", "base", "owner"]].itertuples(index=False):
         n = next_n.get(base, 1)
+        held = owned.get(own) if own is not None and not pd.isna(own) else None
+        if held is not None and owner.get(held) == own and (held == base or held.startswith(base + "-")):
+            tail = held[len(base) + 1:]
+            if held == base or (tail.isdigit() and tail == str(int(tail)) and 1 < int(tail) < n):
+                n = int(tail or 1)  # earlier rows skipped the slug that this one already has
         while True:
             cand = base if n == 1 else f"{base}-{n}"
             holder = owner.get(cand, None)
             if cand not in owner or (own is not None and not pd.isna(own) and holder == own):
                 break
             n += 1
-        next_n[base] = n
+        next_n[base] = max(n, next_n.get(base, 1))
         owner[cand] = -1 - int(seq)  # taken by an incoming row
         out_seq.append(int(seq))
         out_slug.append(cand)
@@ -324,6 +330,8 @@ def block_sort_order(products: DataFrame, categories: DataFrame, category: str,
     ranked_in = p.filter(target).select("id", "name", base.alias("_base"), group.alias("_g"))
     n = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = ranked_in.repartitionByRange(n, "_g", "name", "id").withColumn("_slice", F.spark_partition_id())
+    checkpoint_root(products.sparkSession)
+    sliced = sliced.checkpoint()  # range bounds are sampled, so the slices are pinned before two reads
     ranked = running_before(sliced, "_g", ["name", "id"], {"_before": F.lit(1)}).select(
         "id", (F.col("_base") + F.col("_before") + 1).alias("_so"))
     j = p.select("id", "sort_order").join(ranked, "id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from bloomcart.functions.money import cents_to_lei, lei_to_cents_half_up, ro_price_label
-from bloomcart.functions.text import js_trim
+from bloomcart.functions.text import js_trim, to_number
 
 # Processor status codes by outcome; any other code, or none, is a failure.
 PAID_CODES = (3, 5)
@@ -31,13 +31,16 @@ NOTIFICATION_SCHEMA = ("struct<order:struct<orderID:string>,"
 
 def parse_notifications(payment_log: DataFrame) -> DataFrame:
     """Typed notifications, without de-duplication (stream-safe)."""
-    b = F.from_json(F.col("body"), NOTIFICATION_SCHEMA)
+    # Read as the only element of a list, a body with text after its object is malformed as a whole.
+    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{NOTIFICATION_SCHEMA}>",
+                         {"allowSingleQuotes": "false"})
+    b = F.when(F.size(bodies) == 1, bodies[0])
     order_id = b["order"]["orderID"]
     number = F.substring_index(order_id, "_", 1)
-    code = js_trim(b["payment"]["status"]).try_cast("double")
-    code = F.when(code == F.floor(code), code.cast("int"))
+    code = to_number(b["payment"]["status"])
+    code = F.when(code == F.floor(code), code.try_cast("int"))
     amount_text = b["payment"]["amount"]
-    amount = js_trim(amount_text).try_cast("double")
+    amount = to_number(amount_text)
     outcome = (F.when(code.isin(*PAID_CODES), F.lit("paid"))
                .when(code.isin(*REFUNDED_CODES), F.lit("refunded"))
                .when(code.isin(*PENDING_CODES), F.lit("pending"))

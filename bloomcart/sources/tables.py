@@ -82,6 +82,13 @@ class TableSet:
         return self._cache[name]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(place) and fs.getFileStatus(place).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its _SUCCESS marker), on any file system."""
     jvm = spark._jvm

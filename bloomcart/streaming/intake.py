@@ -15,11 +15,10 @@ from bloomcart.streaming.sinks import read_sink, run_available, stream_files, wr
 DECISIONS_SCHEMA = "request_id bigint, status string, errors array<string>, batch_id bigint"
 
 
-def intake_stream(requests: DataFrame, lateness: str = "3 hours") -> DataFrame:
-    """Checked, de-duplicated request stream. Repeats within ``lateness`` of each other are
-    dropped by the state store; state for a key is evicted once the watermark passes it."""
-    deduped = requests.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    return ingest.check_order_requests(deduped)
+def intake_stream(requests: DataFrame) -> DataFrame:
+    """Checked, de-duplicated request stream. The state store keeps every request id, so requests may
+    arrive in any order and however late."""
+    return ingest.check_order_requests(requests.dropDuplicates(["request_id"]))
 
 
 def start_intake(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint: str,

@@ -50,14 +50,14 @@ def apply_event(st: dict, e) -> tuple[dict, dict | None]:
     if kind == "paid":
         if status == "pending":
             st["status"], st["paid_at"] = "paid", e.ts
-            st["payment_ref"] = _none(e.payment_ref) or st["payment_ref"]
+            st["payment_ref"] = st["payment_ref"] if _none(e.payment_ref) is None else e.payment_ref
     elif kind == "failed":
         if status == "pending" and st["payment_method"] == "card":
             st["status"], restock = "cancelled", True
     elif kind == "refunded":
         if status != "refunded":
             st["status"], restock = "refunded", True
-            st["payment_ref"] = _none(e.payment_ref) or st["payment_ref"]
+            st["payment_ref"] = st["payment_ref"] if _none(e.payment_ref) is None else e.payment_ref
     elif kind == "admin":
         new = _none(e.status)
         if new is not None:

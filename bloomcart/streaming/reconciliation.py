@@ -17,7 +17,7 @@ RESULT_SCHEMA = ("event_id bigint, order_number string, outcome string, amount_c
 
 def start_reconciliation(spark: SparkSession, source: str, schema, shop_orders: DataFrame, out_dir: str,
                          checkpoint: str, max_files_per_trigger: int | None = None):
-    events = stream_files(spark, source, schema, max_files_per_trigger).withWatermark("ts", "3 hours").dropDuplicatesWithinWatermark(["event_id"])
+    events = stream_files(spark, source, schema, max_files_per_trigger).dropDuplicates(["event_id"])
     parsed = payments.parse_notifications(events)
     totals = shop_orders.select("order_number", "total_cents")
     joined = parsed.join(totals, "order_number", "left")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bloomcart.sources.tables import write_batch_once
+from bloomcart.sources.tables import is_folder, write_batch_once
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
@@ -41,6 +41,6 @@ def stream_files(spark: SparkSession, source: str, schema, max_files_per_trigger
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    if source.endswith(".parquet") and not is_folder(spark, source):
         return reader.option("pathGlobFilter", os.path.basename(source)).parquet(os.path.dirname(source))
     return reader.parquet(source)

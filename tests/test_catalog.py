@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bloomcart.operators import catalog as C
-from conftest import categories_df, product, products_df, types_df
+from shop_rows import categories_df, product, products_df, types_df
 
 
 def test_price_labels_and_flags(spark):

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bloomcart.operators import ingest
-from conftest import T0
+from shop_rows import T0
 
 REQ_SCHEMA = ("request_id bigint, ts timestamp, customer struct<name:string,email:string,phone:string>, "
               "shipping struct<county:string,city:string,address:string,postcode:string>, billingType string, "

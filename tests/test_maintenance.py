@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from bloomcart.functions.slug import slugify_text
 from bloomcart.operators import maintenance as M, shop_rules as R
 from bloomcart.operators.content import restore_diacritics
-from conftest import T0, categories_df, product, products_df, types_df
+from shop_rows import T0, categories_df, product, products_df, types_df
 
 
 def test_slug_text():

@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from bloomcart.operators import orders as O
-from conftest import T0, product, products_df
+from shop_rows import T0, product, products_df
 
 LINE_SCHEMA = "request_id bigint, line_no int, product_id bigint, quantity int, order_failure string, is_addon boolean"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bloomcart.operators import ingest, payments as P
 from bloomcart.plans import settlement
 from bloomcart.sources.schemas import ORDER_LINES, SHOP_ORDERS
-from conftest import T0
+from shop_rows import T0
 
 
 def body(order_id, status=None, amount=None, ref="ntp-1", drop_amount=False):
@@ -96,7 +96,7 @@ def test_restock_units(spark):
     trans = spark.createDataFrame([("o1", True), ("o1", True), ("o2", False)], "order_id string, restock boolean")
     lines = spark.createDataFrame([(1, "o1", 10, "x", 1, 2, 2), (2, "o1", 11, "y", 1, 5, 5), (3, "o2", 10, "x", 1, 7, 7),
                                    (4, "o1", 99, "gone", 1, 1, 1)], ORDER_LINES.struct)
-    from conftest import product, products_df
+    from shop_rows import product, products_df
     p = products_df(spark, [product(10, stock=1), product(11, stock=0, is_addon=True), product(12, stock=3)])
     got = {r.product_id: (r.restocked_units, r.stock) for r in P.restock(trans, lines, p).collect()}
     assert got == {10: (4, 5), 11: (0, 0), 12: (0, 3)}

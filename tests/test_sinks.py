@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bloomcart.operators import content, ingest
 from bloomcart.plans.checkout import checkout, write_checkout
 from bloomcart.sources import TableSet
-from conftest import T0, categories_df, product, products_df
+from shop_rows import T0, categories_df, product, products_df
 
 
 def test_checkout_rerun_writes_the_same_orders(spark, data_dir):
