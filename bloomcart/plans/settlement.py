@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bloomcart.operators import ingest, orders, payments
+from bloomcart.operators import ingest, leads, orders, payments, reports
 from bloomcart.plans.checkout import checkout
+from bloomcart.session import scratch_path
 from bloomcart.sources import TableSet
+from bloomcart.sources.tables import write_snapshot
 
 
 def replay(shop_orders: DataFrame, payment_log: DataFrame, admin_events: DataFrame) -> DataFrame:
@@ -127,3 +129,30 @@ def replay_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current favourites of every visitor."""
     return orders.replay_favorites(TableSet(spark, tables_dir).visitor_events)
+
+
+def update_lead_status(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the back office's status changes to the stored leads and report each lead's outcome.
+
+    Writes the next leads snapshot to ``<out_dir>/leads`` and the edits with an unknown status to
+    ``<out_dir>/quarantine``; ``out_dir`` is by default a new folder beside the checkpoints."""
+    t = TableSet(spark, tables_dir)
+    out_dir = out_dir or scratch_path(spark, "lead-status")
+    stored, edits = ingest.ingest_leads(t.lead_requests), leads.checked_lead_edits(t.lead_edits)
+    outcome = leads.apply_lead_edits(stored, edits)
+    statuses = outcome.where("found").select("request_id", "status")
+    write_snapshot(stored.drop("status").join(statuses, "request_id").select(*stored.columns), f"{out_dir}/leads")
+    write_snapshot(edits.where("not valid").drop("valid"), f"{out_dir}/quarantine")
+    return outcome
+
+
+def order_confirmation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The confirmation that customers see, for every stored order."""
+    t = TableSet(spark, tables_dir)
+    return reports.order_confirmations(t.shop_orders, t.order_lines)
+
+
+def sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales of every product after payments, cancellations and refunds."""
+    t = TableSet(spark, tables_dir)
+    return reports.monthly_sales(settle_payments(spark, tables_dir), t.shop_orders, t.order_lines, t.products, t.categories)
