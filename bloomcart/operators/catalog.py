@@ -367,19 +367,20 @@ def resolve_addons(products: DataFrame, categories: DataFrame) -> DataFrame:
     active = products.filter(F.col("is_active")).select(
         F.col("id").alias("addon_id"), F.col("slug").alias("addon_slug"), "is_addon", "addon_scope",
         F.col("price_cents").alias("_price"), F.col("name").alias("_name"))
-    addons = active.filter(F.col("is_addon"))
-    # Scope rows (add-on, category slug): NULL scope expands to every category (a fixed dimension).
-    # A NULL scope stands for every category slug: a scalar subquery over the fixed-size
-    # categories dimension, so scope rows stay an equi-join key.
+    details = ["addon_id", "_price", "_name"]
+    # Scope rows (add-on, category slug). A NULL scope stands for every category slug: a scalar subquery
+    # over the fixed-size categories dimension, so scope rows stay an equi-join key.
     all_slugs = categories.select(F.collect_set("slug")).scalar()
-    scope = addons.select("addon_id", "addon_slug", F.explode(F.coalesce("addon_scope", all_slugs)).alias("cat_slug")) \
-        .dropDuplicates(["addon_id", "cat_slug"])
+    scope = active.filter(F.col("is_addon")).select(
+        *details, "addon_slug", F.explode(F.coalesce("addon_scope", all_slugs)).alias("cat_slug")).dropDuplicates(
+        ["addon_id", "cat_slug"])
     by_scope = p.join(scope, "cat_slug").filter(~F.array_contains("_excl", F.col("addon_slug"))) \
-        .select("product_id", "addon_id")
-    explicit = p.select("product_id", F.explode("_expl").alias("addon_slug")).join(
-        active.select("addon_slug", "addon_id"), "addon_slug").select("product_id", "addon_id")
-    pairs = by_scope.unionByName(explicit).dropDuplicates(["product_id", "addon_id"])
-    ranked = pairs.join(active.select("addon_id", "_price", "_name"), "addon_id")
+        .select("product_id", *details)
+    # Very many products name the same few extras: look each name up once, so that the lookup stays small.
+    wanted = p.select("product_id", F.explode("_expl").alias("addon_slug"))
+    named = wanted.select("addon_slug").distinct().join(active.select("addon_slug", *details), "addon_slug")
+    explicit = wanted.join(named, "addon_slug").select("product_id", *details)
+    ranked = by_scope.unionByName(explicit).dropDuplicates(["product_id", "addon_id"])
     w = Window.partitionBy("product_id").orderBy("_price", "_name", "addon_id")
     return ranked.select("product_id", "addon_id", F.row_number().over(w).cast("int").alias("rank"))
 

@@ -8,7 +8,8 @@ rounds of window sums per product (see ``allocate_stock``).
 
 from __future__ import annotations
 
-import pandas as pd
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -16,7 +17,7 @@ from pyspark.sql import Window
 from bloomcart.functions.money import shipping_fee
 from bloomcart.functions.text import blank_to_null, contains_like_ci, js_trim, utf16_len, utf16_prefix
 from bloomcart.operators.ordering import page_of, with_position
-from bloomcart.session import checkpoint_root
+from bloomcart.session import scratch_path
 
 ARRIVAL = ["ts", "request_id"]
 
@@ -84,96 +85,54 @@ def running_before(df: DataFrame, key: str, order: list[str], values: dict[str,
     return j.select(*df.columns, *[(F.col(f"_loc{name}") + F.col(f"_off{name}")).alias(name) for name in values])
 
 
-def _fold_contested(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sequential rule over the demand rows of the contested products, in arrival order.
-
-    Decided requests keep their status (accepted ones use their stock); undecided ones are
-    accepted when every line fits the stock left, which they then use."""
-    stock = dict(zip(rows["product_id"], rows["stock"]))
-    used: dict[int, int] = {}
-    out_id, out_status = [], []
-    for (_, rid), g in rows.groupby(["ts", "request_id"], sort=True):
-        status = g["status"].iloc[0]
-        lines = list(zip(g["product_id"], g["qty"]))
-        if status == "U":
-            status = "A" if all(used.get(p, 0) + q <= stock[p] for p, q in lines) else "R"
-            out_id.append(int(rid))
-            out_status.append(status)
-        if status == "A":
-            for p, q in lines:
-                used[p] = used.get(p, 0) + q
-    return pd.DataFrame({"request_id": pd.Series(out_id, dtype="int64"), "status": out_status})
-
-
-def allocate_stock(priced_lines: DataFrame, requests: DataFrame, products: DataFrame,
-                   max_rounds: int = 10_000, min_rounds: int = 1,
-                   fold_limit: int = 200_000) -> tuple[DataFrame, DataFrame]:
+def allocate_stock(priced_lines: DataFrame, requests: DataFrame,
+                   products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accept priceable requests in arrival order, all lines or none, against opening stock.
 
     Returns ``(decisions, remaining)``: one row per priceable request (request_id, accepted) and
     one row per product (product_id, stock, allocated, remaining).
 
-    The result equals the sequential rule. Each round, per product in arrival order, ``lo`` is
-    the demand of earlier accepted requests and ``hi`` that plus earlier undecided demand; an
-    undecided request is rejected if a line has ``lo + qty > stock`` and accepted if every line
-    has ``hi + qty <= stock``. The earliest undecided request always resolves, so the loop
-    ends. Running sums are segmented by range slices of (product, arrival) (see
-    ``running_before``), so a product holding a large share of all demand is still summed by
-    many tasks. Only products that still have undecided demand go on to the next round, and each
-    round's state is checkpointed to cut lineage. Once the contested remainder is at most
-    ``fold_limit`` demand rows (after ``min_rounds`` rounds), it is finished by one exact
-    sequential pass; ``fold_limit=0`` runs rounds to the end."""
+    The result equals the sequential rule, but requests are decided in rounds. A request is
+    rejected when a line alone exceeds the stock left, and accepted when every line still fits
+    after all earlier undecided demand for its product; what accepted requests take leaves the
+    stock before the next round. Taking it early is safe: a later request is only accepted when
+    all undecided demand before it fits too. The earliest undecided request is always decided, so
+    the rounds end. For one product alone they are at most as many as there are different
+    quantities, since each rejection leaves less stock than the rejected line asked for.
+
+    Running sums are segmented by range slices of (product, arrival) (see ``running_before``), so
+    a product with a large share of all demand is summed by many tasks. Every round is written to
+    the shared checkpoint folder and only undecided demand goes on to the next."""
     spark = priced_lines.sparkSession
-    checkpoint_root(spark)
-    priceable = priced_lines.filter(F.col("order_failure").isNull()).select("request_id").distinct()
+    rounds = scratch_path(spark, "allocation")
     stock = products.select(F.col("id").alias("product_id"), F.col("stock").cast("bigint").alias("stock"))
-    demand = stock_demand(priced_lines, requests).join(stock, "product_id")
-    # Range slices of (product, arrival): a product with very many requests spans many slices,
-    # and the slice label keeps the global order even after rows are dropped.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("product_id"), *[F.col(c) for c in ARRIVAL]]
-    state = (demand.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
-             .withColumn("status", F.lit("U")).withColumn("_round", F.lit(0)).checkpoint(eager=True))
-    initial = state
-    parts: list[DataFrame] = []
-    for i in range(1, max_rounds + 1):
-        sums = running_before(state, "product_id", ARRIVAL, {
-            "_lo": F.when(F.col("status") == "A", F.col("qty")),
-            "_hi": F.when(F.col("status") != "R", F.col("qty"))})
-        flags = sums.select("request_id", "status", (F.col("_lo") + F.col("qty") > F.col("stock")).alias("_rej"),
-                            (F.col("_hi") + F.col("qty") <= F.col("stock")).alias("_acc"))
-        verdict = flags.filter(F.col("status") == "U").groupBy("request_id").agg(
-            F.bool_or("_rej").alias("_any_rej"), F.bool_and("_acc").alias("_all_acc"))
-        new_status = verdict.select("request_id", F.when(F.col("_any_rej"), F.lit("R"))
-                                    .when(F.col("_all_acc"), F.lit("A")).alias("_new")).filter(F.col("_new").isNotNull())
-        nxt = state.join(new_status, "request_id", "left").select(
-            *[c for c in state.columns if c not in ("status", "_round")],
-            F.coalesce(F.col("_new"), F.col("status")).alias("status"),
-            F.when(F.col("_new").isNotNull(), F.lit(i)).otherwise(F.col("_round")).alias("_round"))
-        nxt = nxt.checkpoint(eager=True)
-        parts.append(nxt.filter(F.col("_round") == i).select("request_id", "status"))
-        undecided = nxt.filter(F.col("status") == "U")
-        if undecided.isEmpty():
-            break
-        # Products without undecided demand can no longer influence anything: drop them.
-        state = nxt.join(undecided.select("product_id").distinct(), "product_id", "left_semi")
-        if fold_limit and i >= min_rounds and state.count() <= fold_limit:
-            # The contested remainder is small and bounded: finish it exactly in one sequential
-            # pass instead of more rounds.
-            parts.append(state.groupBy(F.lit(0).alias("_all")).applyInPandas(
-                _fold_contested, "request_id bigint, status string"))
+    # Slices are pinned: their bounds are sampled, and they keep the order even after rows are dropped.
+    demand = stock_demand(priced_lines, requests).join(stock, "product_id").repartitionByRange(
+        n, "product_id", *ARRIVAL).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    of_request = Window.partitionBy("request_id")
+    fits = F.col("_earlier") + F.col("qty") <= F.col("stock")
+    verdict = (F.when(F.bool_or(F.col("qty") > F.col("stock")).over(of_request), F.lit(False))
+               .when(F.bool_and(fits).over(of_request), F.lit(True)))
+    undecided = demand
+    for i in count(1):
+        judged = running_before(undecided, "product_id", ARRIVAL, {"_earlier": F.col("qty")}).withColumn(
+            "accepted", verdict).drop("_earlier")
+        judged.write.parquet(f"{rounds}/round={i}")
+        judged = spark.read.schema(judged.schema).parquet(f"{rounds}/round={i}")
+        rest = judged.where("accepted is null").drop("accepted")
+        if rest.isEmpty():
             break
-    else:
-        raise RuntimeError("stock allocation did not converge")
-    decided = parts[0]
-    for part in parts[1:]:
-        decided = decided.unionByName(part)
-    decided = decided.dropDuplicates(["request_id"])
+        taken = judged.where("accepted").groupBy("product_id").agg(F.sum("qty").alias("_taken"))
+        undecided = rest.join(taken, "product_id", "left").withColumn(
+            "stock", F.col("stock") - F.coalesce("_taken", F.lit(0))).select(*demand.columns)
+    decided = spark.read.schema(judged.schema).parquet(rounds).where("accepted is not null").select(
+        "request_id", "accepted").distinct()
+    priceable = priced_lines.where("order_failure is null").select("request_id").distinct()
     decisions = priceable.join(decided, "request_id", "left").select(
-        "request_id", F.coalesce(F.col("status") == "A", F.lit(True)).alias("accepted"))
-    decisions = decisions.checkpoint(eager=True)
+        "request_id", F.coalesce("accepted", F.lit(True)).alias("accepted")).checkpoint(eager=True)
 
-    allocated = initial.join(decisions.filter("accepted"), "request_id", "left_semi").groupBy(
+    allocated = demand.join(decisions.filter("accepted"), "request_id", "left_semi").groupBy(
         "product_id").agg(F.sum("qty").alias("allocated"))
     remaining = stock.join(allocated, "product_id", "left").select(
         "product_id", "stock", F.coalesce("allocated", F.lit(0)).cast("bigint").alias("allocated"),
@@ -360,13 +319,16 @@ HELIUM_PREFIX = "addon-heliu"
 def expand_addon_lines(purchases: DataFrame, offered: DataFrame, products: DataFrame) -> DataFrame:
     """Cart lines of purchases (visitor_id, seq, product_id, qty) with all offered extras:
     the product line (line_no 0), then each extra in offer rank: helium once per unit bought,
-    other extras once. Quantities below 1 make no lines."""
+    other extras once. A product that offers itself adds no line. Quantities below 1 make no lines."""
     p = purchases.filter(F.col("qty") >= 1)
     main = p.select("visitor_id", "seq", F.lit(0).alias("line_no"), "product_id",
                     F.col("qty").cast("int").alias("quantity"))
-    slugs = products.select(F.col("id").alias("addon_id"), F.col("slug").alias("_slug"))
-    extras = p.join(offered, "product_id").join(slugs, "addon_id").filter(F.col("addon_id") != F.col("product_id"))
-    extra_lines = extras.select(
-        "visitor_id", "seq", F.col("rank").alias("line_no"), F.col("addon_id").alias("product_id"),
-        F.when(F.col("_slug").startswith(HELIUM_PREFIX), F.col("qty")).otherwise(F.lit(1)).cast("int").alias("quantity"))
+    # Extras are few and shared by all products: mark them on the offers, before purchases multiply the rows.
+    helium = products.filter(F.col("slug").startswith(HELIUM_PREFIX)).select(
+        F.col("id").alias("addon_id"), F.lit(True).alias("_helium"))
+    extras = offered.where("addon_id != product_id").join(helium, "addon_id", "left").withColumn(
+        "line_no", F.row_number().over(Window.partitionBy("product_id").orderBy("rank")))
+    extra_lines = p.join(extras, "product_id").select(
+        "visitor_id", "seq", "line_no", F.col("addon_id").alias("product_id"),
+        F.when(F.col("_helium"), F.col("qty")).otherwise(F.lit(1)).cast("int").alias("quantity"))
     return main.unionByName(extra_lines)

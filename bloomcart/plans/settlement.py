@@ -74,9 +74,10 @@ def restock(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stock_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock per product after a checkout batch and the restocks of settled orders."""
     t = TableSet(spark, tables_dir)
-    result = checkout(t.order_requests, t.products, salt="test")
+    valid = ingest.validate_orders(t.order_requests).where("status = 'valid'")
+    _, stock = orders.allocate_stock(orders.price_order_lines(valid, t.products), valid, t.products)
     back = payments.restock(payments.status_transitions(_replayed(t)), t.order_lines, t.products)
-    j = result.stock.join(back.select("product_id", "restocked_units"), "product_id")
+    j = stock.join(back.select("product_id", "restocked_units"), "product_id")
     return j.select("product_id", "allocated", F.col("restocked_units").alias("restocked"),
                     (F.col("stock") - F.col("allocated") + F.col("restocked_units")).cast("bigint").alias("stock"))
 

@@ -8,6 +8,7 @@ under a watermark, and appends each over-quota window once, when the watermark c
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,12 +45,15 @@ def _normalized(hits: DataFrame) -> DataFrame:
                        F.upper(F.col("method")).alias("_m"))
 
 
-def _rule_counts(hits: DataFrame, q: Quota) -> DataFrame:
-    h = hits.filter(q.applies(F.col("_p"), F.col("_m")))
-    c = h.groupBy("client", F.window("ts", q.window).alias("w")).agg(F.count(F.lit(1)).alias("hits"))
-    return c.filter(F.col("hits") > q.limit).select(
-        "client", F.lit(q.rule).alias("rule"), F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"), F.col("hits").cast("bigint"))
+def _over_quota(hits: DataFrame, window: str, quotas: list[Quota]) -> DataFrame:
+    """Windows over their quota, for all rules with one window length in one pass."""
+    rules = F.array_compact(F.array(*[
+        F.when(q.applies(F.col("_p"), F.col("_m")), F.struct(F.lit(q.rule).alias("rule"), F.lit(q.limit).alias("limit")))
+        for q in quotas]))
+    c = hits.select("client", "ts", F.explode(rules).alias("r")).groupBy(
+        "client", "r", F.window("ts", window).alias("w")).agg(F.count(F.lit(1)).alias("hits"))
+    return c.filter(F.col("hits") > F.col("r.limit")).select(
+        "client", "r.rule", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hits")
 
 
 def flag_rate_limits(access_log: DataFrame, quotas=QUOTAS, watermark: str | None = None) -> DataFrame:
@@ -60,8 +64,6 @@ def flag_rate_limits(access_log: DataFrame, quotas=QUOTAS, watermark: str | None
     hits = _normalized(access_log)
     if watermark:
         hits = hits.withWatermark("ts", watermark)
-    parts = [_rule_counts(hits, q) for q in quotas]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lengths = dict.fromkeys(q.window for q in quotas)
+    return reduce(DataFrame.unionByName, [
+        _over_quota(hits, length, [q for q in quotas if q.window == length]) for length in lengths])

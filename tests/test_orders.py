@@ -22,7 +22,7 @@ def sequential(requests, stock):
     return out, left
 
 
-def allocate(spark, requests, stock, addon_only=(), fold_limit=0):
+def allocate(spark, requests, stock, addon_only=()):
     lines, reqs = [], []
     for i, (rid, demand) in enumerate(requests):
         reqs.append((rid, T0 + dt.timedelta(seconds=i)))
@@ -34,7 +34,7 @@ def allocate(spark, requests, stock, addon_only=(), fold_limit=0):
     priced = spark.createDataFrame(lines, LINE_SCHEMA)
     req = spark.createDataFrame(reqs, "request_id bigint, ts timestamp")
     prods = products_df(spark, [product(p, stock=s) for p, s in stock.items()])
-    decisions, remaining = O.allocate_stock(priced, req, prods, fold_limit=fold_limit)
+    decisions, remaining = O.allocate_stock(priced, req, prods)
     return ({r.request_id: r.accepted for r in decisions.collect()},
             {r.product_id: r.remaining for r in remaining.collect()})
 
@@ -52,10 +52,17 @@ def test_allocation_equals_sequential_rule(spark):
     requests = [(rid, {p: rnd.randint(1, 6) for p in rnd.sample(range(1, 6), rnd.randint(1, 3))})
                 for rid in range(1, 80)]
     expect, left = sequential(requests, stock)
-    for fold_limit in (0, 10_000):  # rounds only; one round then the sequential remainder
-        got, remaining = allocate(spark, requests, stock, fold_limit=fold_limit)
-        assert got == expect
-        assert remaining == left and min(remaining.values()) >= 0
+    got, remaining = allocate(spark, requests, stock)
+    assert got == expect
+    assert remaining == left and min(remaining.values()) >= 0
+
+
+def test_allocation_of_a_long_contested_queue(spark):
+    rnd = random.Random(5)
+    requests = [(rid, {1: rnd.randint(1, 9)} | ({2: rnd.randint(1, 3)} if rnd.random() < 0.3 else {}))
+                for rid in range(1, 5_001)]
+    stock = {1: 15_000, 2: 1_000}
+    assert allocate(spark, requests, stock) == sequential(requests, stock)
 
 
 def test_shipping_and_totals(spark):
@@ -100,7 +107,7 @@ def test_favourites_toggle(spark):
 
 def test_addon_lines(spark):
     purchases = spark.createDataFrame([("v", 1, 50, 3), ("v", 2, 50, 0)], "visitor_id string, seq bigint, product_id bigint, qty int")
-    offered = spark.createDataFrame([(50, 1, 1), (50, 4, 2)], "product_id bigint, addon_id bigint, rank int")
+    offered = spark.createDataFrame([(50, 1, 1), (50, 50, 2), (50, 4, 3)], "product_id bigint, addon_id bigint, rank int")
     p = products_df(spark, [product(1, slug="addon-heliu-standard", is_addon=True),
                             product(4, slug="addon-felicitare", is_addon=True), product(50)])
     got = sorted((r.line_no, r.product_id, r.quantity) for r in O.expand_addon_lines(purchases, offered, p).collect())
