@@ -270,55 +270,3 @@ def validate_admin_changes(admin_events: DataFrame) -> DataFrame:
     return e.select("event_id", valid.alias("valid"),
                     F.when(valid, F.col("status")).alias("status"),
                     F.when(valid, awb).alias("awb"))
-
-
-# ---------------------------------------------------------------- back-office catalog edits
-
-LEAD_STATUS_VALUES = ("new", "contacted", "quoted", "won", "lost")
-
-
-def _position_fails(c: str) -> Column:
-    """A position must be a whole number 0-9999; absent means 0."""
-    return ~is_blank(c) & ~_whole(c, 0, 9999)
-
-
-def validate_category_changes(changes: DataFrame) -> DataFrame:
-    """Category edits (name, slug, description, sortOrder as typed): name 2-80, slug up to 60,
-    description up to 500, position 0-9999. Adds ``errors`` and ``valid``."""
-    errors = failing_paths([
-        ("name", required_text(blank_to_null("name"), 2, 80)),
-        ("slug", optional_text("slug", 60)),
-        ("description", optional_text("description", 500)),
-        ("sortOrder", _position_fails("sortOrder")),
-    ])
-    return changes.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
-
-
-def validate_type_changes(changes: DataFrame) -> DataFrame:
-    """Product-type edits (categoryId, name, slug, groupLabel, isQuick, inSidebar, sortOrder):
-    a positive category id, name 2-60, slug up to 40, group label up to 60, position 0-9999.
-    Flags are true only for 'true', 'on' or '1'; absent flags default to not quick and shown."""
-    errors = failing_paths([
-        ("categoryId", ~_whole("categoryId", 1, 10**18)),
-        ("name", required_text(blank_to_null("name"), 2, 60)),
-        ("slug", optional_text("slug", 40)),
-        ("groupLabel", optional_text("groupLabel", 60)),
-        ("sortOrder", _position_fails("sortOrder")),
-    ])
-    return changes.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0).withColumns({
-        "is_quick": F.when(is_blank("isQuick"), F.lit(False)).otherwise(text_flag("isQuick")),
-        "in_sidebar": F.when(is_blank("inSidebar"), F.lit(True)).otherwise(text_flag("inSidebar")),
-        "group_label": blank_to_null("groupLabel")})
-
-
-def validate_type_positions(items: DataFrame) -> DataFrame:
-    """Type position items (id, sortOrder as typed): a positive id and a position 0-9999."""
-    errors = failing_paths([("id", ~_whole("id", 1, 10**18)), ("sortOrder", ~_whole("sortOrder", 0, 9999))])
-    return items.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
-
-
-def validate_lead_status_changes(changes: DataFrame) -> DataFrame:
-    """Lead status edits: the status must be one of the lead statuses, exactly."""
-    valid = F.coalesce(F.col("status").isin(*LEAD_STATUS_VALUES), F.lit(False))
-    return changes.withColumn("valid", valid).withColumn(
-        "errors", F.when(valid, F.array().cast("array<string>")).otherwise(F.array(F.lit("status"))))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -72,40 +73,40 @@ def assign_slugs(incoming: DataFrame, existing: DataFrame, fallback: str = "prod
 
 # ---------------------------------------------------------------- upsert and patch
 
-def last_per_key(changes: DataFrame, key: str, order: str = "seq") -> DataFrame:
+def last_per_key(changes: DataFrame, key: str | Sequence[str], order: str = "seq") -> DataFrame:
     """The change with the largest ``order`` value per key (one row per key).
 
     A ``max_by`` aggregate combines map-side, so a key with very many changes does not
     gather them all in one task."""
-    others = [c for c in changes.columns if c != key]
-    last = changes.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_last"))
-    return last.select(key, *[F.col(f"_last.{c}").alias(c) for c in others]).select(*changes.columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in changes.columns if c not in keys]
+    last = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_last"))
+    return last.select(*keys, "_last.*").select(*changes.columns)
 
 
-def upsert_rows(snapshot: DataFrame, changes: DataFrame, key: str, update: Sequence[str] | None,
+def upsert_rows(snapshot: DataFrame, changes: DataFrame, key: str | Sequence[str], update: Sequence[str] | None,
                 schema=PRODUCTS, id_col: str = "id", stamp: Column | None = None) -> DataFrame:
     """Insert changes with new keys; on a key conflict overwrite only ``update`` columns (NULL
-    included), or nothing when ``update`` is None. The last change per key (by seq) wins.
+    included), or nothing when ``update`` is None. ``key`` is one column or several. The last change
+    per key (by seq) wins.
 
     New rows take declared defaults for columns the change lacks and fresh ids after the
     snapshot's largest id, numbered in key order."""
-    last = last_per_key(changes, key)
-    present = snapshot.select(key).withColumn("_present", F.lit(True))
-    tagged = last.join(present, key, "left")
-    updates = tagged.filter(F.col("_present").isNotNull())
-    inserts = tagged.filter(F.col("_present").isNull()).drop("_present")
+    keys = [key] if isinstance(key, str) else list(key)
+    last = last_per_key(changes, keys)
+    inserts = last.join(snapshot.select(*keys), keys, "left_anti")
 
     if update:
         cols = [c for c in update if c in changes.columns]
-        upd = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_hit", F.lit(True))
-        j = snapshot.join(upd, key, "left")
+        upd = last.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_hit", F.lit(True))
+        j = snapshot.join(upd, keys, "left")
         kept = j.select(*[F.when(F.col("_hit").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
                           if c in cols else F.col(c) for c in snapshot.columns])
     else:
         kept = snapshot
 
     max_id = snapshot.select(F.coalesce(F.max(id_col), F.lit(0))).scalar()
-    numbered = with_position(inserts, [F.col(key).asc()], "_n")
+    numbered = with_position(inserts, [F.col(k).asc() for k in keys], "_n")
     new_rows = numbered.withColumn(id_col, (max_id + F.col("_n")).cast("bigint"))
     if stamp is not None:
         for c in ("created_at", "updated_at"):
@@ -164,15 +165,19 @@ FEED_COLUMNS = ("name", "description", "category_id", "product_type", "price_cen
 
 
 def sync_catalog(products: DataFrame, feed: DataFrame, order_lines: DataFrame, category_id: int,
-                 stamp: Column) -> tuple[DataFrame, DataFrame]:
+                 stamp: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Make one category match a feed of normalized rows (valid, with category_id).
 
     Key = slugify(supplied slug, else name) without suffixes; the last row by seq per key
-    wins. Keys naming an existing slug update its feed columns; new keys insert; products of
-    the category that the feed no longer lists are retired. Returns (actions, next snapshot)."""
+    wins. Keys naming a slug of the category update its feed columns; new keys insert; products of
+    the category that the feed no longer lists are retired. Products of other categories never
+    change: a key that one of them holds is set aside. Returns (actions, next snapshot, feed rows
+    set aside)."""
     f = feed.filter(F.col("valid") & (F.col("category_id") == category_id)).withColumn(
         "_key", slugify(F.coalesce(F.col("slug"), F.col("name"))))
-    last = last_per_key(f, "_key").withColumn("slug", F.col("_key")).drop("_key")
+    listed = last_per_key(f, "_key").withColumn("slug", F.col("_key")).drop("_key")
+    elsewhere = products.filter(F.col("category_id") != category_id).select("slug")
+    last = listed.join(elsewhere, "slug", "left_anti")
     upserted = upsert_rows(products, last, "slug", FEED_COLUMNS, stamp=stamp)
     existing = products.select("slug", F.lit(True).alias("_old"))
     changed = last.join(existing, "slug", "left").select(
@@ -181,7 +186,7 @@ def sync_catalog(products: DataFrame, feed: DataFrame, order_lines: DataFrame, c
     retire_ids = stale.select("id")
     acts, nxt = retire_products(upserted, order_lines, retire_ids)
     retired = acts.join(stale.select("id", "slug"), "id").select("slug", "action")
-    return changed.unionByName(retired), nxt
+    return changed.unionByName(retired), nxt, listed.join(elsewhere, "slug", "left_semi")
 
 
 # ---------------------------------------------------------------- dimensions
@@ -219,55 +224,60 @@ def delete_dimensions(categories: DataFrame, product_types: DataFrame, products:
 
 def _apply_type_edits(types: pd.DataFrame, edits: pd.DataFrame) -> pd.DataFrame:
     """Apply type edits in order; a new slug is the first free base, base-2, ... among the other
-    types of the target category. Emits the final types with their old (category, slug)."""
+    types of the target category. ``moves`` lists the (category, slug) pairs that products had before all
+    edits and that a slug change of the type re-points."""
     t = types.set_index("id").to_dict("index")
-    for rec in t.values():
-        rec["old_category_id"], rec["old_slug"] = rec["category_id"], rec["slug"]
+    now: dict[tuple[int, str], tuple[str, int]] = {}  # pair before all edits -> its slug now, type that changed it
     for e in edits.sort_values("ord").itertuples(index=False):
         if e.id not in t:
             continue
         rec = t[e.id]
-        if e.name is not None and not pd.isna(e.name):
+        old_category, old_slug = rec["category_id"], rec["slug"]
+        if not pd.isna(e.name):
             rec["name"] = e.name
-        if e.category_id is not None and not pd.isna(e.category_id):
+        if not pd.isna(e.category_id):
             rec["category_id"] = int(e.category_id)
-        if e.slug is not None and not pd.isna(e.slug):
-            base = slugify_text(e.slug, "tip")
-            if base != rec["slug"]:
-                taken = {r["slug"] for i, r in t.items() if i != e.id and r["category_id"] == rec["category_id"]}
-                n, cand = 1, base
-                while cand in taken:
-                    n += 1
-                    cand = f"{base}-{n}"
-                rec["slug"] = cand
-    out = pd.DataFrame([{"id": i, **r} for i, r in t.items()])
-    return out[["id", "category_id", "slug", "name", "old_category_id", "old_slug"]]
-
-
-def rename_types(product_types: DataFrame, products: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edit product types in order and re-point products from a changed (category, slug).
+        base = old_slug if pd.isna(e.slug) else slugify_text(e.slug, "tip")
+        if base == old_slug:
+            continue
+        taken = {r["slug"] for i, r in t.items() if i != e.id and r["category_id"] == rec["category_id"]}
+        rec["slug"] = next(c for c in chain([base], (f"{base}-{n}" for n in count(2))) if c not in taken)
+        now.setdefault((old_category, old_slug), (old_slug, e.id))
+        for pair, (slug, _) in now.items():
+            if pair[0] == old_category and slug == old_slug:
+                now[pair] = rec["slug"], e.id
+    moves = {i: [] for i in t}
+    for (category, slug), (new_slug, type_id) in now.items():
+        moves[type_id].append({"category_id": category, "product_type": slug, "new_slug": new_slug})
+    return pd.DataFrame([(i, r["category_id"], r["slug"], r["name"], moves[i]) for i, r in t.items()],
+                        columns=["id", "category_id", "slug", "name", "moves"])
+
+
+def rename_types(product_types: DataFrame, products: DataFrame,
+                 edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Edit product types in order. When a slug changes, products with the type's category and slug before
+    that edit take the new one; moving a type to another category moves no products.
 
     Product types are a fixed small dimension, so the ordered edits fold in one group; the
-    products, which grow with the data, are re-pointed with a broadcast join of the changes.
-    Returns (types with ``products_moved``, next products)."""
-    schema = "id bigint, category_id bigint, slug string, name string, old_category_id bigint, old_slug string"
+    products, which grow with the data, are re-pointed with a join of the changes.
+    Returns (types with ``products_moved``, next types, next products)."""
+    schema = ("id bigint, category_id bigint, slug string, name string, "
+              "moves array<struct<category_id:bigint,product_type:string,new_slug:string>>")
     t = product_types.select("id", "category_id", "slug", "name").withColumn("_g", F.lit(0))
     e = edits.select("ord", F.col("id").cast("bigint"), "name", "slug", F.col("category_id").cast("bigint")) \
         .withColumn("_g", F.lit(0))
-    edited = t.groupBy("_g").cogroup(e.groupBy("_g")).applyInPandas(
-        lambda a, b: _apply_type_edits(a.drop(columns="_g"), b.drop(columns="_g")), schema)
     checkpoint_root(products.sparkSession)
-    edited = edited.checkpoint(eager=True)
-    moves = edited.filter(F.col("slug") != F.col("old_slug")).select(
-        F.col("old_category_id").alias("category_id"), F.col("old_slug").alias("product_type"),
-        F.col("slug").alias("_new_slug"), F.col("id").alias("_type_id"))
-    p = products.join(F.broadcast(moves), ["category_id", "product_type"], "left")
+    edited = t.groupBy("_g").cogroup(e.groupBy("_g")).applyInPandas(
+        lambda a, b: _apply_type_edits(a.drop(columns="_g"), b.drop(columns="_g")), schema).checkpoint(eager=True)
+    moves = edited.select(F.col("id").alias("_type_id"), F.explode("moves").alias("m")).select("_type_id", "m.*")
+    p = products.join(moves, ["category_id", "product_type"], "left")
     moved = p.filter(F.col("_type_id").isNotNull()).groupBy(F.col("_type_id").alias("id")).agg(
         F.count(F.lit(1)).alias("_moved"))
-    next_products = p.withColumn("product_type", F.coalesce("_new_slug", "product_type")).select(*products.columns)
-    out = edited.join(moved, "id", "left").select(
+    next_products = p.withColumn("product_type", F.coalesce("new_slug", "product_type")).select(*products.columns)
+    next_types = product_types.drop("category_id", "slug", "name").join(edited, "id").select(*product_types.columns)
+    report = edited.join(moved, "id", "left").select(
         "id", "category_id", "slug", "name", F.coalesce("_moved", F.lit(0)).cast("bigint").alias("products_moved"))
-    return out, next_products
+    return report, next_types, next_products
 
 
 def apply_type_positions(product_types: DataFrame, positions: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bloomcart.operators import audit, content, ingest, maintenance as M, shop_rules as R
+from bloomcart.operators import audit, catalog_edits as E, content, ingest, maintenance as M, shop_rules as R
 from bloomcart.operators.ordering import with_position
-from bloomcart.session import checkpoint_root
+from bloomcart.session import checkpoint_root, scratch_path
 from bloomcart.sources import TableSet, load_table as _load_table
 from bloomcart.sources.schemas import PRODUCTS
-from bloomcart.sources.tables import conform
+from bloomcart.sources.tables import conform, write_snapshots
 
 
 def _ts(as_of: str) -> Column:
@@ -112,23 +112,75 @@ def assign_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.assign_slugs(incoming, t.products.select("slug"))
 
 
-def import_product_feed(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
-    """Next products snapshot after importing the product feed."""
+def import_product_feed(spark: SparkSession, tables_dir: str, as_of: str, out_dir: str | None = None) -> DataFrame:
+    """Next products after importing the product feed. Writes ``products`` and ``quarantine``."""
     t = TableSet(spark, tables_dir)
-    return import_product_feed_result(t, as_of).snapshot
+    result = apply_product_feed(t.products, t.categories, t.product_feed, _ts(as_of))
+    return write_snapshots(spark, out_dir or scratch_path(spark, "feed-import"), {
+        "products": result.snapshot, "quarantine": result.quarantine})["products"]
 
 
-def import_product_feed_result(t: TableSet, as_of: str) -> ImportResult:
-    return apply_product_feed(t.products, t.categories, t.product_feed, _ts(as_of))
+def sync_catalog(spark: SparkSession, tables_dir: str, category_id: int = 1,
+                 as_of: str = "1970-01-01T00:00:00Z", out_dir: str | None = None) -> DataFrame:
+    """Actions that make one category match the product feed. Writes ``actions``, ``products`` and
+    ``quarantine``, the feed rows whose slug belongs to another category."""
+    t = TableSet(spark, tables_dir)
+    actions, products, set_aside = M.sync_catalog(
+        t.products, ingest.normalize_product_feed(t.product_feed), t.order_lines, category_id, _ts(as_of))
+    return write_snapshots(spark, out_dir or scratch_path(spark, "catalog-sync"), {
+        "actions": actions, "products": products, "quarantine": set_aside})["actions"]
 
 
-def sync_catalog(spark: SparkSession, tables_dir: str, category_id: int = 1,
-                 as_of: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """Actions that make one category match the product feed."""
+def retire_products(spark: SparkSession, tables_dir: str, ids: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """What happened to each product of ``ids`` (id). Writes ``actions`` and ``products``."""
+    t = TableSet(spark, tables_dir)
+    actions, products = M.retire_products(t.products, t.order_lines, ids)
+    return write_snapshots(spark, out_dir or scratch_path(spark, "retired-products"), {
+        "actions": actions, "products": products})["actions"]
+
+
+def patch_products(spark: SparkSession, tables_dir: str, patches: DataFrame, columns: list[str], as_of: str,
+                   out_dir: str | None = None) -> DataFrame:
+    """Next products after the last patch of each. Writes ``products`` and ``not_found``, the patches of
+    unknown products."""
+    products, missing = M.patch_rows(TableSet(spark, tables_dir).products, patches, columns, _ts(as_of))
+    return write_snapshots(spark, out_dir or scratch_path(spark, "patched-products"), {
+        "products": products, "not_found": missing})["products"]
+
+
+def delete_dimensions(spark: SparkSession, tables_dir: str, requests: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """What happened to each category and type of ``requests`` (kind, id). Writes ``actions``,
+    ``categories`` and ``product_types``."""
+    t = TableSet(spark, tables_dir)
+    actions, categories, types = M.delete_dimensions(t.categories, t.product_types, t.products, requests)
+    return write_snapshots(spark, out_dir or scratch_path(spark, "deleted-dimensions"), {
+        "actions": actions, "categories": categories, "product_types": types})["actions"]
+
+
+def rename_types(spark: SparkSession, tables_dir: str, edits: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Every type after the ``edits`` with the number of products re-pointed. Writes ``report``,
+    ``product_types`` and ``products``."""
+    t = TableSet(spark, tables_dir)
+    report, types, products = M.rename_types(t.product_types, t.products, edits)
+    return write_snapshots(spark, out_dir or scratch_path(spark, "renamed-types"), {
+        "report": report, "product_types": types, "products": products})["report"]
+
+
+def validate_catalog_edits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every back-office edit with its failing fields. Writes ``checked`` and ``quarantine``."""
+    t = TableSet(spark, tables_dir)
+    checked = E.check_edits(t.catalog_edits, t.lead_edits)
+    return write_snapshots(spark, out_dir or scratch_path(spark, "checked-edits"), {
+        "checked": checked, "quarantine": checked.where("not valid")})["checked"]
+
+
+def import_product_types(spark: SparkSession, tables_dir: str, as_of: str = "1970-01-01T00:00:00Z",
+                         out_dir: str | None = None) -> DataFrame:
+    """Next product types after importing the types that valid edits list. Writes ``product_types``."""
     t = TableSet(spark, tables_dir)
-    actions, _ = M.sync_catalog(t.products, ingest.normalize_product_feed(t.product_feed), t.order_lines,
-                                category_id, _ts(as_of))
-    return actions
+    listed = E.type_list(t.catalog_edits, t.lead_edits, t.categories)
+    return write_snapshots(spark, out_dir or scratch_path(spark, "type-import"), {
+        "product_types": E.import_types(t.product_types, listed, _ts(as_of))})["product_types"]
 
 
 def natural_sort_order(spark: SparkSession, tables_dir: str) -> DataFrame:

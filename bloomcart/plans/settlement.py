@@ -12,7 +12,7 @@ from bloomcart.operators import ingest, leads, orders, payments, reports
 from bloomcart.plans.checkout import checkout
 from bloomcart.session import scratch_path
 from bloomcart.sources import TableSet
-from bloomcart.sources.tables import write_snapshot
+from bloomcart.sources.tables import write_snapshot, write_snapshots
 
 
 def replay(shop_orders: DataFrame, payment_log: DataFrame, admin_events: DataFrame) -> DataFrame:
@@ -55,9 +55,30 @@ def validate_admin_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.validate_admin_changes(TableSet(spark, tables_dir).admin_events)
 
 
-def settle_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final status, payment fields, AWB and restock count of every stored order."""
-    return payments.settled_orders(_replayed(TableSet(spark, tables_dir)))
+def settle_payments(spark: SparkSession, tables_dir: str, admin_email: str = "admin@shop.example",
+                    out_dir: str | None = None) -> DataFrame:
+    """Final status, payment fields, AWB and restock count of every stored order.
+
+    Writes the replayed orders once and derives from them the next ``shop_orders`` and ``products``,
+    the ``status_changes`` and the messages of newly paid orders (``outbox``)."""
+    t = TableSet(spark, tables_dir)
+    out_dir = out_dir or scratch_path(spark, "settlement")
+    replayed = write_snapshots(spark, out_dir, {"replayed": _replayed(t)})["replayed"]
+    settled, changes = payments.settled_orders(replayed), payments.status_transitions(replayed)
+    final = settled.drop("restock_count").withColumnRenamed("order_id", "id")
+    write_snapshots(spark, out_dir, {
+        "shop_orders": t.shop_orders.drop("status", "paid_at", "payment_ref", "awb").join(final, "id").select(
+            *t.shop_orders.columns),
+        "products": with_stock(t.products, payments.restock(changes, t.order_lines, t.products)),
+        "status_changes": changes,
+        "outbox": paid_messages(replayed, t.shop_orders, t.order_lines, admin_email)})
+    return settled
+
+
+def with_stock(products: DataFrame, positions: DataFrame) -> DataFrame:
+    """Products with the stock of ``positions`` (product_id, stock)."""
+    stock = positions.select(F.col("product_id").alias("id"), F.col("stock").cast("int"))
+    return products.drop("stock").join(stock, "id").select(*products.columns)
 
 
 def replay_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,10 +86,15 @@ def replay_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.status_transitions(_replayed(TableSet(spark, tables_dir)))
 
 
-def restock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Units returned to stock by cancellations and refunds, per product."""
+def restock(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Units returned to stock by cancellations and refunds, per product. Writes ``restocked`` and the next
+    ``products``."""
     t = TableSet(spark, tables_dir)
-    return payments.restock(payments.status_transitions(_replayed(t)), t.order_lines, t.products)
+    out_dir = out_dir or scratch_path(spark, "restock")
+    back = write_snapshots(spark, out_dir, {"restocked": payments.restock(
+        payments.status_transitions(_replayed(t)), t.order_lines, t.products)})["restocked"]
+    write_snapshots(spark, out_dir, {"products": with_stock(t.products, back)})
+    return back
 
 
 def stock_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,9 +136,12 @@ def list_orders(spark: SparkSession, tables_dir: str, status: str | None = "pend
     return orders.list_orders(t.shop_orders, t.order_lines, status=status, q=q, page=page, page_size=page_size)
 
 
-def ingest_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored leads from the quote requests."""
-    return ingest.ingest_leads(TableSet(spark, tables_dir).lead_requests)
+def ingest_leads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored leads from the quote requests. Writes ``leads`` and ``quarantine``, the invalid requests."""
+    requests = TableSet(spark, tables_dir).lead_requests
+    invalid = ingest.check_leads(requests).where("status = 'invalid'").select("request_id", "errors")
+    return write_snapshots(spark, out_dir or scratch_path(spark, "leads"), {
+        "leads": ingest.ingest_leads(requests), "quarantine": invalid})["leads"]
 
 
 def list_leads(spark: SparkSession, tables_dir: str, status: str | None = "new", page: int = 1,
@@ -156,4 +185,4 @@ def order_confirmation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales of every product after payments, cancellations and refunds."""
     t = TableSet(spark, tables_dir)
-    return reports.monthly_sales(settle_payments(spark, tables_dir), t.shop_orders, t.order_lines, t.products, t.categories)
+    return reports.monthly_sales(payments.settled_orders(_replayed(t)), t.shop_orders, t.order_lines, t.products, t.categories)

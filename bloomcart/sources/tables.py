@@ -1,7 +1,7 @@
 """Loading shop tables with their declared schema, and writing snapshots.
 
-``load_table`` never infers types: it reads the file footer only to learn which declared
-columns exist, reads those with the declared types, and fills the rest with the declared
+``load_table`` never infers types: it reads a file footer only to learn how declared columns are
+stored, casts them to the declared types, and fills columns that a file lacks with the declared
 default. ``write_snapshot`` writes a new Parquet directory; plain Parquet has no UPDATE or
 MERGE, so every maintenance job produces the next snapshot instead of editing in place.
 """
@@ -34,24 +34,26 @@ def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
     turning into NULL. Undeclared columns are dropped.
     """
     present = set(df.columns)
-    cols = []
-    for c in schema.columns:
-        if c.name in present:
-            src = F.col(c.name)
-            cols.append((src if df.schema[c.name].dataType == c.dtype else src.cast(c.dtype)).alias(c.name))
-        else:
-            cols.append(_default_literal(c.dtype, c.default).alias(c.name))
-    return df.select(*cols)
+    return df.select(*[(F.col(c.name).cast(c.dtype) if c.name in present else _default_literal(c.dtype, c.default))
+                       .alias(c.name) for c in schema.columns])
+
+
+def _default_sql(default) -> str:
+    if isinstance(default, list):
+        return f"array({', '.join(map(_default_sql, default))})"
+    return "'" + default.replace("'", "\\'") + "'" if isinstance(default, str) else str(default)
 
 
 def load_table(spark: SparkSession, path: str, schema: TableSchema | str) -> DataFrame:
     """Read one stored table at ``path`` with its declared schema (see module doc)."""
     if isinstance(schema, str):
         schema = DECLARED[schema]
-    file_fields = {f.name: f for f in spark.read.parquet(path).schema.fields}
-    read_fields = [file_fields[c.name] for c in schema.columns if c.name in file_fields]
-    df = spark.read.schema(T.StructType(read_fields)).parquet(path)
-    return conform(df, schema)
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    # Spark gives a column that a file lacks its "exists default", so old and new files can share a folder.
+    fields = [T.StructField(c.name, stored.get(c.name, c.dtype), True, None if c.default is None else {
+        "EXISTS_DEFAULT": f"CAST({_default_sql(c.default)} AS {stored.get(c.name, c.dtype).simpleString()})"})
+        for c in schema.columns]
+    return conform(spark.read.schema(T.StructType(fields)).parquet(path), schema)
 
 
 class TableSet:
@@ -117,3 +119,12 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def write_snapshots(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the tables of one run to ``<out_dir>/<name>`` and return them as written.
+
+    ``out_dir`` stands for the run: a rerun keeps the tables that are finished and writes the rest."""
+    for name, table in tables.items():
+        write_batch_once(table, f"{out_dir}/{name}")
+    return {name: spark.read.schema(table.schema).parquet(f"{out_dir}/{name}") for name, table in tables.items()}

@@ -97,20 +97,3 @@ def test_admin_change_rules(spark):
     got = {r.event_id: (r.valid, r.status, r.awb) for r in ingest.validate_admin_changes(df).collect()}
     assert got == {1: (True, "paid", None), 2: (False, None, None), 3: (True, None, "AWB1"),
                    4: (False, None, None), 5: (True, None, ""), 6: (False, None, None), 7: (False, None, None)}
-
-
-def test_catalog_edit_checks(spark):
-    cats = spark.createDataFrame([("Flori", None, None, "10"), ("F", "x" * 61, None, "10000"), ("  Baloane ", "", "", " ")],
-                                 "name string, slug string, description string, sortOrder string")
-    got = [(r.valid, r.errors) for r in ingest.validate_category_changes(cats).collect()]
-    assert got == [(True, []), (False, ["name", "slug", "sortOrder"]), (True, [])]
-    types = spark.createDataFrame([("2", "Cifre", None, "", "on", None, None), ("0", "C", None, None, "yes", "0", "1.5")],
-                                  "categoryId string, name string, slug string, groupLabel string, isQuick string, "
-                                  "inSidebar string, sortOrder string")
-    got = [(r.valid, r.errors, r.is_quick, r.in_sidebar, r.group_label)
-           for r in ingest.validate_type_changes(types).collect()]
-    assert got == [(True, [], True, True, None), (False, ["categoryId", "name", "sortOrder"], False, False, None)]
-    pos = spark.createDataFrame([("5", "20"), ("-1", "20"), ("5", "x")], "id string, sortOrder string")
-    assert [r.errors for r in ingest.validate_type_positions(pos).collect()] == [[], ["id"], ["sortOrder"]]
-    leads = spark.createDataFrame([("won",), ("Won",), (None,)], "status string")
-    assert [r.valid for r in ingest.validate_lead_status_changes(leads).collect()] == [True, False, False]
