@@ -86,6 +86,11 @@ def uri_component(c) -> Column:
     return enc
 
 
+def utc_text(ts, pattern: str) -> Column:
+    """A time as text in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(col_(ts), F.current_timezone()), pattern)
+
+
 def escape_xml(c) -> Column:
     """Escape the five XML special characters (ampersand first)."""
     out = col_(c)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from bloomcart.functions.money import shipping_fee
-from bloomcart.functions.text import blank_to_null, contains_like_ci, js_trim, utf16_len, utf16_prefix
+from bloomcart.functions.text import blank_to_null, contains_like_ci, js_trim, utc_text, utf16_len, utf16_prefix
 from bloomcart.operators.ordering import page_of, with_position
 from bloomcart.session import scratch_path
 
@@ -145,7 +145,7 @@ def allocate_stock(priced_lines: DataFrame, requests: DataFrame,
 def order_number(ts: Column, seq: Column, request_id: Column, salt: str) -> Column:
     """'CMD-' + UTC date + '-' + sequence (at least 4 digits, never cut) + '-' + 4 hex digits of
     SHA-256 of '<request_id>:<salt>'."""
-    return F.concat(F.lit("CMD-"), F.date_format(ts, "yyyyMMdd"), F.lit("-"),
+    return F.concat(F.lit("CMD-"), utc_text(ts, "yyyyMMdd"), F.lit("-"),
                     F.format_string("%04d", seq), F.lit("-"),
                     F.substring(F.sha2(F.concat(request_id.cast("string"), F.lit(":" + salt)), 256), 1, 4))
 

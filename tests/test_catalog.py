@@ -145,3 +145,12 @@ def test_facets_and_counts(spark):
                    ("colors", 1, "roșu"), ("occasions", 1, "Botez"), ("occasions", 2, "nunta")]
     counts = {r.slug: r.product_count for r in C.category_counts(categories_df(spark), p).collect()}
     assert counts["florarie"] == 3 and counts["evenimente"] == 0
+
+
+def test_type_usage_by_hand(spark):
+    types = types_df(spark, [(1, 1, "a", "A", None, True, True, 20), (2, 1, "b", "B", None, False, True, 10),
+                             (3, 2, "a", "C", None, False, True, 5)])
+    p = products_df(spark, [product(1, product_type="a"), product(2, product_type="a", is_active=False),
+                            product(3, product_type="a", category_id=2), product(4)])
+    got = [(r.position, r.id, r.product_count) for r in C.type_usage(types, categories_df(spark), p).orderBy("position").collect()]
+    assert got == [(1, 2, 0), (2, 1, 2), (3, 3, 1)]

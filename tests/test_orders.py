@@ -78,6 +78,13 @@ def test_order_number_is_never_cut(spark):
     assert n.startswith("CMD-20260309-12345-") and len(n.split("-")[-1]) == 4
     n = df.select(O.order_number(F.col("ts"), F.lit(7), F.col("request_id"), "test").alias("n")).first().n
     assert n.split("-")[2] == "0007"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Bucharest")
+    try:  # 23:59 UTC is already the next day there
+        late = spark.sql("SELECT timestamp'2026-03-09 23:59:00 UTC' AS ts")
+        assert late.select(O.order_number(F.col("ts"), F.lit(1), F.lit(1), "").alias("n")).first().n.startswith("CMD-20260309-")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 EV_SCHEMA = ("visitor_id string, seq bigint, ts timestamp, action string, product_id bigint, qty int, "
