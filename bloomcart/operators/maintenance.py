@@ -426,9 +426,10 @@ def rewrite_descriptions(products: DataFrame, strip_pattern: str, product_type:
 
 def apply_discounts(products: DataFrame, markdowns: DataFrame) -> DataFrame:
     """Apply percentage markdowns (pct NULL clears one), then drop old prices that no longer
-    exceed the price. Rounding is half up on exact decimals, never on floats."""
-    m = markdowns.select(F.col("product_id").alias("id"), F.col("pct").cast("decimal(9,4)").alias("_pct"),
-                         F.lit(True).alias("_m")).dropDuplicates(["id"])
+    exceed the price. Of several markdowns of a product the largest counts. Rounding is half up on exact
+    decimals, never on floats."""
+    m = markdowns.groupBy(F.col("product_id").alias("id")).agg(
+        F.max(F.col("pct").cast("decimal(9,4)")).alias("_pct"), F.lit(True).alias("_m"))
     p = products.join(m, "id", "left")
     marked = F.col("_m").isNotNull()
     apply = marked & F.col("_pct").isNotNull() & (F.col("price_cents") > 0) & (F.col("_pct") > 0) & (F.col("_pct") < 100)
