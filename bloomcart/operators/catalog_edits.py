@@ -30,9 +30,8 @@ def _list_errors() -> Column:
     return F.concat(failing_paths([("positions", too_long)]), F.flatten(entries))
 
 
-def check_edits(catalog_edits: DataFrame, lead_edits: DataFrame) -> DataFrame:
-    """(kind, seq, valid, errors) of every distinct edit. ``errors`` names each failing field once, sorted.
-    Whether an edit's target exists is not checked here."""
+def edit_errors() -> Column:
+    """Failing fields of an edit of a category, a product type or type positions."""
     category = failing_paths([
         ("name", required_text("name", 2, 80)), ("slug", optional_text("slug", 60)),
         ("description", optional_text("description", 500)), ("sortOrder", _position_fails("sortOrder"))])
@@ -40,10 +39,15 @@ def check_edits(catalog_edits: DataFrame, lead_edits: DataFrame) -> DataFrame:
         ("categoryId", ~F.coalesce(js_trim("categoryId").rlike(POSITIVE_RE), F.lit(False))),
         ("name", required_text("name", 2, 60)), ("slug", optional_text("slug", 40)),
         ("groupLabel", optional_text("groupLabel", 60)), ("sortOrder", _position_fails("sortOrder"))])
-    errors = (F.when(F.col("kind") == "category", category).when(F.col("kind") == "type", product_type)
-              .when(F.col("kind") == "positions", _list_errors()).otherwise(F.array(F.lit("kind"))))
+    return (F.when(F.col("kind") == "category", category).when(F.col("kind") == "type", product_type)
+            .when(F.col("kind") == "positions", _list_errors()).otherwise(F.array(F.lit("kind"))))
+
+
+def check_edits(catalog_edits: DataFrame, lead_edits: DataFrame) -> DataFrame:
+    """(kind, seq, valid, errors) of every distinct edit. ``errors`` names each failing field once, sorted.
+    Whether an edit's target exists is not checked here."""
     known = F.coalesce(F.col("status").isin(*LEAD_STATUSES), F.lit(False))
-    checked = catalog_edits.dropDuplicates(["kind", "seq"]).select("kind", "seq", errors.alias("errors")).unionByName(
+    checked = catalog_edits.dropDuplicates(["kind", "seq"]).select("kind", "seq", edit_errors().alias("errors")).unionByName(
         lead_edits.dropDuplicates(["seq"]).select(F.lit("lead").alias("kind"), "seq", failing_paths(
             [("status", ~known)]).alias("errors")))
     return checked.select("kind", "seq", (F.size("errors") == 0).alias("valid"), F.array_sort("errors").alias("errors"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomcart.operators import audit, catalog_edits as E, content, ingest, maintenance as M, shop_rules as R
+from bloomcart.operators.edit_replay import apply_edits
 from bloomcart.operators.ordering import with_position
 from bloomcart.session import checkpoint_root, scratch_path
 from bloomcart.sources import TableSet, load_table as _load_table
@@ -174,6 +175,14 @@ def validate_catalog_edits(spark: SparkSession, tables_dir: str, out_dir: str |
         "checked": checked, "quarantine": checked.where("not valid")})["checked"]
 
 
+def apply_catalog_edits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What came of each back-office edit of categories and product types. Writes ``report``,
+    ``quarantine``, ``categories``, ``product_types`` and ``products``."""
+    t = TableSet(spark, tables_dir)
+    done = apply_edits(t.catalog_edits, t.categories, t.product_types, t.products)
+    return write_snapshots(spark, out_dir or scratch_path(spark, "catalog-edits"), vars(done))["report"]
+
+
 def import_product_types(spark: SparkSession, tables_dir: str, as_of: str = "1970-01-01T00:00:00Z",
                          out_dir: str | None = None) -> DataFrame:
     """Next product types after importing the types that valid edits list. Writes ``product_types``."""
