@@ -1,78 +1,63 @@
 """Constraint audit of the stored tables: one row per (table, row key, rule, column) violation
 of a declared NOT NULL, CHECK, enum, unique or foreign-key constraint.
 
-Row-level rules are one projection per table (an array of possible violations, exploded);
-unique and foreign keys are a window count and anti-joins.
+Each table is read once for its rows. What a row breaks by itself is collected before any join, so
+only its key, its few key columns and that list are shuffled; repeated values come from an aggregate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from bloomcart.sources.schemas import (BILLING_TYPES, CATEGORIES, ORDER_LINES, ORDER_STATUSES,
                                        PAYMENT_METHODS, PRODUCT_TYPES, PRODUCTS, SHOP_ORDERS, TableSchema)
 
-OUT = ["table", "row_key", "rule", "column"]
+REFERENCES = list[tuple[str, DataFrame]]  # column and the table whose ids it names
 
 
-def _row_rules(df: DataFrame, schema: TableSchema, extra: list[tuple[str, str, Column]]) -> DataFrame:
-    checks = [("not_null", c.name, F.col(c.name).isNull()) for c in schema.columns if not c.nullable]
-    checks += extra
-    arr = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column")))
-                    for rule, col, cond in checks])
-    v = df.select(F.col(schema.key[0]).cast("string").alias("row_key"), F.explode(arr).alias("v")).filter(
-        F.col("v").isNotNull())
-    return v.select(F.lit(schema.name).alias("table"), "row_key", "v.rule", "v.column")
+def _broken(rule: str, columns: str, condition: Column) -> Column:
+    return F.when(F.coalesce(condition, F.lit(False)), F.struct(F.lit(rule).alias("rule"), F.lit(columns).alias("column")))
 
 
-def _unique(df: DataFrame, schema: TableSchema, cols: list[str]) -> DataFrame:
-    w = Window.partitionBy(*cols)
-    not_null = F.lit(True)
-    for c in cols:
-        not_null = not_null & F.col(c).isNotNull()
-    d = df.filter(not_null)
-    d = d.withColumn("_n", F.count(F.lit(1)).over(w)).filter(F.col("_n") > 1)
-    return d.select(F.lit(schema.name).alias("table"), F.col(schema.key[0]).cast("string").alias("row_key"),
-                    F.lit("unique").alias("rule"), F.lit(",".join(cols)).alias("column"))
+def _violations(df: DataFrame, schema: TableSchema, checks: list[tuple[str, str, Column]] = (),
+                unique: list[str] = (), references: REFERENCES = ()) -> DataFrame:
+    """Violations of one table. ``unique`` lists the columns that are unique together."""
+    checks = [("not_null", c.name, F.col(c.name).isNull()) for c in schema.columns if not c.nullable] + list(checks)
+    keys = list(dict.fromkeys([*unique, *(column for column, _ in references)]))
+    rows = df.select(F.col(schema.key[0]).cast("string").alias("row_key"), *keys,
+                     F.array_compact(F.array(*[_broken(*check) for check in checks])).alias("broken"))
+    found = [F.col("broken")]
+    if unique:
+        repeated = df.dropna(subset=list(unique)).groupBy(*unique).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        rows = rows.join(repeated, list(unique), "left")
+        found.append(F.array(_broken("unique", ",".join(unique), F.col("_n").isNotNull())))
+    for column, parents in references:
+        known = parents.select(F.col("id").alias(column), F.lit(True).alias(f"_{column}")).distinct()
+        rows = rows.join(known, column, "left")
+        found.append(F.array(_broken("foreign_key", column, F.col(column).isNotNull() & F.col(f"_{column}").isNull())))
+    return rows.select("row_key", F.explode(F.array_compact(F.concat(*found))).alias("v")) \
+        .select(F.lit(schema.name).alias("table"), "row_key", "v.rule", "v.column")
 
 
-def _foreign(df: DataFrame, schema: TableSchema, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    keys = parent.select(F.col(parent_col).alias(col)).distinct()
-    orphans = df.filter(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return orphans.select(F.lit(schema.name).alias("table"), F.col(schema.key[0]).cast("string").alias("row_key"),
-                          F.lit("foreign_key").alias("rule"), F.lit(col).alias("column"))
+def _one_of(column: str, values: list[str]) -> tuple[str, str, Column]:
+    return "enum", column, ~F.col(column).isin(*values)
+
+
+def _not_negative(*columns: str) -> list[tuple[str, str, Column]]:
+    return [("check", column, F.col(column) < 0) for column in columns]
 
 
 def audit_constraints(categories: DataFrame, product_types: DataFrame, products: DataFrame,
                       shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
-    parts = [
-        _row_rules(categories, CATEGORIES, []),
-        _row_rules(product_types, PRODUCT_TYPES, []),
-        _row_rules(products, PRODUCTS, [("check", c, F.col(c) < 0) for c in ("price_cents", "old_price_cents", "stock")]),
-        _row_rules(order_lines, ORDER_LINES, [("check", "unit_cents", F.col("unit_cents") < 0),
-                                              ("check", "line_cents", F.col("line_cents") < 0),
-                                              ("check", "quantity", F.col("quantity") <= 0)]),
-        _row_rules(shop_orders, SHOP_ORDERS, [
-            ("check", "subtotal_cents", F.col("subtotal_cents") < 0),
-            ("check", "shipping_cents", F.col("shipping_cents") < 0),
-            ("check", "total_cents", F.col("total_cents") < 0),
-            ("check", "company_name,company_cui", (F.col("billing_type") == "company") &
-             (F.col("company_name").isNull() | F.col("company_cui").isNull())),
-            ("enum", "status", ~F.col("status").isin(*ORDER_STATUSES)),
-            ("enum", "payment_method", ~F.col("payment_method").isin(*PAYMENT_METHODS)),
-            ("enum", "billing_type", ~F.col("billing_type").isin(*BILLING_TYPES))]),
-        _unique(categories, CATEGORIES, ["slug"]),
-        _unique(products, PRODUCTS, ["slug"]),
-        _unique(shop_orders, SHOP_ORDERS, ["order_number"]),
-        _unique(product_types, PRODUCT_TYPES, ["category_id", "slug"]),
-        _foreign(product_types, PRODUCT_TYPES, "category_id", categories, "id"),
-        _foreign(products, PRODUCTS, "category_id", categories, "id"),
-        _foreign(order_lines, ORDER_LINES, "order_id", shop_orders, "id"),
-        _foreign(order_lines, ORDER_LINES, "product_id", products, "id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every violation in the five tables."""
+    company = (F.col("billing_type") == "company") & (F.col("company_name").isNull() | F.col("company_cui").isNull())
+    return _violations(categories, CATEGORIES, unique=["slug"]) \
+        .unionByName(_violations(product_types, PRODUCT_TYPES, unique=["category_id", "slug"], references=[("category_id", categories)])) \
+        .unionByName(_violations(products, PRODUCTS, _not_negative("price_cents", "old_price_cents", "stock"), ["slug"],
+                                 [("category_id", categories)])) \
+        .unionByName(_violations(order_lines, ORDER_LINES, [*_not_negative("unit_cents", "line_cents"), ("check", "quantity", F.col("quantity") <= 0)],
+                                 references=[("order_id", shop_orders), ("product_id", products)])) \
+        .unionByName(_violations(shop_orders, SHOP_ORDERS, [
+            *_not_negative("subtotal_cents", "shipping_cents", "total_cents"), ("check", "company_name,company_cui", company),
+            _one_of("status", ORDER_STATUSES), _one_of("payment_method", PAYMENT_METHODS), _one_of("billing_type", BILLING_TYPES)], ["order_number"]))

@@ -91,6 +91,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(place) and fs.getFileStatus(place).isDirectory())
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob ``pattern``, sorted, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its _SUCCESS marker), on any file system."""
     jvm = spark._jvm

@@ -7,13 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bloomcart.sources.tables import is_folder, write_batch_once
+from bloomcart.sources.tables import is_folder, matching_files, write_batch_once
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Write one micro-batch of ``table`` to ``root/table/batch_id=<id>`` once: a replayed batch
-    that already finished writes nothing, so stock returns and messages are never doubled."""
-    write_batch_once(df, os.path.join(root, table, f"batch_id={batch_id}"))
+    """Write one micro-batch of ``table`` to ``root/table/stream=<query id>/batch_id=<id>`` once: a replayed
+    batch that already finished writes nothing, so stock returns and messages are never doubled.
+
+    The query id lives in the stream's checkpoint. A stream that starts with a new checkpoint would number
+    and send everything again, so it gets an error if ``root`` holds batches of another one."""
+    stream = f"stream={df.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    if any(path.rsplit("/", 1)[-1] != stream for path in matching_files(df.sparkSession, f"{root}/{table}/stream=*")):
+        raise ValueError(f"{root} holds the output of another checkpoint; continue from that one or choose a new folder")
+    write_batch_once(df, os.path.join(root, table, stream, f"batch_id={batch_id}"))
 
 
 def read_sink(spark: SparkSession, root: str, table: str, schema) -> DataFrame:

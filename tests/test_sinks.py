@@ -4,6 +4,7 @@ lead intake on a stream."""
 import glob
 import json
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -30,14 +31,23 @@ def test_checkout_rerun_writes_the_same_orders(spark, data_dir):
 def test_sitemap_file(spark):
     p = products_df(spark, [product(1, slug="a&b<c"), product(2)])
     out = os.path.join(tempfile.mkdtemp(prefix="sitemap-"), "sitemap")
-    content.write_sitemap(content.sitemap_entries(p, "https://s.test", [("/", "1.0")]), out)
-    files = glob.glob(os.path.join(out, "chunk=*", "*.txt"))
-    assert len(files) == 1
+    content.write_sitemap(content.sitemap_entries(p, "https://s.test", [("/", "1.0")]), out, "https://s.test/sitemap")
+    files = glob.glob(os.path.join(out, "urls", "chunk=*", "*.txt"))
+    assert len(files) == 1 and not os.path.exists(os.path.join(out, "index"))
     text = open(files[0], encoding="utf-8").read()
     assert text.startswith('<?xml version="1.0"') and text.rstrip().endswith("</urlset>")
     assert "<loc>https://s.test/produs/a%26b%3Cc</loc>" in text and text.count("<url>") == 3
 
 
+def test_large_sitemap_has_an_index(spark):
+    p = products_df(spark, [product(i) for i in range(1, 5)])
+    out = os.path.join(tempfile.mkdtemp(prefix="sitemap-"), "sitemap")
+    content.write_sitemap(content.sitemap_entries(p, "https://s.test", [("/", "1.0")]), out, "https://s.test/sitemap", 2)
+    index, = glob.glob(os.path.join(out, "index", "*.txt"))
+    named = re.findall(r"<loc>https://s\.test/sitemap/(.*?)</loc>", open(index, encoding="utf-8").read())
+    assert [open(os.path.join(out, name), encoding="utf-8").read().count("<url>") for name in named] == [2, 2, 1]
+
+
 def test_json_ld_lines(spark):
     p = products_df(spark, [product(1, price_cents=1250), product(2, price_cents=0)])
     out = os.path.join(tempfile.mkdtemp(prefix="jsonld-"), "feed")

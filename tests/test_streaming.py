@@ -86,7 +86,7 @@ def test_order_status_stream_equals_batch(spark, data_dir):
     streamed = order_status.current_orders(spark, t.shop_orders, out)
     batch = settlement.settle_payments(spark, f"{data_dir}/sf0.001")
     assert same_rows(streamed, batch)
-    trans = spark.read.parquet(os.path.join(out, "transitions")).drop("batch_id")
+    trans = spark.read.parquet(os.path.join(out, "transitions")).drop("stream", "batch_id")
     batch_trans = settlement.replay_order_status(spark, f"{data_dir}/sf0.001")
     assert same_rows(trans, batch_trans)
 
