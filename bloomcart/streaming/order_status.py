@@ -1,8 +1,9 @@
 """Order status kept current from live payment notifications and back-office edits.
 
 Both feeds are read as streams and mapped to one event shape; a stream-static join with the
-stored orders supplies each order's starting state, and ``applyInPandasWithState`` keeps the
-current state per order in the checkpointed state store. Events are applied per order in
+stored orders supplies each order's starting state. Orders are dealt to buckets, and
+``transformWithStateInPandas`` keeps a map from order to current state for each bucket in the
+checkpointed state store, so a task is called once for many orders. Events are applied per order in
 (ts, event_id) order; the state remembers the last applied event, so repeats and redelivered
 rows change nothing. State never times out: a back-office edit can reopen any order.
 
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from bloomcart.functions.text import js_trim
 from bloomcart.operators import ingest, payments
@@ -27,6 +28,7 @@ from bloomcart.streaming.sinks import read_sink, run_available, stream_files, wr
 
 EVENT_COLS = ["order_id", "event_id", "ts", "source", "kind", "payment_ref", "status", "awb",
               "init_status", "init_paid_at", "init_ref", "init_awb", "payment_method"]
+BUCKETS = 1024  # of orders; fixed for the life of a checkpoint
 STATE_SCHEMA = ("status string, paid_at timestamp, payment_ref string, awb string, restocks int, "
                 "last_ts timestamp, last_event bigint, payment_method string")
 OUT_SCHEMA = ("row_kind string, order_id string, event_id bigint, source string, from_status string, "
@@ -81,14 +83,33 @@ OUT_COLS = ["row_kind", "order_id", "event_id", "source", "from_status", "to_sta
 STATE_FIELDS = ["status", "paid_at", "payment_ref", "awb", "restocks", "last_ts", "last_event", "payment_method"]
 
 
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+class OrderStates(StatefulProcessor):
+    """The current state of every order of a bucket."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._states = handle.getMapState("orders", "order_id string", STATE_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        events: dict[str, list] = {}
+        for part in rows:
+            for event in part.itertuples(index=False):
+                events.setdefault(event.order_id, []).append(event)
+        out = []
+        for order_id, own in events.items():
+            state, changes = _fold(self._states.getValue((order_id,)), order_id, own)
+            self._states.updateValue((order_id,), state)
+            out += changes
+        yield pd.DataFrame.from_records(out, columns=OUT_COLS)
+
+    def close(self) -> None:
+        pass
+
+
+def _fold(stored: tuple | None, order_id: str, events: list) -> tuple[tuple, list[tuple]]:
     """Apply one micro-batch of an order's events to its state (plain Python per event)."""
-    events = []
-    for b in batches:
-        events.extend(b.itertuples(index=False))
     events.sort(key=lambda e: (e.ts, e.event_id))
-    if state.exists:
-        st = dict(zip(STATE_FIELDS, state.get))
+    if stored:
+        st = dict(zip(STATE_FIELDS, stored))
         if st["last_ts"] is not None:
             st["last_ts"] = pd.Timestamp(st["last_ts"])
     else:
@@ -96,7 +117,6 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         st = {"status": first.init_status, "paid_at": _none(first.init_paid_at), "payment_ref": _none(first.init_ref),
               "awb": _none(first.init_awb), "restocks": 0, "last_ts": None, "last_event": None,
               "payment_method": first.payment_method}
-    order_id = key[0]
     rows = []
     for e in events:
         if st["last_ts"] is not None and (e.ts, e.event_id) <= (st["last_ts"], st["last_event"]):
@@ -108,9 +128,8 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
                          t["restock"], None, None, None, None, None))
     rows.append(("state", order_id, None, None, None, None, None, st["status"], _ts(st["paid_at"]),
                  st["payment_ref"], st["awb"], st["restocks"]))
-    state.update((st["status"], _ts(st["paid_at"]), st["payment_ref"], st["awb"], st["restocks"],
-                  _ts(st["last_ts"]), st["last_event"], st["payment_method"]))
-    yield pd.DataFrame.from_records(rows, columns=OUT_COLS)
+    return (st["status"], _ts(st["paid_at"]), st["payment_ref"], st["awb"], st["restocks"],
+            _ts(st["last_ts"]), st["last_event"], st["payment_method"]), rows
 
 
 def _ts(v):
@@ -149,8 +168,8 @@ def start_order_status(spark: SparkSession, payment_source: str, admin_source: s
         return stream_files(spark, path, schema, max_files_per_trigger)
 
     events = order_event_stream(read(payment_source, payment_schema), read(admin_source, admin_schema), shop_orders)
-    folded = events.groupBy("order_id").applyInPandasWithState(
-        _fold, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    folded = events.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS))).groupBy("bucket") \
+        .transformWithStateInPandas(OrderStates(), OUT_SCHEMA, "append", "none")
     lines = order_lines.select("order_id", "product_id", "quantity").join(
         products.filter(~F.col("is_addon")).select(F.col("id").alias("product_id")), "product_id", "left_semi")
 
