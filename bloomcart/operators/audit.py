@@ -1,8 +1,8 @@
 """Constraint audit of the stored tables: one row per (table, row key, rule, column) violation
 of a declared NOT NULL, CHECK, enum, unique or foreign-key constraint.
 
-Each table is read once for its rows. What a row breaks by itself is collected before any join, so
-only its key, its few key columns and that list are shuffled; repeated values come from an aggregate.
+What rows break by themselves takes one pass over a table and no shuffle. Repeated and orphaned values are
+looked for among the key columns alone: repeats by an aggregate, orphans by an anti-join.
 """
 
 from __future__ import annotations
@@ -24,20 +24,20 @@ def _violations(df: DataFrame, schema: TableSchema, checks: list[tuple[str, str,
                 unique: list[str] = (), references: REFERENCES = ()) -> DataFrame:
     """Violations of one table. ``unique`` lists the columns that are unique together."""
     checks = [("not_null", c.name, F.col(c.name).isNull()) for c in schema.columns if not c.nullable] + list(checks)
-    keys = list(dict.fromkeys([*unique, *(column for column, _ in references)]))
-    rows = df.select(F.col(schema.key[0]).cast("string").alias("row_key"), *keys,
-                     F.array_compact(F.array(*[_broken(*check) for check in checks])).alias("broken"))
-    found = [F.col("broken")]
+    row_key = F.col(schema.key[0]).cast("string").alias("row_key")
+
+    def rows(found: DataFrame, rule: str, columns: list[str]) -> DataFrame:
+        return found.select(row_key, F.lit(rule).alias("rule"), F.lit(",".join(columns)).alias("column"))
+
+    found = df.select(row_key, F.explode(F.array_compact(F.array(*[_broken(*check) for check in checks]))).alias("v")) \
+        .select("row_key", "v.rule", "v.column")
     if unique:
-        repeated = df.dropna(subset=list(unique)).groupBy(*unique).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        rows = rows.join(repeated, list(unique), "left")
-        found.append(F.array(_broken("unique", ",".join(unique), F.col("_n").isNotNull())))
+        repeated = df.dropna(subset=unique).groupBy(*unique).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        found = found.unionByName(rows(df.join(repeated, unique, "left_semi"), "unique", unique))
     for column, parents in references:
-        known = parents.select(F.col("id").alias(column), F.lit(True).alias(f"_{column}")).distinct()
-        rows = rows.join(known, column, "left")
-        found.append(F.array(_broken("foreign_key", column, F.col(column).isNotNull() & F.col(f"_{column}").isNull())))
-    return rows.select("row_key", F.explode(F.array_compact(F.concat(*found))).alias("v")) \
-        .select(F.lit(schema.name).alias("table"), "row_key", "v.rule", "v.column")
+        orphans = df.where(F.col(column).isNotNull()).join(parents.select(F.col("id").alias(column)), column, "left_anti")
+        found = found.unionByName(rows(orphans, "foreign_key", [column]))
+    return found.select(F.lit(schema.name).alias("table"), "row_key", "rule", "column")
 
 
 def _one_of(column: str, values: list[str]) -> tuple[str, str, Column]:
