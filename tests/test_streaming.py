@@ -5,6 +5,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bloomcart.operators import ingest
@@ -69,6 +71,14 @@ def test_intake_stream_equals_batch_across_restart(spark, data_dir):
     assert raw.groupBy("request_id").count().filter("count > 1").count() == 0
 
 
+def test_output_folder_belongs_to_one_checkpoint(spark, data_dir, tmp_path):
+    source, out = f"{data_dir}/sf0.001/order_requests.parquet", str(tmp_path / "out")
+    schema = spark.read.parquet(source).schema
+    intake.start_intake(spark, source, schema, out, str(tmp_path / "one")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        intake.start_intake(spark, source, schema, out, str(tmp_path / "two")).awaitTermination()
+
+
 def test_order_status_stream_equals_batch(spark, data_dir):
     t = TableSet(spark, f"{data_dir}/sf0.001")
     work = tempfile.mkdtemp(prefix="status-")
