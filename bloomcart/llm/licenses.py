@@ -1,6 +1,6 @@
 """License scan by sentences: known sentences become identifiers, rules match their sequence.
 
-Every sentence of a text is normalised and looked up among the sentences that license notices are
+Every sentence of a text, wrapped or not, is normalised and looked up among the sentences that license notices are
 made of. The identifiers found, in text order, are matched against ordered rules: a rule claims its
 identifiers, and later rules see only what is left. Everything runs as Spark SQL expressions within
 the row, so a scan needs no shuffle.
@@ -11,24 +11,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+GRANTED = r"((this (work|software|project|program|library|file|code) is )?(released|licensed|distributed|available|provided)( for use)?|" \
+          r"you (can|may) redistribute (it )?and or modify (it|this \w+)) under (the )?(terms of )?(the )?"
+LATER = r" or (at your option )?(any )?later( version)?"
+
+
+def gnu_notice(name: str, version: str) -> str:
+    """Pattern of the sentence that puts a work under a version of a GNU license."""
+    published = "( as published by the free software foundation)?"
+    return rf"{GRANTED}({name}){published}( either)?( version)? ?v?{version}( only)?( of the (gnu )?({name}|licen[sc]e))?{published}"
+
+
+GNU = {"agpl-3": gnu_notice(r"gnu affero general public licen[sc]e|gnu agpl|agpl", "3( 0)?"),
+       "lgpl-3": gnu_notice(r"gnu lesser general public licen[sc]e|gnu lgpl|lgpl", "3( 0)?"),
+       "lgpl-2-1": gnu_notice(r"gnu lesser general public licen[sc]e|gnu lgpl|lgpl", "2 1"),
+       "lgpl-2": gnu_notice(r"gnu (library|lesser) general public licen[sc]e|gnu lgpl|lgpl", "2( 0)?"),
+       "gpl-3": gnu_notice(r"gnu general public licen[sc]e|gnu gpl|gpl", "3( 0)?"),
+       "gpl-2": gnu_notice(r"gnu general public licen[sc]e|gnu gpl|gpl", "2( 0)?")}
+
 #: Identifier of every known sentence: a regular expression over the whole normalised sentence.
 SENTENCES = {
-    "mit": r"(this (work|software|project|file|code) is )?(released|licensed|distributed|available|provided)( for use)? under (the )?(terms of )?(the )?mit( open source)? licen[sc]e",
-    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*",
-    "as-is": r"the software is provided as is without warranty of any kind .*",
-    "notice-kept": r"the above copyright notice and this permission notice .*shall be included in all copies or substantial portions of the software",
-    "apache-2": r"(this (work|software|project|file|code) is )?(released|licensed|distributed|available) under (the )?(terms of )?(the )?apache licen[sc]e( version)? 2 0( the licen[sc]e)?",
+    "mit": GRANTED + r"mit( open source)? licen[sc]e",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*?",
+    "as-is": r"the software is provided as is without warranty of any kind .*?",
+    "notice-kept": r"the above copyright notice and this permission notice .*?shall be included in all copies or substantial portions of the software",
+    "isc": GRANTED + r"isc licen[sc]e",
+    "isc-grant": r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted "
+                 r"provided that the above copyright notice and this permission notice appear in all copies",
+    "apache-2": GRANTED + r"apache licen[sc]e( version)? 2 0( the licen[sc]e)?",
     "apache-2-use": r"you may not use this file except in compliance with the licen[sc]e",
-    "gpl-3": r"(this (work|software|project|program|file|code) is )?(released|licensed|distributed|available) under (the )?(terms of )?(the )?(gnu general public licen[sc]e|gnu gpl|gpl)( as published by the free software foundation)?( either)?( version)? (v)?3( 0)?( of the licen[sc]e)?",
-    "gpl-2": r"(this (work|software|project|program|file|code) is )?(released|licensed|distributed|available) under (the )?(terms of )?(the )?(gnu general public licen[sc]e|gnu gpl|gpl)( as published by the free software foundation)?( either)?( version)? (v)?2( 0)?( of the licen[sc]e)?",
+    **{f"{name}-later": pattern + LATER for name, pattern in GNU.items()},
+    **GNU,
     "later": r"(or )?(at your option )?any later version",
+    "mpl-2": rf"({GRANTED}|this source code form is subject to the terms of the )(mozilla public licen[sc]e|mpl)( version)?( v)? 2( 0)?",
+    "cc0": GRANTED + r"(creative commons )?(cc0|zero)( 1 0)?( universal)?( public domain dedication)?( licen[sc]e)?",
+    "cc0-waiver": r"to the extent possible under law .*?ha(s|ve) (waived|dedicated) all copyright and related (or|and) neighbou?ring rights to .*?",
     "cc-by-nc-4": r"(this work is )?(released|licensed|available) under (a |the )?(cc by nc|creative commons attribution noncommercial) 4 0( international)?( licen[sc]e)?",
     "cc-by-sa-4": r"(this work is )?(released|licensed|available) under (a |the )?(cc by sa|creative commons attribution sharealike) 4 0( international)?( licen[sc]e)?",
     "cc-by-4": r"(this work is )?(released|licensed|available) under (a |the )?(cc by|creative commons attribution) 4 0( international)?( licen[sc]e)?",
-    "bsd": r"redistribution and use in source and binary forms with or without modification are permitted .*",
-    "bsd-no-endorsement": r"neither the name .* may be used to endorse or promote products .*",
+    "bsd": r"redistribution and use in source and binary forms with or without modification are permitted .*?",
+    "bsd-no-endorsement": r"neither the name .*? may be used to endorse or promote products .*?",
     "public-domain": r"this (work|software|file) is (dedicated to|in) the public domain",
-    "all-rights": r"(copyright .*)?all rights reserved",
+    "all-rights": r"(copyright (?:(?!copyright).)*?)?all rights reserved",
 }
 
 #: License and the identifiers that state it, in order of precedence; ``,`` follows every identifier
@@ -39,40 +63,49 @@ RULES = [
     ("MIT", ["mit"]),
     ("Apache-2.0", ["apache-2", "apache-2-use"]),
     ("Apache-2.0", ["apache-2"]),
-    ("GPL-3.0-or-later", ["gpl-3", "later"]),
-    ("GPL-3.0", ["gpl-3"]),
-    ("GPL-2.0-or-later", ["gpl-2", "later"]),
-    ("GPL-2.0", ["gpl-2"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc"]),
+    *((name + suffix, identifiers)
+      for key, name in [("agpl-3", "AGPL-3.0"), ("lgpl-3", "LGPL-3.0"), ("lgpl-2-1", "LGPL-2.1"), ("lgpl-2", "LGPL-2.0"),
+                        ("gpl-3", "GPL-3.0"), ("gpl-2", "GPL-2.0")]
+      for suffix, identifiers in [("-or-later", [f"{key}-later"]), ("-or-later", [key, "later"]), ("", [key])]),
+    ("MPL-2.0", ["mpl-2"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
+    ("BSD-3-Clause", ["all-rights", "bsd", "bsd-no-endorsement"]),  # the license's own text reserves all rights
     ("BSD-3-Clause", ["bsd", "bsd-no-endorsement"]),
+    ("BSD-2-Clause", ["all-rights", "bsd"]),
     ("BSD-2-Clause", ["bsd"]),
     ("Public-Domain", ["public-domain"]),
     ("Proprietary", ["all-rights"]),
 ]
 
 #: Every known sentence has one of these words.
-MARKS = r"(?i)licen[sc]e|copyright|permission|warranty|later version|redistribution|endorse|public domain|rights reserved|under "
+MARKS = r"(?i)licen[sc]e|copyright|permission|warranty|later|redistribut|endorse|domain|reserved|under\b"
 
 
 def sentences(text: Column) -> Column:
-    """Normalised sentences of a text: lower case, with every run of other characters than letters
-    and digits as one space. A sentence ends at a line end, or at ``.``, ``!``, ``?`` or ``;`` before
-    white space. Sentences without any of the words that known ones have are left out."""
-    parts = F.filter(F.split(text, r"[\r\n]+|[.!?;]+(?=\s|$)\s*"), lambda part: part.rlike(MARKS))
-    return F.transform(parts, lambda part: F.trim(F.regexp_replace(F.lower(part), r"[^\p{L}\p{N}]+", " ")))
+    """Normalised sentences of a text, each on a line: lower case, with every run of other characters
+    than letters and digits as one space. A sentence ends at ``.``, ``!`` or ``?`` before white space, or
+    at a line without letters and digits. It may also end at a line end, ``:`` or ``;``, which become
+    ``|``; comment marks there are dropped. Sentences without any of the words that known ones have are
+    left out."""
+    parts = F.split(text, r"(?<!\b[vV])[.!?]+(?=\s|$)|(?>\r\n?|\n)[^\p{L}\p{N}\r\n]*+[\r\n]")
+    joined = F.lower(F.array_join(F.filter(parts, lambda part: part.rlike(MARKS)), "\u0000"))
+    spaced = F.regexp_replace(joined, r"[^\p{L}\p{N}:;\r\n\x00]+", " ")
+    broken = F.regexp_replace(spaced, r" ?[:;\r\n][ :;\r\n]*+(?:(?:dnl|rem) )?", "|")
+    return F.regexp_replace(broken, r"[ |]*+\x00[ |]*+|^[ |]+|[ |]+$", "\n")
 
 
 def sentence_ids(found: Column) -> Column:
-    """Identifiers of the known ones among normalised sentences, in text order."""
-    def name(sentence: Column) -> Column:
-        known = F.lit(None).cast("string")
-        for identifier, pattern in reversed(SENTENCES.items()):
-            known = F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(identifier)).otherwise(known)
-        return known
-
-    return F.filter(F.transform(found, name), lambda identifier: identifier.isNotNull())
+    """Identifiers of the known ones among normalised sentences, in text order. A known sentence starts
+    and ends where a sentence does or may."""
+    for identifier, pattern in SENTENCES.items():
+        found = F.regexp_replace(found, rf"(?<![^|\n])(?:{pattern.replace(' ', '[ |]')})(?![^|\n])", f"\n#{identifier}\n")
+    return F.regexp_extract_all(found, F.lit("#([a-z0-9-]+)"), F.lit(1))
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

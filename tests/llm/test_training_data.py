@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -130,6 +131,41 @@ def test_license_rules_claim_their_sentences(spark):
     assert [r.licenses for r in found] == [["MIT"], ["Apache-2.0", "Proprietary"], ["GPL-3.0-or-later"], []]
 
 
+def test_wrapped_license_notices(spark):
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+             "files (the \"Software\"), to deal in the Software without restriction, subject to the following conditions:")
+    kept = "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+    as_is = "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:")
+    names = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.")
+    gnu = ("This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as "
+           "published by the Free Software Foundation{2} either version {3} of the License, or (at your option) any later version.")
+    notices = {
+        "MIT": ["MIT License", "Copyright (c) 2020 A. Person", grant, kept, as_is],
+        "BSD-3-Clause": ["Copyright (c) 2020, A. Person. All rights reserved.", bsd, names],
+        "BSD-2-Clause": ["Copyright (c) 2020, A. Person", "All rights reserved.", bsd],
+        "GPL-3.0-or-later": [gnu.format(":", "", ",", 3)],
+        "GPL-2.0-or-later": [gnu.format(";", "", ";", 2)],
+        "LGPL-2.1-or-later": [gnu.format(";", "Lesser ", ";", 2.1)],
+        "AGPL-3.0-or-later": [gnu.format(":", "Affero ", ",", 3)],
+        "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                    "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+        "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                "provided that the above copyright notice and this permission notice appear in all copies."],
+        "CC0-1.0": ["To the extent possible under law, A Person has waived all copyright and related or neighboring rights to this work."],
+    }
+    rows = []
+    for name, paragraphs in notices.items():
+        for width in (50, 79, 10_000):
+            for mark, end in (("", "\n"), (" * ", "\n"), ("# ", "\r\n"), (";; ", "\n")):
+                lines = [mark + line for paragraph in paragraphs for line in [*textwrap.wrap(paragraph, width), ""]]
+                rows.append((len(rows), end.join(lines), name))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()
+    assert {r.doc_id: r.licenses for r in found} == {i: [name] for i, _, name in rows}
+
+
 def test_neighbours_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     points = rng.normal(size=(600, 8)).round(1)
