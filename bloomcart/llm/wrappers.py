@@ -4,7 +4,8 @@ A wrapper is a regular expression without alternatives over the elements of a si
 starts as one page and is aligned with the next ones: where two pages differ, the elements up to the
 next point of agreement become optional, equal neighbours become a repeated group, and text becomes
 a slot. Slots count the text that went through them, which shows the part of the page that carries
-the article. Extraction takes that part of every page, less what is marked as something else.
+the article. Extraction takes that part of every page, less what is marked as something else. Marks by
+a mere word in a class are overruled where the site has most of its text.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s
 CONTAINERS = set("html body div section main article table tbody tr td center".split())
 #: Elements that never hold article text.
 ASIDE_TAGS = set("head title nav footer aside form button select textarea noscript template iframe object svg canvas dialog menu".split())
-#: Words in an element's class, id or role that mark menus, notices, adverts, comments and the like.
+#: Words in an element's class, id or role that hint at menus, notices, adverts, comments and the like.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|"
     r"navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|"
@@ -48,7 +49,7 @@ DEEPEST = 100
 def parts(page: str) -> Iterator[tuple[int, str]]:
     """A page as properly nested parts: an element's label when it opens, text, and the label again
     when it closes. Labels have the tag and the first class without digits; ``!`` marks what can't
-    hold article text. Elements within a line have no part of their own unless marked so, nor have
+    hold article text, ``~`` what only a word in its names speaks against. Elements within a line have no part of their own unless marked so, nor have
     elements nested deeper than ``DEEPEST``; their text has."""
     open_: list[tuple[str, str]] = []
     counts: Counter[str] = Counter()
@@ -72,13 +73,13 @@ def parts(page: str) -> Iterator[tuple[int, str]]:
         if not tag or token[2]:
             continue
         names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4])) if "=" in token[4] else ""
-        aside = tag in ASIDE_TAGS or (tag == "header" and not counts["article"] + counts["main"]) or (
-            tag not in ("html", "body", "article", "main") and ASIDE_WORDS.search(names))
+        aside = "!" if tag in ASIDE_TAGS or (tag == "header" and not counts["article"] + counts["main"]) else \
+            "~" if tag not in ("html", "body", "article", "main") and ASIDE_WORDS.search(names) else ""
         if tag in INLINE and not aside:
             continue
         if open_ and tag in ENDED_BY.get(open_[-1][0], ()):
             yield from closed()
-        open_.append((tag, ("!" if aside else "") + tag + ("." + re.sub(r"\d+", "", names.split()[0]) if names.split() else "")))
+        open_.append((tag, aside + tag + ("." + re.sub(r"\d+", "", names.split()[0]) if names.split() else "")))
         counts[tag] += 1
         if len(open_) <= DEEPEST:
             yield OPEN, open_[-1][1]
@@ -158,6 +159,40 @@ def optional(element: list) -> list:
     return [element[0], {"1": "?", "+": "*"}.get(element[1], element[1]), *element[2:]]
 
 
+def overruled(wrapper: list) -> set[str]:
+    """Labels with ``~`` that hold article text after all: their elements have most of the text of the
+    site, or most of what it has in ``article`` and ``main`` elements."""
+    texts: Counter[str] = Counter()
+    articles: Counter[str] = Counter()
+
+    def visit(element: list, around: frozenset[str], within: bool) -> int:
+        within = within or element[0].split(".")[0] in ("article", "main")
+        inside = around | {element[0]}
+        found = sum([visit(child, inside, within) for child in element[3] if not child[0].startswith("!")])
+        found = element[2] if within else found
+        if element[0] not in around:
+            texts[element[0]] += element[2]
+            articles[element[0]] += found
+        return found
+
+    in_articles = visit(wrapper, frozenset(), False)
+    return {label for label in texts if label.startswith("~") and (2 * texts[label] > wrapper[2] or 2 * articles[label] > in_articles)}
+
+
+def without_asides(wrapper: list, kept: set[str]) -> list:
+    """The wrapper with ``!`` on every element with ``~`` that isn't ``kept``, and without their text."""
+    children = [["!" + x[0], *x[1:]] if x[0].startswith("~") and x[0] not in kept else x if x[0].startswith("!") else without_asides(x, kept)
+                for x in wrapper[3]]
+    lost = sum(old[2] - (0 if new[0].startswith("!") else new[2]) for old, new in zip(wrapper[3], children) if not old[0].startswith("!"))
+    return [*wrapper[:2], wrapper[2] - lost, children]
+
+
+def site_rule(wrapper: list) -> tuple[list[str], list[str]]:
+    """What extraction needs of a wrapper: the path to the article and the overruled labels."""
+    kept = overruled(wrapper)
+    return content_path(without_asides(wrapper, kept)), sorted(kept)
+
+
 def content_path(wrapper: list) -> list[str]:
     """Labels of the elements that lead to the article: down to ``article`` or ``main`` if the site has
     one with text, else down the containers as long as one child has nearly all of the text."""
@@ -173,29 +208,31 @@ def content_path(wrapper: list) -> list[str]:
         return path
     path = []
     while True:
-        inside = [x for x in wrapper[3] if x[0].split(".")[0] in CONTAINERS and x[2] > 0.9 * wrapper[2]]
+        inside = [x for x in wrapper[3] if x[0].lstrip("~").split(".")[0] in CONTAINERS and x[2] > 0.9 * wrapper[2]]
         if not inside:
             return path
         wrapper = inside[0]
         path.append(wrapper[0])
 
 
-def main_text(page: str, path: list[str]) -> str:
-    """Text of the elements at ``path``, or of the whole page if it has none there: blocks in page order
-    with single spaces inside and between them, and character references decoded."""
+def main_text(page: str, path: list[str], kept: list[str]) -> str:
+    """Text of the elements at ``path``, or of the whole page if it has none there, less that of marked
+    elements whose label isn't ``kept``: blocks in page order with single spaces inside and between them,
+    and character references decoded."""
     blocks, every, depth, followed, skipped = [[]], [[]], 0, 0, 0
     for kind, value in parts(page):
-        tag = value.lstrip("!").split(".")[0] if kind != TEXT else ""
+        tag = value.lstrip("!~").split(".")[0] if kind != TEXT else ""
+        aside = kind != TEXT and (value.startswith("!") or (value.startswith("~") and value not in kept))
         if kind != TEXT and tag not in INLINE:
             blocks.append([])
             every.append([])
         if kind == OPEN:
-            skipped += value.startswith("!")
+            skipped += aside
             followed += followed == depth < len(path) and value == path[depth]
             depth += 1
         elif kind == CLOSE:
             depth -= 1
-            skipped -= value.startswith("!")
+            skipped -= aside
             followed = min(followed, depth)
         elif not skipped:
             every[-1].append(value)
@@ -205,12 +242,18 @@ def main_text(page: str, path: list[str]) -> str:
     return " ".join(filter(None, (" ".join(markup.unescape("".join(block)).split()) for block in found if block)))
 
 
+def page_text(page: str, rule: str | None) -> str:
+    """Main text of a page by its site's rule; by its own if there is none or the site's finds nothing."""
+    text = main_text(page, *json.loads(rule)) if rule else ""
+    return text or main_text(page, [], site_rule(page_wrapper(page))[1])
+
+
 def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of the page and its length ``n_chars``.
 
     Every page takes part in its site's wrapper: tasks merge their own pages first, then the tasks'
     wrappers are merged. A null or empty page has an empty text; a page without a host in its url is
-    read as one without a wrapper. Repeated rows are each read; other columns are ignored."""
+    read as a site of its own. Repeated rows are each read; other columns are ignored."""
     checkpoint_root(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html")) \
         .withColumn("host", F.lower(F.regexp_extract("url", r"^\w[\w+.-]*://([^/?#]*)", 1)))
@@ -228,20 +271,20 @@ def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataF
         wrapper, *others = map(json.loads, sorted(group.wrapper))
         for other in others:
             wrapper = merged(wrapper, other)
-        return pd.DataFrame({"host": group.host[:1], "path": json.dumps(content_path(wrapper))})
+        return pd.DataFrame({"host": group.host[:1], "rule": json.dumps(site_rule(wrapper))})
 
     wrappers = rows.select("host", "html").mapInArrow(infer, "host string, wrapper string") \
-        .groupBy("host").applyInPandas(combine, "host string, path string").checkpoint()
+        .groupBy("host").applyInPandas(combine, "host string, rule string").checkpoint()
     if wrappers.count() <= broadcast_hosts:
         wrappers = F.broadcast(wrappers)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py() or "", json.loads(path.as_py() or "[]")) for page, path in zip(batch["html"], batch["path"])]
+            texts = [page_text(page.as_py() or "", rule.as_py()) for page, rule in zip(batch["html"], batch["rule"])]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string()),
                                    "n_chars": pa.array(map(len, texts), pa.int64())})
 
-    return rows.join(wrappers, "host", "left").select("page_id", "url", "html", "path") \
+    return rows.join(wrappers, "host", "left").select("page_id", "url", "html", "rule") \
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
 

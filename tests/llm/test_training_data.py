@@ -192,6 +192,17 @@ def test_wrapper_of_a_site_without_article_elements(spark):
     assert found[2] == "T2 & co Part 20 bold Part 21 bold Part 22 bold" and found[12] == ""
 
 
+def test_articles_in_elements_with_misleading_classes(spark):
+    # Made-up sites: the class of what holds the article has a word that hints at something else.
+    pages = ["<div class='content has-sidebar'><article><p>{0}</article></div><div class=sidebar>Tags</div>",
+             "<div class='no-comments'><div><p>{0}</div><div class=comments>me too</div></div>",
+             "<main><div class='elementor-widget elementor-widget-text-editor'><p>{0}</div><div class=related>More</div></main>"]
+    rows = [(10 * k + i, url, f"<body><nav>Home</nav>{page.format(f'The long story of number {i} is told here.')}</body>")
+            for k, page in enumerate(pages) for i, url in enumerate([f"http://{k}.example/{i}" for i in range(5)] + [None])]
+    found = wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"The long story of number {i % 10} is told here." for i, _, _ in rows}
+
+
 def test_digests_of_document_tokens(spark, tmp_path):
     spark.createDataFrame([(1, "Hello world"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in bpe.document_tokens(spark, str(tmp_path)).collect()}
