@@ -1,6 +1,6 @@
 """Near-duplicate documents by ProbMinHash.
 
-A text is a set of five-word shingles, weighted by how often they occur. Every shingle sends out
+A text is a set of five-word shingles, weighted a little by how often they occur. Every shingle sends out
 arrivals of a Poisson process at the rate of its weight, each to a random place of the signature,
 and a place keeps the shingle that arrived first; a shingle stops once it is later than all places.
 Two signatures agree in a place with the probability Jaccard similarity of their texts. Texts that
@@ -21,7 +21,10 @@ from bloomcart.llm.spans import mixed, span_hashes, text_slices, windows, words
 from bloomcart.session import scratch_path
 
 SHINGLE = 5
-BANDS, BAND_PLACES = 24, 5  # texts of similarity 0.8 share a bucket with a probability of 0.9999
+#: Weights lie between 1 and this, so the probability Jaccard similarity of two texts is at least their plain one
+#: divided by it, however their repeats differ.
+HEAVIEST = 1.02
+BANDS, BAND_PLACES = 27, 5  # texts of plain similarity 0.8 share a bucket with a probability of 0.9999 at least
 TILE = 4096
 
 
@@ -70,7 +73,7 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, data, offsets in text_slices(batch["text"]):
             rows, values, counts = shingles(data, offsets)
-            signed = signatures(rows, values, 1 + np.log(counts), end - row, BANDS * BAND_PLACES).reshape(-1, BANDS, BAND_PLACES)
+            signed = signatures(rows, values, HEAVIEST - (HEAVIEST - 1) / counts, end - row, BANDS * BAND_PLACES).reshape(-1, BANDS, BAND_PLACES)
             keys = np.zeros(signed.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for k in range(BAND_PLACES):
                 keys = mixed(keys * np.uint64(31) + signed[:, :, k])

@@ -77,6 +77,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
 
 
+def test_near_duplicates_that_differ_in_repeated_passages(spark):
+    rng = random.Random(3)
+    rows = []
+    for pair in range(60):
+        text, passage = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) for n in (200, 45))
+        rows += [(2 * pair, text), (2 * pair + 1, " ".join([text] + [passage] * 20))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.class_id == r.doc_id // 2 * 2 for r in found)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {tuple(r) for r in components.components(links).collect()} == {(i, 0) for i in range(1, 300)}
