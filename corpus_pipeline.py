@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomcart.llm.bpe import encode_documents
-from bloomcart.llm.language import UNDETERMINED, held_out, language_model
+from bloomcart.llm.language import held_out, in_learnt_language
 from bloomcart.llm.mixing import mix_documents
 from bloomcart.llm.near_duplicates import near_duplicates
 from bloomcart.llm.weak_labels import THRESHOLD, quality_scorer
@@ -26,7 +26,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def documents_in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents whose language is recognised; a stated language plays no part in that."""
-    return docs.where(language_model(docs.where(~held_out()))(F.col("text"))["lang_pred"] != UNDETERMINED)
+    return in_learnt_language(docs, docs.where(~held_out()))
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

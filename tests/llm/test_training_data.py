@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from bloomcart.llm import (bpe, components, language, licenses, mixing, near_duplicates, neighbours, shards, target_likelihood,
                            weak_labels, wrappers)
 
@@ -122,6 +123,18 @@ def test_languages_held_out(spark):
     assert np.mean([r.lang_pred == rows[r.doc_id][2] for r in found]) > 0.98
 
 
+def test_texts_in_no_learnt_language_are_left_out(spark):
+    rng = random.Random(8)
+    rows = [(i, sentence(lang, rng), lang) for i, lang in enumerate(["en", "fr"] * 300)]
+    # Made-up texts of random letters.
+    rows += [(1000 + i, " ".join("".join(rng.choices("bcdfghjkqvwxyz", k=6)) for _ in range(60)), None) for i in range(50)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.documents_in_known_languages(spark, texts, "").collect()}
+    assert kept == set(range(600))
+    unnamed = texts.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.documents_in_known_languages(spark, unnamed, "").count() == 650
+
+
 def test_mix_meets_its_targets_and_repeats_itself(spark):
     texts = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 4).alias("source"),
                                      F.repeat(F.lit("w "), (F.col("id") % 90).cast("int")).alias("text"))
