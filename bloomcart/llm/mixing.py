@@ -93,33 +93,41 @@ def plan_mix(documents: DataFrame, weights: list[float], share: float, most: int
     return pd.concat(plans) if plans else pd.DataFrame()
 
 
+def with_plan(documents: DataFrame, weights: list[float], share: float, most: int, n_shards: int, seed: int) -> DataFrame:
+    """Documents with all their own columns and the plan's, whose names start with ``_mix_``."""
+    spark = documents.sparkSession
+    documents = documents.withColumns({
+        "_mix_source": F.col("source").cast("string"), "_mix_size": word_count(F.col("text")),
+        "_mix_block": F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), F.lit(BLOCKS))})
+    sizes = documents.select(*(F.col(f"_mix_{name}").alias(name) for name in ("source", "block", "size")))
+    plan = plan_mix(sizes, weights, share, most, n_shards, seed)
+    rows = [(r.source, int(r.block), r.source_size, float(r.target), [int(s) for s in r.shards]) for r in plan.itertuples()]
+    plan_rows = spark.createDataFrame(rows, "_mix_from string, _mix_at long, _mix_source_size long, _mix_target double, _mix_shards array<int>")
+    return documents.join(F.broadcast(plan_rows), F.col("_mix_source").eqNullSafe(F.col("_mix_from")) & (F.col("_mix_block") == F.col("_mix_at"))) \
+        .drop("_mix_source", "_mix_from", "_mix_block", "_mix_at")
+
+
 def planned(documents: DataFrame, weights: list[float], share: float = 1.5, most: int = 2, n_shards: int = 16, seed: int = 0) -> DataFrame:
     """Documents with ``size`` (words), ``source_size``, ``target`` and ``shards``, which has the shard
-    of every copy that the mix takes.
+    of every copy that the mix takes. They replace columns of the same names.
 
     Sources are in code point order, null last, and get ``weights`` in turn. A null text has no
     words and is never taken; repeated rows fall into one block, so they are taken alike. The plan
     has at most ``BLOCKS`` rows for each source, so it is broadcast."""
-    spark = documents.sparkSession
-    clashing = {"size", "source_size", "target", "shards", "block"} & {c.lower() for c in documents.columns}
-    documents = documents.drop(*clashing).withColumn("source", F.col("source").cast("string")) \
-        .withColumn("size", word_count(F.col("text"))) \
-        .withColumn("block", F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), F.lit(BLOCKS)))
-    schema = "source string, block long, source_size long, target double, shards array<int>"
-    plan = plan_mix(documents.select("source", "block", "size"), weights, share, most, n_shards, seed)
-    rows = [(r.source, int(r.block), r.source_size, float(r.target), [int(s) for s in r.shards]) for r in plan.itertuples()]
-    plan_rows = spark.createDataFrame(rows, schema).withColumnRenamed("source", "_source").withColumnRenamed("block", "_block")
-    return documents.join(F.broadcast(plan_rows), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))) \
-        .drop("_source", "_block", "block")
-
-
-def mix_documents(documents: DataFrame, weights: list[float], seed: int = 0, **options: float) -> DataFrame:
-    """The mix itself: a row for every copy taken, with its ``shard``, in random order within shards."""
-    copies = planned(documents, weights, seed=seed, **options) \
-        .select(*documents.columns, F.posexplode("shards").alias("_copy", "shard"))
-    turn = F.xxhash64("doc_id", "_copy", F.lit(seed))
-    return copies.withColumn("_turn", turn).repartitionByRange("shard", "_turn").sortWithinPartitions("shard", "_turn") \
-        .drop("_turn", "_copy")
+    names = ["size", "source_size", "target", "shards"]
+    return with_plan(documents, weights, share, most, n_shards, seed).drop(*names) \
+        .withColumnsRenamed({f"_mix_{name}": name for name in names})
+
+
+def mix_documents(documents: DataFrame, weights: list[float], share: float = 1.5, most: int = 2, n_shards: int = 16, seed: int = 0) -> DataFrame:
+    """The mix itself: a row for every copy taken, with the document's own columns and its ``shard``, in
+    random order within shards. If the documents have a column ``shard``, the mix's is ``mix_shard``."""
+    copies = with_plan(documents, weights, share, most, n_shards, seed) \
+        .select(*documents.columns, F.posexplode("_mix_shards").alias("_mix_copy", "_mix_shard"))
+    turn = F.xxhash64("doc_id", "_mix_copy", F.lit(seed))
+    name = "mix_shard" if "shard" in {c.lower() for c in documents.columns} else "shard"
+    return copies.withColumn("_mix_turn", turn).repartitionByRange("_mix_shard", "_mix_turn").sortWithinPartitions("_mix_shard", "_mix_turn") \
+        .drop("_mix_turn", "_mix_copy").withColumnRenamed("_mix_shard", name)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

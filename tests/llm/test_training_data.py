@@ -146,6 +146,17 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert sorted(mixed) == sorted((r.doc_id, s) for r in planned.collect() for s in r.shards)
 
 
+def test_mix_and_pipeline_keep_the_documents_own_columns(spark, documents):
+    own = {"size": 7, "shard": 8, "block": 9, "source_size": 10, "target": 11, "shards": 12}
+    table = documents.withColumns({name: F.lit(value) for name, value in own.items()})
+    mixed = mixing.mix_documents(table, [5, 2, 1])
+    assert mixed.columns == [*table.columns, "mix_shard"]
+    assert [r.asDict() for r in mixed.select(*own).distinct().collect()] == [own]
+    for _, stage in corpus_pipeline.STAGES:
+        table = stage(spark, table, "").localCheckpoint()
+    assert table.count() > 0 and "n_tokens" in table.columns
+
+
 def test_license_rules_claim_their_sentences(spark):
     # Made-up notices.
     texts = ["Released under the MIT License.", "Hi! Licensed under the Apache License, Version 2.0\nAll rights reserved.",
