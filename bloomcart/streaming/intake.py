@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomcart.operators import ingest
-from bloomcart.streaming.sinks import read_sink, run_available, stream_files, write_batch
+from bloomcart.streaming.sinks import read_sink, run_available, state_on_disk, stream_files, write_batch
 
 DECISIONS_SCHEMA = "request_id bigint, status string, errors array<string>, batch_id bigint"
 
@@ -35,7 +35,8 @@ def start_intake(spark: SparkSession, source_dir: str, schema, out_dir: str, che
 
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    with state_on_disk(spark):
+        return w.start()
 
 
 def intake_decisions(spark: SparkSession, out_dir: str) -> DataFrame:

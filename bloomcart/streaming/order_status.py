@@ -2,147 +2,77 @@
 
 Both feeds are read as streams and mapped to one event shape; a stream-static join with the
 stored orders supplies each order's starting state. Orders are dealt to buckets, and
-``transformWithStateInPandas`` keeps a map from order to current state for each bucket in the
-checkpointed state store, so a task is called once for many orders. Events are applied per order in
-(ts, event_id) order; the state remembers the last applied event, so repeats and redelivered
-rows change nothing. State never times out: a back-office edit can reopen any order.
-
-Each micro-batch writes the changed order states, the applied transitions and the stock
-returns of its restocks into folders keyed by batch id, so a retried batch cannot restock
-twice.
+``transformWithState`` keeps the events of every order of a bucket in the checkpointed state store, so a
+task is called once for many orders. An event that arrives late takes its place among its order's events
+(see ``order_history``), so the result depends neither on the order of arrival nor on the split into batches, and
+repeats change nothing. State never times out: a back-office edit can reopen any order.
+
+Each micro-batch writes the changed order states, the status changes and the stock returns of its
+restocks into folders keyed by batch id, so a retried batch cannot restock twice. Changes and returns that a
+late event undoes are written again with the opposite sign.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from bloomcart.functions.text import js_trim
 from bloomcart.operators import ingest, payments
-from bloomcart.streaming.sinks import read_sink, run_available, stream_files, write_batch
+from bloomcart.streaming.order_history import Event, State, add_events
+from bloomcart.streaming.sinks import read_sink, run_available, state_on_disk, stream_files, write_batch
 
-EVENT_COLS = ["order_id", "event_id", "ts", "source", "kind", "payment_ref", "status", "awb",
-              "init_status", "init_paid_at", "init_ref", "init_awb", "payment_method"]
 BUCKETS = 1024  # of orders; fixed for the life of a checkpoint
-STATE_SCHEMA = ("status string, paid_at timestamp, payment_ref string, awb string, restocks int, "
-                "last_ts timestamp, last_event bigint, payment_method string")
 OUT_SCHEMA = ("row_kind string, order_id string, event_id bigint, source string, from_status string, "
-              "to_status string, restock boolean, status string, paid_at timestamp, payment_ref string, "
+              "to_status string, restock boolean, sign int, status string, paid_at bigint, payment_ref string, "
               "awb string, restock_count int")
 STATES_SCHEMA = ("order_id string, status string, paid_at timestamp, payment_ref string, awb string, "
                  "restock_count int, batch_id bigint")
-TRANSITIONS_SCHEMA = ("order_id string, event_id bigint, source string, from_status string, "
-                      "to_status string, restock boolean, batch_id bigint")
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def apply_event(st: dict, e) -> tuple[dict, dict | None]:
-    """One event applied to an order's state; returns (new state, transition or None)."""
-    old = dict(st)
-    status, kind = st["status"], e.kind
-    restock = False
-    if kind == "paid":
-        if status == "pending":
-            st["status"], st["paid_at"] = "paid", e.ts
-            st["payment_ref"] = st["payment_ref"] if _none(e.payment_ref) is None else e.payment_ref
-    elif kind == "failed":
-        if status == "pending" and st["payment_method"] == "card":
-            st["status"], restock = "cancelled", True
-    elif kind == "refunded":
-        if status != "refunded":
-            st["status"], restock = "refunded", True
-            st["payment_ref"] = st["payment_ref"] if _none(e.payment_ref) is None else e.payment_ref
-    elif kind == "admin":
-        new = _none(e.status)
-        if new is not None:
-            restock = new in payments.RESTOCK_STATUSES and status not in payments.RESTOCK_STATUSES
-            st["status"] = new
-            if new == "paid" and st["paid_at"] is None:
-                st["paid_at"] = e.ts
-        awb = _none(e.awb)
-        if awb is not None:
-            st["awb"] = None if awb == "" else awb
-    st["restocks"] += int(restock)
-    changed = restock or any(old[k] != st[k] for k in ("status", "paid_at", "payment_ref", "awb"))
-    if not changed:
-        return st, None
-    return st, {"event_id": int(e.event_id), "source": e.source, "from_status": status,
-                "to_status": st["status"], "restock": restock}
-
-
-OUT_COLS = ["row_kind", "order_id", "event_id", "source", "from_status", "to_status", "restock", "status",
-            "paid_at", "payment_ref", "awb", "restock_count"]
-STATE_FIELDS = ["status", "paid_at", "payment_ref", "awb", "restocks", "last_ts", "last_event", "payment_method"]
-
-
-class OrderStates(StatefulProcessor):
-    """The current state of every order of a bucket."""
+OUT_ROW = Row("row_kind", "order_id", "event_id", "source", "from_status", "to_status", "restock", "sign", "status", "paid_at",
+              "payment_ref", "awb", "restock_count")
+
+
+class OrderHistories(StatefulProcessor):
+    """The events of every order of a bucket, in parts; see ``order_history``."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._states = handle.getMapState("orders", "order_id string", STATE_SCHEMA)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        events: dict[str, list] = {}
-        for part in rows:
-            for event in part.itertuples(index=False):
-                events.setdefault(event.order_id, []).append(event)
-        out = []
-        for order_id, own in events.items():
-            state, changes = _fold(self._states.getValue((order_id,)), order_id, own)
-            self._states.updateValue((order_id,), state)
-            out += changes
-        yield pd.DataFrame.from_records(out, columns=OUT_COLS)
+        self._parts = handle.getMapState("parts", "order_id string, part int", "content string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        orders: dict[str, list[Row]] = {}
+        for row in rows:
+            orders.setdefault(row.order_id, []).append(row)
+        for order_id, own in orders.items():
+            def load(part: int) -> dict | None:
+                content = self._parts.getValue((order_id, part))
+                return None if content is None else json.loads(content[0])
+
+            def save(part: int, content: dict) -> None:
+                self._parts.updateValue((order_id, part), (json.dumps(content),))
+
+            stored = State(own[0].init_status, own[0].init_paid_at, own[0].init_ref, own[0].init_awb)
+            result = add_events(load, save, [Event(*(row[name] for name in Event._fields)) for row in own], stored,
+                                own[0].payment_method)
+            if result:
+                state, restocks, changes = result
+                for change in changes:
+                    yield OUT_ROW("change", order_id, *change, None, None, None, None, None)
+                yield OUT_ROW("state", order_id, None, None, None, None, None, None, *state, restocks)
 
     def close(self) -> None:
         pass
 
 
-def _fold(stored: tuple | None, order_id: str, events: list) -> tuple[tuple, list[tuple]]:
-    """Apply one micro-batch of an order's events to its state (plain Python per event)."""
-    events.sort(key=lambda e: (e.ts, e.event_id))
-    if stored:
-        st = dict(zip(STATE_FIELDS, stored))
-        if st["last_ts"] is not None:
-            st["last_ts"] = pd.Timestamp(st["last_ts"])
-    else:
-        first = events[0]
-        st = {"status": first.init_status, "paid_at": _none(first.init_paid_at), "payment_ref": _none(first.init_ref),
-              "awb": _none(first.init_awb), "restocks": 0, "last_ts": None, "last_event": None,
-              "payment_method": first.payment_method}
-    rows = []
-    for e in events:
-        if st["last_ts"] is not None and (e.ts, e.event_id) <= (st["last_ts"], st["last_event"]):
-            continue  # a repeat, or redelivered after a restart
-        st, t = apply_event(st, e)
-        st["last_ts"], st["last_event"] = e.ts, int(e.event_id)
-        if t is not None:
-            rows.append(("transition", order_id, t["event_id"], t["source"], t["from_status"], t["to_status"],
-                         t["restock"], None, None, None, None, None))
-    rows.append(("state", order_id, None, None, None, None, None, st["status"], _ts(st["paid_at"]),
-                 st["payment_ref"], st["awb"], st["restocks"]))
-    return (st["status"], _ts(st["paid_at"]), st["payment_ref"], st["awb"], st["restocks"],
-            _ts(st["last_ts"]), st["last_event"], st["payment_method"]), rows
-
-
-def _ts(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    return pd.Timestamp(v).to_pydatetime()
-
-
-def order_event_stream(payment_stream: DataFrame, admin_stream: DataFrame, shop_orders: DataFrame,
-                       lateness: str = "3 hours") -> DataFrame:
-    """Both feeds as one stream of order events, with each order's stored starting state."""
+def order_event_stream(payment_stream: DataFrame, admin_stream: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Both feeds as one stream of order events, with each order's stored starting state. Times are microseconds."""
     stored = shop_orders.select(F.col("id").alias("order_id"), "order_number", "total_cents", "payment_method",
-                                F.col("status").alias("init_status"), F.col("paid_at").alias("init_paid_at"),
+                                F.col("status").alias("init_status"), F.unix_micros("paid_at").alias("init_paid_at"),
                                 F.col("payment_ref").alias("init_ref"), F.col("awb").alias("init_awb"))
     # 'pending' notifications never change an order, so they never reach the state store.
     pay = payments.parse_notifications(payment_stream).filter(F.col("accepted") & (F.col("outcome") != "pending"))
@@ -150,12 +80,12 @@ def order_event_stream(payment_stream: DataFrame, admin_stream: DataFrame, shop_
     mismatch = (F.col("outcome") == "paid") & F.col("amount_given") & \
         ~F.coalesce(F.col("amount_cents") == F.col("total_cents"), F.lit(False))
     pay = pay.filter(~mismatch).select(
-        "order_id", "event_id", "ts", F.lit("payment").alias("source"), F.col("outcome").alias("kind"),
+        "order_id", "event_id", F.unix_micros("ts").alias("ts"), F.lit("payment").alias("source"), F.col("outcome").alias("kind"),
         "payment_ref", F.lit(None).cast("string").alias("status"), F.lit(None).cast("string").alias("awb"),
         "init_status", "init_paid_at", "init_ref", "init_awb", "payment_method")
     awb = js_trim("awb")
     adm = admin_stream.filter(ingest.admin_change_valid()).join(stored, "order_id").select(
-        "order_id", "event_id", "ts", F.lit("admin").alias("source"), F.lit("admin").alias("kind"),
+        "order_id", "event_id", F.unix_micros("ts").alias("ts"), F.lit("admin").alias("source"), F.lit("admin").alias("kind"),
         F.lit(None).cast("string").alias("payment_ref"), "status", awb.alias("awb"),
         "init_status", "init_paid_at", "init_ref", "init_awb", "payment_method")
     return pay.unionByName(adm)
@@ -163,30 +93,34 @@ def order_event_stream(payment_stream: DataFrame, admin_stream: DataFrame, shop_
 
 def start_order_status(spark: SparkSession, payment_source: str, admin_source: str, payment_schema,
                        admin_schema, shop_orders: DataFrame, order_lines: DataFrame, products: DataFrame,
-                       out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None):
+                       out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream. Its sink tables are ``states``, ``transitions`` (status changes, each with a ``sign``: -1 takes an
+    earlier one back) and ``stock_returns`` (units by product, negative when taken back)."""
     def read(path, schema):
         return stream_files(spark, path, schema, max_files_per_trigger)
 
     events = order_event_stream(read(payment_source, payment_schema), read(admin_source, admin_schema), shop_orders)
     folded = events.withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS))).groupBy("bucket") \
-        .transformWithStateInPandas(OrderStates(), OUT_SCHEMA, "append", "none")
+        .transformWithState(OrderHistories(), OUT_SCHEMA, "append", "none")
     lines = order_lines.select("order_id", "product_id", "quantity").join(
         products.filter(~F.col("is_addon")).select(F.col("id").alias("product_id")), "product_id", "left_semi")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(batch.filter(F.col("row_kind") == "state").select(
-            "order_id", "status", "paid_at", "payment_ref", "awb", "restock_count"), out_dir, "states", batch_id)
-        trans = batch.filter(F.col("row_kind") == "transition").select(
-            "order_id", "event_id", "source", "from_status", "to_status", "restock")
-        write_batch(trans, out_dir, "transitions", batch_id)
-        returns = trans.filter("restock").join(lines, "order_id").groupBy("product_id").agg(
-            F.sum("quantity").cast("bigint").alias("units"))
+            "order_id", "status", F.timestamp_micros("paid_at").alias("paid_at"), "payment_ref", "awb", "restock_count"),
+            out_dir, "states", batch_id)
+        changes = batch.filter(F.col("row_kind") == "change").select(
+            "order_id", "event_id", "source", "from_status", "to_status", "restock", "sign")
+        write_batch(changes, out_dir, "transitions", batch_id)
+        returns = changes.filter("restock").groupBy("order_id").agg(F.sum("sign").alias("times")).filter("times <> 0") \
+            .join(lines, "order_id").groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("times")).cast("bigint").alias("units"))
         write_batch(returns, out_dir, "stock_returns", batch_id)
         batch.unpersist()
 
-    return (folded.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        return (folded.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
 def current_orders(spark: SparkSession, shop_orders: DataFrame, out_dir: str) -> DataFrame:

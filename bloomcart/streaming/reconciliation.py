@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomcart.operators import payments
-from bloomcart.streaming.sinks import read_sink, run_available, stream_files, write_batch
+from bloomcart.streaming.sinks import read_sink, run_available, state_on_disk, stream_files, write_batch
 
 RESULT_SCHEMA = ("event_id bigint, order_number string, outcome string, amount_cents bigint, "
                  "accepted boolean, result string")
@@ -35,8 +35,9 @@ def start_reconciliation(spark: SparkSession, source: str, schema, shop_orders:
         write_batch(batch.filter(~F.col("accepted")), out_dir, "quarantine", batch_id)
         batch.unpersist()
 
-    return (out.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        return (out.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
 
 
 def stream_payment_reconciliation(spark: SparkSession, tables_dir: str, shop_orders: DataFrame,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,3 +52,21 @@ def stream_files(spark: SparkSession, source: str, schema, max_files_per_trigger
     if source.endswith(".parquet") and not is_folder(spark, source):
         return reader.option("pathGlobFilter", os.path.basename(source)).parquet(os.path.dirname(source))
     return reader.parquet(source)
+
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in this context keep their state on executors' disks instead of their heaps; state in
+    several columns needs that. A stream copies the setting when it starts, so the session gets its own one back."""
+    before = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER)
+        else:
+            spark.conf.set(STATE_PROVIDER, before)

@@ -37,13 +37,12 @@ def split_files(df, order_col, parts, folder):
     return folder
 
 
-def split_by_time(df, bounds, folder):
-    """One Parquet file per time slice [bounds[i], bounds[i+1]) of ``ts``."""
+def write_shuffled(df, parts, seed, folder, first=0):
+    """Write the rows of ``df`` in random order as ``parts`` Parquet files, named from number ``first`` on."""
     os.makedirs(folder, exist_ok=True)
-    for i in range(len(bounds) - 1):
-        chunk = df.filter((F.col("ts") >= bounds[i]) & (F.col("ts") < bounds[i + 1]))
-        chunk.coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
-    return folder
+    dealt = df.withColumn("part", F.floor(F.rand(seed) * parts)).checkpoint()
+    for i in range(parts):
+        dealt.filter(F.col("part") == i).drop("part").coalesce(1).write.parquet(os.path.join(folder, f"part{first + i:03d}"))
 
 
 def test_intake_stream_equals_batch_across_restart(spark, data_dir):
@@ -79,26 +78,28 @@ def test_output_folder_belongs_to_one_checkpoint(spark, data_dir, tmp_path):
         intake.start_intake(spark, source, schema, out, str(tmp_path / "two")).awaitTermination()
 
 
-def test_order_status_stream_equals_batch(spark, data_dir):
-    t = TableSet(spark, f"{data_dir}/sf0.001")
-    work = tempfile.mkdtemp(prefix="status-")
-    lo, hi = t.payment_log.unionByName(t.admin_events.select("event_id", "ts", F.lit("").alias("body"))).agg(
-        F.min("ts"), F.max("ts")).first()
-    step = (hi - lo) / 3
-    bounds = [lo, lo + step, lo + 2 * step, hi + dt.timedelta(seconds=1)]
-    pay = split_by_time(t.payment_log.unionByName(t.payment_log.limit(5)), bounds, os.path.join(work, "pay"))
-    adm = split_by_time(t.admin_events, bounds, os.path.join(work, "adm"))
-    out = os.path.join(work, "out")
-    q = order_status.start_order_status(spark, pay + "/*", adm + "/*", t.payment_log.schema, t.admin_events.schema,
-                                        t.shop_orders, t.order_lines, t.products, out, os.path.join(work, "ckpt"),
-                                        max_files_per_trigger=1)
-    q.awaitTermination()
-    streamed = order_status.current_orders(spark, t.shop_orders, out)
-    batch = settlement.settle_payments(spark, f"{data_dir}/sf0.001")
-    assert same_rows(streamed, batch)
-    trans = spark.read.parquet(os.path.join(out, "transitions")).drop("stream", "batch_id")
-    batch_trans = settlement.replay_order_status(spark, f"{data_dir}/sf0.001")
-    assert same_rows(trans, batch_trans)
+def test_order_status_takes_events_in_any_order_and_restarts(spark, data_dir, tmp_path):
+    t, out = TableSet(spark, f"{data_dir}/sf0.001"), str(tmp_path / "out")
+    sources = {"pay": t.payment_log, "adm": t.admin_events}
+    for run in range(2):  # each run gets new files, the second one also rows that were delivered before
+        for name, table in sources.items():
+            half = table.filter(F.pmod(F.xxhash64("event_id"), F.lit(4)) >= 2 if run == 0 else
+                                F.pmod(F.xxhash64("event_id"), F.lit(4)) <= 2)
+            write_shuffled(half, 2, run, str(tmp_path / name), 2 * run)
+        order_status.start_order_status(spark, f"{tmp_path}/pay/*", f"{tmp_path}/adm/*", t.payment_log.schema, t.admin_events.schema,
+                                        t.shop_orders, t.order_lines, t.products, out, str(tmp_path / "ckpt"),
+                                        max_files_per_trigger=1).awaitTermination()
+    assert same_rows(order_status.current_orders(spark, t.shop_orders, out), settlement.settle_payments(spark, f"{data_dir}/sf0.001"))
+
+    changes = spark.read.parquet(f"{out}/transitions")
+    assert changes.filter("sign < 0").count() > 0
+    columns = ["order_id", "event_id", "source", "from_status", "to_status", "restock"]
+    standing = changes.groupBy(columns).agg(F.sum("sign").alias("n")).filter("n <> 0")
+    assert same_rows(standing, settlement.replay_order_status(spark, f"{data_dir}/sf0.001").withColumn("n", F.lit(1)))
+
+    returned = spark.read.parquet(f"{out}/stock_returns").groupBy("product_id").agg(F.sum("units").alias("units")).filter("units <> 0")
+    restocked = settlement.restock(spark, f"{data_dir}/sf0.001").filter("restocked_units <> 0").select("product_id", "restocked_units")
+    assert same_rows(returned, restocked)
 
 
 def test_reconciliation_stream(spark, data_dir):
