@@ -30,5 +30,5 @@ def stream_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_rate_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Over-quota windows of the whole access log (the batch form of the rate-limit stream)."""
-    return rate_limits.flag_rate_limits(TableSet(spark, tables_dir).access_log)
+    """Over-quota windows of the access log, read as a stream and closed at its end."""
+    return rate_limits.stream_rate_limits(spark, tables_dir, scratch_path(spark, "rate-limits"))

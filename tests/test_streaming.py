@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bloomcart.operators import ingest
-from bloomcart.plans import settlement
+from bloomcart.plans import settlement, streaming_jobs
 from bloomcart.sources import TableSet
 from bloomcart.streaming import intake, order_status, rate_limits, reconciliation
 
@@ -114,30 +114,43 @@ def test_reconciliation_stream(spark, data_dir):
     assert same_rows(got, expect)
 
 
-def test_rate_limit_stream_emits_final_windows(spark):
+def made_up_hits():
     base = dt.datetime(2026, 5, 1, 10, 0, 0)
     hits = [("c1", base + dt.timedelta(seconds=i), "post", "/api/orders?x=1") for i in range(20)]
     hits += [("c2", base + dt.timedelta(seconds=i % 50), "GET", "/API/admin/login/") for i in range(12)]
     hits += [("c3", base + dt.timedelta(seconds=i % 60), "GET", "/api/products") for i in range(121)]
     hits += [("c4", base + dt.timedelta(seconds=i), "GET", "/apix") for i in range(200)]
-    schema = "client string, ts timestamp, method string, path string"
+    return hits
+
+
+def test_rate_limits_report_each_window_once(spark, tmp_path):
+    schema, out, ckpt = "client string, ts timestamp, method string, path string", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    hits, expected = made_up_hits(), {("c1", "write", 20), ("c2", "login", 12), ("c3", "api", 121)}
     log = spark.createDataFrame(hits, schema)
-    expect = {(r.client, r.rule, r.hits) for r in rate_limits.flag_rate_limits(log).collect()}
-    assert expect == {("c1", "write", 20), ("c2", "login", 12), ("c3", "api", 121)}
-    work = tempfile.mkdtemp(prefix="rate-")
-    src = os.path.join(work, "src")
-    split_files(log, "ts", 2, src)
-    # Hits far in the future move the watermark past every window above; windows closed by one
-    # batch's watermark are emitted by the next batch. Each rule keeps its own watermark (the
-    # query uses the smallest), so the late hits touch every rule, each far under its quota.
-    for i, days in enumerate((1, 2)):
-        late = spark.createDataFrame([("zz", base + dt.timedelta(days=days), "POST", "/api/admin/login"),
-                                      ("zz", base + dt.timedelta(days=days), "POST", "/api/orders")], schema)
-        late.coalesce(1).write.parquet(os.path.join(src, f"part99{i}"))
-    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(src + "/*")
-    q = (rate_limits.flag_rate_limits(stream, watermark="3 hours").writeStream.outputMode("append")
-         .format("memory").queryName("rate_flags").option("checkpointLocation", os.path.join(work, "ckpt"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = {(r.client, r.rule, r.hits) for r in spark.sql("select * from rate_flags").collect()}
-    assert got == expect
+    assert {(r.client, r.rule, r.hits) for r in rate_limits.flag_rate_limits(log).collect()} == expected
+
+    def run(rows, number):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "log" / f"part{number}"))
+        rate_limits.start_rate_limits(spark, f"{tmp_path}/log/*", log.schema, out, ckpt, max_files_per_trigger=1).awaitTermination()
+        return run_flags(spark, out)
+
+    newest = hits[0][1] + dt.timedelta(hours=2, minutes=58)
+    assert run(hits[::2], 0) == []             # a stop closes no window
+    assert run([("zz", newest, "GET", "/api")], 1) == []
+    assert run(hits[1::2], 2) == []            # nearly three hours late, yet counted
+    later = [("c9", newest + dt.timedelta(days=1, seconds=i % 50), "GET", "/api") for i in range(130)]
+    assert run(later, 3) == sorted(expected)   # no hit can reach the first windows any more
+    rate_limits.close_windows(spark, out, ckpt)
+    rate_limits.close_windows(spark, out, ckpt)
+    assert run_flags(spark, out) == sorted([*expected, ("c9", "api", 130)])
+    with pytest.raises(ValueError, match="closed"):
+        run([("zz", newest, "GET", "/api")], 4)
+
+
+def run_flags(spark, out):
+    return sorted((r.client, r.rule, r.hits) for r in rate_limits.reported_flags(spark, out).collect())
+
+
+def test_rate_limit_stream_equals_batch(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    assert same_rows(streaming_jobs.flag_rate_limits(spark, folder), rate_limits.flag_rate_limits(TableSet(spark, folder).access_log))
