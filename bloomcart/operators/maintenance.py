@@ -2,8 +2,7 @@
 returns the next snapshot (plain Parquet has no UPDATE or MERGE, so nothing is edited in place).
 
 Row rules are column expressions applied in order, so later rules see earlier results within a
-single projection. Only the two genuinely sequential edits run per group in pandas: unique slug
-assignment (per slug family) and type moves (per category, a fixed small dimension).
+single projection. Only the genuinely sequential edits run per group in pandas: type edits and type moves.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from bloomcart.functions.slug import slug_root, slugify, slugify_text
+from bloomcart.functions.slug import slugify, slugify_text
 from bloomcart.operators.ordering import with_position
 from bloomcart.operators.orders import running_before
 from bloomcart.sources.schemas import PRODUCTS
@@ -25,52 +24,6 @@ from bloomcart.sources.tables import conform
 from bloomcart.session import checkpoint_root
 
 
-# ---------------------------------------------------------------- unique slugs
-
-def _fold_family(incoming: pd.DataFrame, existing: pd.DataFrame) -> pd.DataFrame:
-    """Sequentially give each incoming row of one slug family the first free candidate."""
-    owner = dict(zip(existing["slug"], existing["owner"]))
-    owned = {own: slug for slug, own in owner.items() if not pd.isna(own)}
-    next_n: dict[str, int] = {}
-    out_seq, out_slug = [], []
-    for seq, base, own in incoming.sort_values("seq")[["seq", "base", "owner"]].itertuples(index=False):
-        n = next_n.get(base, 1)
-        held = owned.get(own) if own is not None and not pd.isna(own) else None
-        if held is not None and owner.get(held) == own and (held == base or held.startswith(base + "-")):
-            tail = held[len(base) + 1:]
-            if held == base or (tail.isdigit() and tail == str(int(tail)) and 1 < int(tail) < n):
-                n = int(tail or 1)  # earlier rows skipped the slug that this one already has
-        while True:
-            cand = base if n == 1 else f"{base}-{n}"
-            holder = owner.get(cand, None)
-            if cand not in owner or (own is not None and not pd.isna(own) and holder == own):
-                break
-            n += 1
-        next_n[base] = max(n, next_n.get(base, 1))
-        owner[cand] = -1 - int(seq)  # taken by an incoming row
-        out_seq.append(int(seq))
-        out_slug.append(cand)
-    return pd.DataFrame({"seq": out_seq, "slug": out_slug})
-
-
-def assign_slugs(incoming: DataFrame, existing: DataFrame, fallback: str = "produs") -> DataFrame:
-    """Unique slugs for incoming rows ``(seq, text[, owner])`` against ``existing (slug[, owner])``.
-
-    The base is ``slugify(text)``; each row, in seq order, takes the first of base, base-2,
-    base-3, ... that no existing row (other than its own ``owner``) and no earlier incoming row
-    holds. Two candidates can only collide when their slugs share a root (the slug without
-    trailing '-<digits>' groups), so rows are folded per root family, in parallel across
-    families."""
-    inc = incoming.select("seq", slugify(F.col("text"), fallback).alias("base"),
-                          (F.col("owner") if "owner" in incoming.columns else F.lit(None)).cast("bigint").alias("owner"))
-    inc = inc.withColumn("root", slug_root("base"))
-    ex = existing.select("slug", (F.col("owner") if "owner" in existing.columns else F.lit(None))
-                         .cast("bigint").alias("owner")).withColumn("root", slug_root("slug"))
-    ex = ex.join(inc.select("root").distinct(), "root", "left_semi")
-    return inc.groupBy("root").cogroup(ex.groupBy("root")).applyInPandas(
-        lambda a, b: _fold_family(a, b), "seq bigint, slug string")
-
-
 # ---------------------------------------------------------------- upsert and patch
 
 def last_per_key(changes: DataFrame, key: str | Sequence[str], order: str = "seq") -> DataFrame:

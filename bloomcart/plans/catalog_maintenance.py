@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bloomcart.operators import audit, catalog_edits as E, content, ingest, maintenance as M, shop_rules as R
 from bloomcart.operators.edit_replay import apply_edits
 from bloomcart.operators.ordering import with_position
+from bloomcart.operators.slugs import assign_slugs as assign_unique_slugs
 from bloomcart.session import checkpoint_root, scratch_path
 from bloomcart.sources import TableSet, load_table as _load_table
 from bloomcart.sources.schemas import PRODUCTS
@@ -65,7 +66,7 @@ def apply_product_feed(products: DataFrame, categories: DataFrame, product_feed:
         updates.filter(F.col("slug").isNotNull()).select("seq", F.col("slug").alias("text"),
                                                          F.col("product_id").alias("owner")))
     # Slugs feed both the updates and the creates: pin them once.
-    slugs = M.assign_slugs(slug_requests, products.select("slug", F.col("id").alias("owner"))).checkpoint(eager=True)
+    slugs = assign_unique_slugs(slug_requests, products.select("slug", F.col("id").alias("owner"))).checkpoint(eager=True)
 
     feed_cols = list(M.FEED_COLUMNS)
     upd = updates.join(slugs.withColumnRenamed("slug", "_new_slug"), "seq", "left").select(
@@ -110,7 +111,7 @@ def assign_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unique slugs for the feed's valid new products."""
     t = TableSet(spark, tables_dir)
     incoming = creates_for_slugs(ingest.normalize_product_feed(t.product_feed))
-    return M.assign_slugs(incoming, t.products.select("slug"))
+    return assign_unique_slugs(incoming, t.products.select("slug"))
 
 
 def import_product_feed(spark: SparkSession, tables_dir: str, as_of: str, out_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from bloomcart.functions.slug import slugify_text
 from bloomcart.operators import maintenance as M, shop_rules as R
 from bloomcart.operators.content import restore_diacritics
+from bloomcart.operators.slugs import assign_slugs
 from shop_rows import T0, categories_df, product, products_df, types_df
 
 
@@ -17,15 +19,34 @@ def test_slug_text():
 def test_unique_slugs(spark):
     inc = spark.createDataFrame([(1, "x"), (2, "x"), (3, "x-2"), (4, "Y"), (5, "ăăă")], "seq bigint, text string")
     ex = spark.createDataFrame([("x",), ("x-3",), ("y-2",), ("aaa",)], "slug string")
-    got = {r.seq: r.slug for r in M.assign_slugs(inc, ex).collect()}
+    got = {r.seq: r.slug for r in assign_slugs(inc, ex).collect()}
     assert got == {1: "x-2", 2: "x-4", 3: "x-2-2", 4: "y", 5: "aaa-2"}
     assert len(set(got.values())) == 5
 
 
+def test_slugs_equal_the_sequential_rule(spark):
+    """Made-up names that ask for one another's numbers, some of them from products that hold a slug already."""
+    rng = random.Random(11)
+    names = ["a", "a", "a", "b", "b-2", "b-2-2", "c", "c-3", "d", "d-01", "e", "e-1", "f", "produs", "-"]
+    slugs = rng.sample([*{f"{n}{s}" for n in "abcdef" for s in ("", "-2", "-3", "-5", "-2-2", "-01", "-x")}], 25)
+    existing = {slug: owner if owner % 2 else None for owner, slug in enumerate(slugs)}
+    incoming = [(seq, rng.choice(names), rng.choice([*range(1, 25, 2)]) if seq % 7 == 0 else None) for seq in range(400)]
+    holder, expected = dict(existing), {}
+    for seq, text, owner in incoming:
+        base, n = slugify_text(text), 1
+        while (slug := base if n == 1 else f"{base}-{n}") in holder and (owner is None or holder[slug] != owner):
+            n += 1
+        holder[slug], expected[seq] = "incoming", slug
+    rng.shuffle(incoming)
+    found = assign_slugs(spark.createDataFrame(incoming, "seq long, text string, owner long"),
+                         spark.createDataFrame(list(existing.items()), "slug string, owner long")).collect()
+    assert len(found) == len(expected) and {r.seq: r.slug for r in found} == expected
+
+
 def test_unique_slug_ignores_own(spark):
     inc = spark.createDataFrame([(1, "x", 7)], "seq bigint, text string, owner bigint")
     ex = spark.createDataFrame([("x", 7), ("x-2", 8)], "slug string, owner bigint")
-    assert M.assign_slugs(inc, ex).first().slug == "x"
+    assert assign_slugs(inc, ex).first().slug == "x"
 
 
 def test_natural_order_and_suffixes(spark):

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from bloomcart.operators import catalog, ingest, maintenance, payments
+from bloomcart.operators import catalog, ingest, maintenance, payments, slugs
 from bloomcart.operators.content import sanitize
 from bloomcart.operators.pages import apply_page_overrides
 from bloomcart.streaming import intake
@@ -47,7 +47,7 @@ def test_every_failing_item_is_reported(spark):
 def test_a_row_may_keep_its_own_slug(spark):
     existing = spark.createDataFrame([("x", 1), ("x-2", 2), ("x-3", 3)], "slug string, owner long")
     incoming = spark.createDataFrame([(1, "x", None), (2, "x", 2)], "seq long, text string, owner long")
-    assert {r.seq: r.slug for r in maintenance.assign_slugs(incoming, existing).collect()} == {1: "x-4", 2: "x-2"}
+    assert {r.seq: r.slug for r in slugs.assign_slugs(incoming, existing).collect()} == {1: "x-4", 2: "x-2"}
 
 
 def test_block_order_of_a_large_table(spark):
