@@ -4,7 +4,9 @@ of customer, mailbox and chat messages.
 
 Order state is a fold: guards make event order matter, so the latest event alone is not
 enough. Events of one order are gathered in arrival order and folded with Spark's
-``aggregate`` higher-order function, which stays on the JVM.
+``aggregate`` higher-order function, which stays on the JVM. An order with very many events is cut into
+slices: what a slice does to an order depends only on the few states that guards tell apart, so the slices' effects
+are found in parallel and then put together.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import Window
 
 from bloomcart.functions.money import cents_to_lei, lei_to_cents_half_up, ro_price_label
 from bloomcart.functions.text import js_trim, to_number
+from bloomcart.operators.ordering import with_position
+from bloomcart.session import checkpoint_root
 
 # Processor status codes by outcome; any other code, or none, is a failure.
 PAID_CODES = (3, 5)
@@ -96,8 +100,17 @@ STATE = ("struct<status:string,paid_at:timestamp,payment_ref:string,awb:string,r
          "out:array<struct<event_id:bigint,source:string,from_status:string,to_status:string,restock:boolean>>>")
 
 
-def _status_step(method: Column):
-    """Fold step applying one event to an order's state and logging it when it applied."""
+SLICE_EVENTS = 4096  # events of one order that are folded together
+EVENT_FIELDS = ("ts", "event_id", "source", "kind", "payment_ref", "status", "awb")
+
+# Stand for the status, reference or AWB, and the payment time, that an order had before a slice.
+AS_BEFORE, PAID_BEFORE_MICROS = "\0", -1
+# Guards only tell these states apart; any other status takes the place of AS_BEFORE.
+GUARDED = ("pending", *RESTOCK_STATUSES, AS_BEFORE)
+
+
+def _status_step(method: Column, log: bool = True):
+    """Fold step applying one event to an order's state and, with ``log``, logging it when it applied."""
 
     def step(s: Column, e: Column) -> Column:
         st = s["status"]
@@ -124,7 +137,7 @@ def _status_step(method: Column):
                    ~ref.eqNullSafe(s["payment_ref"]) | ~awb.eqNullSafe(s["awb"]) | restock)
         entry = F.struct(e["event_id"].alias("event_id"), e["source"].alias("source"), st.alias("from_status"),
                          status.alias("to_status"), restock.alias("restock"))
-        out = F.when(changed, F.concat(s["out"], F.array(entry))).otherwise(s["out"])
+        out = F.when(changed, F.concat(s["out"], F.array(entry))).otherwise(s["out"]) if log else s["out"]
         return F.struct(status.alias("status"), paid_at.alias("paid_at"), ref.alias("payment_ref"),
                         awb.alias("awb"), (s["restocks"] + restock.cast("int")).alias("restocks"),
                         out.alias("out"))
@@ -132,37 +145,68 @@ def _status_step(method: Column):
     return step
 
 
+def _state(status: Column, paid_at: Column, payment_ref: Column, awb: Column, restocks: Column | None = None) -> Column:
+    return F.struct(status.alias("status"), paid_at.alias("paid_at"), payment_ref.alias("payment_ref"), awb.alias("awb"),
+                    (F.lit(0) if restocks is None else restocks).alias("restocks"), F.array().alias("out")).cast(STATE)
+
+
+def _after_slice(before: Column, effects: Column) -> Column:
+    """The state after a slice with these ``effects``, one for each guarded status, without and with a payment time."""
+    row = F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, GUARDED)), before["status"]), F.lit(0)), F.lit(len(GUARDED)))
+    effect = F.element_at(effects, (2 * row - F.when(before["paid_at"].isNull(), 1).otherwise(0)).cast("int"))
+
+    def text(name: str) -> Column:
+        return F.when(effect[name] == AS_BEFORE, before[name]).otherwise(effect[name])
+
+    paid_at = F.when(F.unix_micros(effect["paid_at"]) == PAID_BEFORE_MICROS, before["paid_at"]).otherwise(effect["paid_at"])
+    return _state(text("status"), paid_at, text("payment_ref"), text("awb"), before["restocks"] + effect["restocks"])
+
+
+def _busy_orders(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Slices of the events of orders with very many, each with the order's state before it (``first``)."""
+    order = [F.col(c) for c in ("order_id", "ts", "event_id", "source")]
+    slices = with_position(events, order, "_at").groupBy("order_id", F.floor(F.col("_at") / SLICE_EVENTS).alias("slice")).agg(
+        F.array_sort(F.collect_list(F.struct(*EVENT_FIELDS))).alias("events")).join(stored, "order_id")
+    kept, paid = F.lit(AS_BEFORE), F.timestamp_micros(F.lit(PAID_BEFORE_MICROS))
+    starts = F.array(*[_state(F.lit(status), at, kept, kept) for status in GUARDED for at in (F.lit(None).cast("timestamp"), paid)])
+    effects = slices.select("order_id", "first", "slice", F.transform(starts, lambda start: F.aggregate(
+        "events", start, _status_step(F.col("payment_method"), log=False))).alias("effects"))
+    chained = effects.groupBy("order_id").agg(F.first("first").alias("first"), F.array_sort(F.collect_list(F.struct("slice", "effects"))).alias("all"))
+    # Each step adds the state before a slice to the list and carries on the one after it.
+    listed = F.aggregate("all", F.struct(F.col("first").alias("now"), F.array().cast(f"array<struct<slice:bigint,first:{STATE}>>").alias("befores")),
+                         lambda acc, x: F.struct(_after_slice(acc["now"], x["effects"]).alias("now"), F.concat(
+                             acc["befores"], F.array(F.struct(x["slice"].alias("slice"), acc["now"].alias("first")))).alias("befores")))
+    befores = chained.select("order_id", F.element_at("all", -1)["slice"].alias("final"), F.explode(listed["befores"]).alias("b"))
+    return slices.drop("first").join(befores.select("order_id", "final", "b.*"), ["order_id", "slice"]).select(
+        "order_id", "payment_method", "first", "events", (F.col("slice") == F.col("final")).alias("last"))
+
+
 def replay_orders(shop_orders: DataFrame, events: DataFrame) -> DataFrame:
     """Fold each order's events in arrival order (ts, event_id) from its stored state.
 
-    Returns one row per stored order with the final state and ``out``, the applied events.
-
-    Every event is idempotent (applied twice in a row, the second changes nothing), so an
-    event equal in content to the order's previous event is dropped before the events are
-    gathered; a flood of repeated notifications for one order collapses to one."""
-    content = ["source", "kind", "payment_ref", "status", "awb"]
-    w = Window.partitionBy("order_id").orderBy("ts", "event_id")
-    same = F.lag("event_id").over(w).isNotNull()
-    for c in content:
-        same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-    events = events.withColumn("_repeat", same).filter(~F.col("_repeat")).drop("_repeat")
-    ev = events.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(
-        "ts", "event_id", "source", "kind", "payment_ref", "status", "awb"))).alias("_ev"))
-    o = shop_orders.select(F.col("id").alias("order_id"), "payment_method", "status", "paid_at",
-                           "payment_ref", "awb").join(ev, "order_id", "left")
-    init = F.struct(F.col("status"), F.col("paid_at"), F.col("payment_ref"), F.col("awb"),
-                    F.lit(0).alias("restocks"),
-                    F.array().cast("array<struct<event_id:bigint,source:string,from_status:string,"
-                                   "to_status:string,restock:boolean>>").alias("out")).cast(STATE)
-    folded = o.select("order_id", F.aggregate(F.coalesce("_ev", F.array()), init,
-                                              _status_step(F.col("payment_method"))).alias("_s"))
-    return folded.select("order_id", F.col("_s.status").alias("status"), F.col("_s.paid_at").alias("paid_at"),
-                         F.col("_s.payment_ref").alias("payment_ref"), F.col("_s.awb").alias("awb"),
-                         F.col("_s.restocks").alias("restock_count"), F.col("_s.out").alias("out"))
+    Returns one row per stored order with the state and the ``out`` list of applied events; an order with more than
+    SLICE_EVENTS events has one row per slice, of which the ``last`` holds its final state."""
+    checkpoint_root(shop_orders.sparkSession)
+    events = events.select("order_id", *EVENT_FIELDS).checkpoint(eager=True)
+    stored = shop_orders.select(F.col("id").alias("order_id"), "payment_method", _state(
+        *[F.col(c) for c in ("status", "paid_at", "payment_ref", "awb")]).alias("first"))
+    busy = events.groupBy("order_id").count().where(F.col("count") > SLICE_EVENTS).select("order_id").checkpoint(eager=True)
+    some_busy = not busy.isEmpty()
+    calm = events.join(busy, "order_id", "left_anti") if some_busy else events
+    rows = (stored.join(busy, "order_id", "left_anti") if some_busy else stored).join(
+        calm.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(*EVENT_FIELDS))).alias("events")), "order_id", "left") \
+        .withColumn("last", F.lit(True))
+    if some_busy:
+        rows = rows.unionByName(_busy_orders(stored, events.join(busy, "order_id", "left_semi")))
+    folded = rows.select("order_id", "last", F.aggregate(F.coalesce("events", F.array()), F.col("first"),
+                                                         _status_step(F.col("payment_method"))).alias("_s"))
+    return folded.select("order_id", "_s.status", "_s.paid_at", "_s.payment_ref", "_s.awb", F.col("_s.restocks").alias("restock_count"),
+                         "_s.out", "last")
 
 
 def settled_orders(replayed: DataFrame) -> DataFrame:
-    return replayed.drop("out")
+    """The final state of every order."""
+    return replayed.where("last").drop("out", "last")
 
 
 def status_transitions(replayed: DataFrame) -> DataFrame:

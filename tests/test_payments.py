@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -92,6 +93,24 @@ def test_admin_refund_after_cancel_restocks_once(spark):
     assert final["d"].restock_count == 1 and [x[-1] for x in trans] == [True, False]
 
 
+def test_busy_orders_are_replayed_in_slices(spark, monkeypatch):
+    """Made-up orders with many events, cut into short slices, against one fold of all events."""
+    rng = random.Random(8)
+    o = orders_df(spark, [(f"o{i}", f"CMD-{i}", rng.choice(["card", "cod"]), rng.choice(["pending", "shipped"])) for i in range(12)])
+    pay, adm = [], []
+    for i in range(600):
+        order = min(rng.randrange(16), rng.randrange(16))
+        if rng.random() < 0.5:
+            pay.append((2 * i, t(rng.randrange(300)), body(f"CMD-{order}", rng.choice([3, 8, 12]), 35, rng.choice([None, f"n{i}"]))))
+        else:
+            adm.append((2 * i + 1, t(rng.randrange(300)), f"o{order}", rng.choice([None, "pending", "paid", "cancelled", "refunded"]),
+                        rng.choice([" ", f"awb{i}"])))
+    whole = replay(spark, o, pay, adm)
+    for size in (7, 50):
+        monkeypatch.setattr(P, "SLICE_EVENTS", size)
+        assert replay(spark, o, pay, adm) == whole
+
+
 def test_restock_units(spark):
     trans = spark.createDataFrame([("o1", True), ("o1", True), ("o2", False)], "order_id string, restock boolean")
     lines = spark.createDataFrame([(1, "o1", 10, "x", 1, 2, 2), (2, "o1", 11, "y", 1, 5, 5), (3, "o2", 10, "x", 1, 7, 7),
