@@ -276,12 +276,13 @@ def _fan_out(triggers: DataFrame, admin_email: str) -> DataFrame:
 def order_messages(orders: DataFrame, lines: DataFrame, reason: str, admin_email: str) -> DataFrame:
     """Messages for orders (order_id, order_number, customer_email, total_cents) with their lines
     (order_id, product_name, quantity, line_cents, line order)."""
-    per = lines.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct(
-        "line_order", "product_name", "quantity", "line_cents"))).alias("_l"))
-    o = orders.join(per, "order_id", "left")
+    line = F.when(F.col("line_order").isNotNull(), F.struct("line_order", "product_name", "quantity", "line_cents"))
+    # Joined first, so only lines of these orders are gathered.
+    o = orders.join(lines, "order_id", "left").groupBy("order_id", "order_number", "customer_email", "total_cents").agg(
+        F.array_sort(F.collect_list(line)).alias("_l"))
     subject = F.concat(F.lit("Comanda "), F.col("order_number"), F.lit(" — " + reason))
     body = F.concat_ws("\n", F.concat(F.lit("Comanda "), F.col("order_number")),
-                       _lines_text(F.coalesce("_l", F.array())),
+                       _lines_text(F.col("_l")),
                        F.concat(F.lit("Total: "), ro_price_label("total_cents")))
     trig = o.select(F.lit("order").alias("kind"), F.col("order_number").alias("source_key"), "customer_email",
                     subject.alias("subject"), body.alias("body"))

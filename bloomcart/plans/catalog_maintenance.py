@@ -102,9 +102,12 @@ def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.audit_constraints(t.categories, t.product_types, t.products, t.shop_orders, t.order_lines)
 
 
-def normalize_product_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Checked and typed product feed rows."""
-    return ingest.normalize_product_feed(TableSet(spark, tables_dir).product_feed)
+def normalize_product_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Checked and typed product feed rows. Writes ``normalized`` and ``quarantine``, the invalid rows."""
+    out_dir = out_dir or scratch_path(spark, "normalized-feed")
+    rows = write_snapshots(spark, out_dir, {"normalized": ingest.normalize_product_feed(TableSet(spark, tables_dir).product_feed)})["normalized"]
+    write_snapshots(spark, out_dir, {"quarantine": rows.where("not valid").select("seq", "product_id", "errors")})
+    return rows
 
 
 def assign_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:

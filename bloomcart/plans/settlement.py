@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bloomcart.operators import ingest, leads, orders, payments, reports
 from bloomcart.plans.checkout import checkout
-from bloomcart.session import scratch_path
+from bloomcart.session import checkpoint_root, scratch_path
 from bloomcart.sources import TableSet
 from bloomcart.sources.tables import write_snapshot, write_snapshots
 
@@ -69,18 +69,12 @@ def settle_payments(spark: SparkSession, tables_dir: str, admin_email: str = "ad
     write_snapshots(spark, out_dir, {
         "shop_orders": t.shop_orders.drop("status", "paid_at", "payment_ref", "awb").join(final, "id").select(
             *t.shop_orders.columns),
-        "products": with_stock(t.products, payments.restock(changes, t.order_lines, t.products)),
+        "products": orders.with_stock(t.products, payments.restock(changes, t.order_lines, t.products)),
         "status_changes": changes,
         "outbox": paid_messages(replayed, t.shop_orders, t.order_lines, admin_email)})
     return settled
 
 
-def with_stock(products: DataFrame, positions: DataFrame) -> DataFrame:
-    """Products with the stock of ``positions`` (product_id, stock)."""
-    stock = positions.select(F.col("product_id").alias("id"), F.col("stock").cast("int"))
-    return products.drop("stock").join(stock, "id").select(*products.columns)
-
-
 def replay_order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every applied status or AWB change, with restock marks."""
     return payments.status_transitions(_replayed(TableSet(spark, tables_dir)))
@@ -93,14 +87,15 @@ def restock(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     out_dir = out_dir or scratch_path(spark, "restock")
     back = write_snapshots(spark, out_dir, {"restocked": payments.restock(
         payments.status_transitions(_replayed(t)), t.order_lines, t.products)})["restocked"]
-    write_snapshots(spark, out_dir, {"products": with_stock(t.products, back)})
+    write_snapshots(spark, out_dir, {"products": orders.with_stock(t.products, back)})
     return back
 
 
 def stock_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock per product after a checkout batch and the restocks of settled orders."""
     t = TableSet(spark, tables_dir)
-    valid = ingest.validate_orders(t.order_requests).where("status = 'valid'")
+    checkpoint_root(spark)
+    valid = ingest.validate_orders(t.order_requests).checkpoint(eager=True).where("status = 'valid'")
     _, stock = orders.allocate_stock(orders.price_order_lines(valid, t.products), valid, t.products)
     back = payments.restock(payments.status_transitions(_replayed(t)), t.order_lines, t.products)
     j = stock.join(back.select("product_id", "restocked_units"), "product_id")
