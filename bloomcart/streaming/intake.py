@@ -1,6 +1,6 @@
-"""Checkout intake as a stream: de-duplicate by request id across micro-batches and restarts,
-validate, send valid requests to the intake table and invalid ones to quarantine; spam is
-recorded only as a decision, never stored."""
+"""Checkout intake as a stream: validate each request once, send valid requests to the intake table and
+invalid ones to quarantine; spam is recorded only as a decision, never stored. The written decisions tell
+which requests were seen before, across micro-batches and restarts, so the stream keeps no state."""
 
 from __future__ import annotations
 
@@ -10,23 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomcart.operators import ingest
-from bloomcart.streaming.sinks import read_sink, run_available, state_on_disk, stream_files, write_batch
+from bloomcart.streaming.sinks import not_yet_written, read_sink, run_available, stream_files, write_batch
 
 DECISIONS_SCHEMA = "request_id bigint, status string, errors array<string>, batch_id bigint"
 
 
-def intake_stream(requests: DataFrame) -> DataFrame:
-    """Checked, de-duplicated request stream. The state store keeps every request id, so requests may
-    arrive in any order and however late."""
-    return ingest.check_order_requests(requests.dropDuplicates(["request_id"]))
-
-
 def start_intake(spark: SparkSession, source_dir: str, schema, out_dir: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
-    stream = intake_stream(stream_files(spark, source_dir, schema, max_files_per_trigger))
+    stream = stream_files(spark, source_dir, schema, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        new = not_yet_written(batch, out_dir, "decisions", "request_id", batch_id)
+        batch = ingest.check_order_requests(new).persist()
         write_batch(batch.filter(F.col("status") == "valid").drop("errors", "status"), out_dir, "intake", batch_id)
         write_batch(batch.filter(F.col("status") == "invalid").select("request_id", "ts", "errors"),
                     out_dir, "quarantine", batch_id)
@@ -35,14 +30,12 @@ def start_intake(spark: SparkSession, source_dir: str, schema, out_dir: str, che
 
     w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    with state_on_disk(spark):
-        return w.start()
+    return w.start()
 
 
 def intake_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final decisions: one row per request id over all batches written."""
-    d = read_sink(spark, out_dir, "decisions", DECISIONS_SCHEMA)
-    return d.dropDuplicates(["request_id"]).select("request_id", "status", "errors")
+    return read_sink(spark, out_dir, "decisions", DECISIONS_SCHEMA).select("request_id", "status", "errors")
 
 
 def stream_order_intake(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bloomcart.sources.tables import is_folder, matching_files, write_batch_once
@@ -35,6 +36,23 @@ def read_sink(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
         raise
 
 
+def not_yet_written(batch: DataFrame, root: str, table: str, key: str, batch_id: int) -> DataFrame:
+    """One row of ``batch`` for each ``key`` that no earlier batch wrote to ``root/table``.
+
+    The written rows themselves remember the keys, so a stream needs no state that grows with them. Keys are given out
+    in order, so files whose key range lies outside the batch's are skipped by their statistics. Later batches and this
+    one are left out, so a retried batch finds the same rows again."""
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates([key])
+    if not matching_files(spark, f"{root}/{table}/stream=*/batch_id=*"):
+        return batch
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    kind = batch.schema[key].dataType.simpleString()
+    written = read_sink(spark, root, table, f"{key} {kind}, batch_id bigint").where(F.col("batch_id") < batch_id)
+    written = written.where(F.col(key).between(low, high) | F.col(key).isNull()).select(F.col(key).alias("_written"))
+    return batch.join(written, F.col(key).eqNullSafe(F.col("_written")), "left_anti")
+
+
 def run_available(query: StreamingQuery) -> None:
     """Block until an ``availableNow`` query has processed everything, re-raising failures."""
     query.awaitTermination()

@@ -114,6 +114,19 @@ def test_reconciliation_stream(spark, data_dir):
     assert same_rows(got, expect)
 
 
+def test_repeated_events_are_reconciled_once_without_state(spark, data_dir, tmp_path):
+    orders, out = TableSet(spark, f"{data_dir}/sf0.001").shop_orders, str(tmp_path / "out")
+    schema = "event_id long, ts timestamp, body string"
+    moment = dt.datetime(2026, 5, 1)
+    for run, ids in enumerate([[2, 4, 4, None], [4, 100, None], [2, 50, 100, 102]]):  # made-up notifications
+        spark.createDataFrame([(i, moment, "{}") for i in ids], schema).coalesce(1).write.parquet(f"{tmp_path}/log/part{run}")
+        reconciliation.start_reconciliation(spark, f"{tmp_path}/log/*", spark.read.parquet(f"{tmp_path}/log/part{run}").schema, orders, out,
+                                            f"{tmp_path}/ckpt").awaitTermination()
+    found = [row.event_id for row in spark.read.parquet(f"{out}/results").collect()]
+    assert sorted(found, key=repr) == sorted([None, 2, 4, 50, 100, 102], key=repr)
+    assert not os.path.exists(f"{tmp_path}/ckpt/state")
+
+
 def made_up_hits():
     base = dt.datetime(2026, 5, 1, 10, 0, 0)
     hits = [("c1", base + dt.timedelta(seconds=i), "post", "/api/orders?x=1") for i in range(20)]
