@@ -31,14 +31,14 @@ GNU = {"agpl-3": gnu_notice(r"gnu affero general public licen[sc]e|gnu agpl|agpl
 
 #: Identifier of every known sentence: a regular expression over the whole normalised sentence.
 SENTENCES = {
-    "mit": GRANTED + r"mit( open source)? licen[sc]e",
+    "mit": GRANTED + r"mit( open source)?( licen[sc]e)?",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files .*?",
     "as-is": r"the software is provided as is without warranty of any kind .*?",
     "notice-kept": r"the above copyright notice and this permission notice .*?shall be included in all copies or substantial portions of the software",
-    "isc": GRANTED + r"isc licen[sc]e",
+    "isc": GRANTED + r"isc( licen[sc]e)?",
     "isc-grant": r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted "
                  r"provided that the above copyright notice and this permission notice appear in all copies",
-    "apache-2": GRANTED + r"apache licen[sc]e( version)? 2 0( the licen[sc]e)?",
+    "apache-2": GRANTED + r"apache( licen[sc]e)?( version)? v?2( 0)?( (the )?licen[sc]e)?",
     "apache-2-use": r"you may not use this file except in compliance with the licen[sc]e",
     **{f"{name}-later": pattern + LATER for name, pattern in GNU.items()},
     **GNU,
@@ -51,10 +51,17 @@ SENTENCES = {
     "cc-by-4": r"(this work is )?(released|licensed|available) under (a |the )?(cc by|creative commons attribution) 4 0( international)?( licen[sc]e)?",
     "bsd": r"redistribution and use in source and binary forms with or without modification are permitted .*?",
     "bsd-no-endorsement": r"neither the name .*? may be used to endorse or promote products .*?",
+    "bsd-3-named": GRANTED + r"((new|modified|revised|3 clause|three clause) bsd|bsd (3|three) clause)( licen[sc]e)?",
+    "bsd-2-named": GRANTED + r"((simplified|freebsd|2 clause|two clause) bsd|bsd (2|two) clause)( licen[sc]e)?",
+    "unlicense": rf"{GRANTED}unlicense|this is free and unencumbered software released into the public domain",
     "public-domain": r"this (work|software|file) is (dedicated to|in) the public domain",
     "all-rights": r"(copyright (?:(?!copyright).)*?)?all rights reserved",
 }
 
+#: Says in other words what a known sentence says, or adds nothing to it: pattern and replacement.
+REWORDED = [(r"(?<![^|\n])spdx license identifier[ |]", "licensed under "),
+            (r"[ |](see|refer to) (the )?(accompanying |included |enclosed )?(licen[sc]e|copying)\b[^|\n]*", "")]
+
 #: License and the identifiers that state it, in order of precedence; ``,`` follows every identifier
 #: and others may stand between them.
 RULES = [
@@ -79,6 +86,9 @@ RULES = [
     ("BSD-3-Clause", ["bsd", "bsd-no-endorsement"]),
     ("BSD-2-Clause", ["all-rights", "bsd"]),
     ("BSD-2-Clause", ["bsd"]),
+    ("BSD-3-Clause", ["bsd-3-named"]),
+    ("BSD-2-Clause", ["bsd-2-named"]),
+    ("Unlicense", ["unlicense"]),
     ("Public-Domain", ["public-domain"]),
     ("Proprietary", ["all-rights"]),
 ]
@@ -103,6 +113,8 @@ def sentences(text: Column) -> Column:
 def sentence_ids(found: Column) -> Column:
     """Identifiers of the known ones among normalised sentences, in text order. A known sentence starts
     and ends where a sentence does or may."""
+    for pattern, replacement in REWORDED:
+        found = F.regexp_replace(found, pattern, replacement)
     for identifier, pattern in SENTENCES.items():
         found = F.regexp_replace(found, rf"(?<![^|\n])(?:{pattern.replace(' ', '[ |]')})(?![^|\n])", f"\n#{identifier}\n")
     return F.regexp_extract_all(found, F.lit("#([a-z0-9-]+)"), F.lit(1))
@@ -110,7 +122,7 @@ def sentence_ids(found: Column) -> Column:
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id``, the ``sentence_ids`` found in the text and the ``licenses`` they state, in order
-    of precedence and each once. A null or empty text has none; repeated rows are each scanned;
+    of precedence and each once. Reserved rights mean ``Proprietary`` only where no license is granted. A null or empty text has none; repeated rows are each scanned;
     other columns are ignored."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = documents.select(F.col("doc_id").cast("long").alias("doc_id"), sentence_ids(sentences(text)).alias("sentence_ids"))
@@ -123,7 +135,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             "doc_id", "sentence_ids", F.regexp_replace("_rest", pattern, kept).alias("_rest"),
             F.when(F.col("_rest").rlike(pattern), F.array_append("_licenses", F.lit(license_name)))
             .otherwise(F.col("_licenses")).alias("_licenses"))
-    return scanned.select("doc_id", "sentence_ids", F.array_distinct("_licenses").alias("licenses"))
+    stated = F.array_distinct("_licenses")
+    granted = F.array_remove(stated, "Proprietary")
+    return scanned.select("doc_id", "sentence_ids", F.when(F.size(granted) > 0, granted).otherwise(stated).alias("licenses"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -162,7 +162,22 @@ def test_license_rules_claim_their_sentences(spark):
     texts = ["Released under the MIT License.", "Hi! Licensed under the Apache License, Version 2.0\nAll rights reserved.",
              "Licensed under the GNU GPL v3. Or any later version.", "We love licenses."]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
-    assert [r.licenses for r in found] == [["MIT"], ["Apache-2.0", "Proprietary"], ["GPL-3.0-or-later"], []]
+    assert [r.licenses for r in found] == [["MIT"], ["Apache-2.0"], ["GPL-3.0-or-later"], []]
+
+
+def test_short_license_statements(spark):
+    expected = {  # made-up headers and project descriptions
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"], "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0-or-later"], "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details": ["MIT"],
+        "Released under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "All rights reserved. Licensed under the MIT License.": ["MIT"], "Copyright 2020 A. Person. All rights reserved.": ["Proprietary"],
+        "Tickets are available under the bridge. See the license plate.": []}
+    table = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {row.doc_id: row.licenses for row in licenses.scan_licenses(table).collect()}
+    assert {text: found[i] for i, text in enumerate(expected)} == expected
 
 
 def test_wrapped_license_notices(spark):
