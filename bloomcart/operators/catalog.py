@@ -353,17 +353,26 @@ def quick_filters(product_types: DataFrame, categories: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- add-ons and facets
 
+OFFER = ["cat_slug", "excluded", "named"]  # what decides on a product's extras
+
+
 def resolve_addons(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Extras offered with each visible product, ranked by price, name and id.
 
     Candidates are active add-ons in the product's category scope (NULL scope: everywhere; an
     empty scope: nowhere) minus the product's exclusions, plus every active product named in
-    its explicit list (exclusions never remove those)."""
+    its explicit list (exclusions never remove those).
+
+    Products of one category with equal exclusions and equal explicit lists share their extras, so those are found
+    and ranked once for each such class, and products join the finished list."""
     cats = categories.select(F.col("id").alias("category_id"), F.col("slug").alias("cat_slug"))
-    p = visible(products).join(F.broadcast(cats), "category_id").select(
-        F.col("id").alias("product_id"), "cat_slug",
-        F.coalesce("addon_exclude_slugs", F.array().cast("array<string>")).alias("_excl"),
-        F.coalesce("addon_slugs", F.array().cast("array<string>")).alias("_expl"))
+
+    def listed(column: str) -> Column:
+        return F.array_sort(F.array_distinct(F.coalesce(column, F.array().cast("array<string>"))))
+
+    p = visible(products).join(cats, "category_id").select(
+        F.col("id").alias("product_id"), "cat_slug", listed("addon_exclude_slugs").alias("excluded"), listed("addon_slugs").alias("named"))
+    classes = p.select(*OFFER).distinct()
     active = products.filter(F.col("is_active")).select(
         F.col("id").alias("addon_id"), F.col("slug").alias("addon_slug"), "is_addon", "addon_scope",
         F.col("price_cents").alias("_price"), F.col("name").alias("_name"))
@@ -374,15 +383,11 @@ def resolve_addons(products: DataFrame, categories: DataFrame) -> DataFrame:
     scope = active.filter(F.col("is_addon")).select(
         *details, "addon_slug", F.explode(F.coalesce("addon_scope", all_slugs)).alias("cat_slug")).dropDuplicates(
         ["addon_id", "cat_slug"])
-    by_scope = p.join(scope, "cat_slug").filter(~F.array_contains("_excl", F.col("addon_slug"))) \
-        .select("product_id", *details)
-    # Very many products name the same few extras: look each name up once, so that the lookup stays small.
-    wanted = p.select("product_id", F.explode("_expl").alias("addon_slug"))
-    named = wanted.select("addon_slug").distinct().join(active.select("addon_slug", *details), "addon_slug")
-    explicit = wanted.join(named, "addon_slug").select("product_id", *details)
-    ranked = by_scope.unionByName(explicit).dropDuplicates(["product_id", "addon_id"])
-    w = Window.partitionBy("product_id").orderBy("_price", "_name", "addon_id")
-    return ranked.select("product_id", "addon_id", F.row_number().over(w).cast("int").alias("rank"))
+    by_scope = classes.join(scope, "cat_slug").filter(~F.array_contains("excluded", F.col("addon_slug"))).select(*OFFER, *details)
+    explicit = classes.select(*OFFER, F.explode("named").alias("addon_slug")).join(active, "addon_slug").select(*OFFER, *details)
+    w = Window.partitionBy(*OFFER).orderBy("_price", "_name", "addon_id")
+    ranked = by_scope.unionByName(explicit).dropDuplicates([*OFFER, "addon_id"]).withColumn("rank", F.row_number().over(w).cast("int"))
+    return p.join(ranked, OFFER).select("product_id", "addon_id", "rank")
 
 
 def facets(products: DataFrame) -> DataFrame:
