@@ -5,7 +5,7 @@ starts as one page and is aligned with the next ones: where two pages differ, th
 next point of agreement become optional, equal neighbours become a repeated group, and text becomes
 a slot. Slots count the text that went through them, which shows the part of the page that carries
 the article. Extraction takes that part of every page, less what is marked as something else. Marks by
-a mere word in a class are overruled where the site has most of its text.
+a mere word in a class, and those of forms, are overruled where the site has most of its text.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s
              "time tt u var wbr".split())
 CONTAINERS = set("html body div section main article table tbody tr td center".split())
 #: Elements that never hold article text.
-ASIDE_TAGS = set("head title nav footer aside form button select textarea noscript template iframe object svg canvas dialog menu".split())
+ASIDE_TAGS = set("head title nav footer aside button select textarea noscript template iframe object svg canvas dialog menu".split())
 #: Words in an element's class, id or role that hint at menus, notices, adverts, comments and the like.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|"
@@ -38,9 +38,10 @@ ASIDE_WORDS = re.compile(
 ENDED_BY = {"p": CONTAINERS | set("p ul ol dl h1 h2 h3 h4 h5 h6 blockquote pre form nav footer header aside hr figure address".split()),
             "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "tr": {"tr"}, "option": {"option"}, "head": {"body"}}
+#: As in browsers, a quote opens a value only right after ``=``; elsewhere it is a character like any other.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)|"
-    r"<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
+    r"<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s\"'>][^\s>]*|))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 OPEN, TEXT, CLOSE = 1, 0, -1
 DEEPEST = 100
@@ -49,7 +50,7 @@ DEEPEST = 100
 def parts(page: str) -> Iterator[tuple[int, str]]:
     """A page as properly nested parts: an element's label when it opens, text, and the label again
     when it closes. Labels have the tag and the first class without digits; ``!`` marks what can't
-    hold article text, ``~`` what only a word in its names speaks against. Elements within a line have no part of their own unless marked so, nor have
+    hold article text, ``~`` forms and what only a word in its names speaks against. Elements within a line have no part of their own unless marked so, nor have
     elements nested deeper than ``DEEPEST``; their text has."""
     open_: list[tuple[str, str]] = []
     counts: Counter[str] = Counter()
@@ -74,7 +75,7 @@ def parts(page: str) -> Iterator[tuple[int, str]]:
             continue
         names = " ".join(a or b or c for a, b, c in NAMES.findall(token[4])) if "=" in token[4] else ""
         aside = "!" if tag in ASIDE_TAGS or (tag == "header" and not counts["article"] + counts["main"]) else \
-            "~" if tag not in ("html", "body", "article", "main") and ASIDE_WORDS.search(names) else ""
+            "~" if tag == "form" or (tag not in ("html", "body", "article", "main") and ASIDE_WORDS.search(names)) else ""
         if tag in INLINE and not aside:
             continue
         if open_ and tag in ENDED_BY.get(open_[-1][0], ()):

@@ -230,6 +230,20 @@ def test_neighbours_equal_brute_force(spark):
     assert len(found) == 120 and hits >= 108
 
 
+def test_forms_around_pages_and_stray_quotes(spark):
+    """Made-up pages: some sites wrap a whole page in one form, and some tags hold quotes that open nothing."""
+    article = "A long story about the sea and its ships. " * 5
+    rows = [(i, "http://forms.test/a", f"<body><form id=page><div><p>{article}{i}</p></div></form></body>") for i in range(3)]
+    rows += [(10 + i, "http://asks.test/a", f"<body><div><p>{article}{i}</p></div><form><p>Your mail?</p></form></body>") for i in range(3)]
+    rows += [(20, "http://quotes.test/a", f"<body><p title=don't>{article}</p><p>It's fine. <img src=a.png\" alt='x > y'>End.</p></body>"),
+             (21, "http://empty.test/a", "")]
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = article.strip()
+    assert found == {**{i: f"{text} {i}" for i in range(3)}, **{10 + i: f"{text} {i}" for i in range(3)},
+                     20: f"{text} It's fine. End.", 21: ""}
+
+
 def test_wrapper_of_a_site_without_article_elements(spark):
     # A made-up site: menus and comments are marked by class only.
     def page(i, n):
