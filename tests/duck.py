@@ -39,6 +39,8 @@ def norm(v):
 def same(spark_rows, duck: list[tuple]) -> tuple[bool, list, list]:
     a = sorted((norm(r) for r in spark_rows), key=repr)
     b = sorted((norm(r) for r in duck), key=repr)
+    if a == b:
+        return True, [], []
     only_a = [x for x in a if x not in b][:5]
     only_b = [x for x in b if x not in a][:5]
-    return a == b, only_a, only_b
+    return False, only_a, only_b

@@ -5,11 +5,11 @@ import os
 import pytest
 
 from bloomcart.operators.sql import reference_sql
-from bloomcart.plans import catalog_jobs, catalog_maintenance, settlement
+from bloomcart.plans import catalog_jobs, catalog_maintenance, settlement, shop_insights
 from duck import duck_rows, same
 
 JOBS = {}
-for module in (catalog_jobs, catalog_maintenance, settlement):
+for module in (catalog_jobs, catalog_maintenance, settlement, shop_insights):
     for name in reference_sql():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
