@@ -3,8 +3,9 @@
 A wrapper is a regular expression without alternatives over the elements of a site's pages. It
 starts as one page and is aligned with the next ones: where two pages differ, the elements up to the
 next point of agreement become optional, equal neighbours become a repeated group, and text becomes
-a slot. Slots count the text that went through them, which shows the part of the page that carries
-the article. Extraction takes that part of every page, less what is marked as something else. Marks by
+a slot, while text that all pages have there is the site's own. Slots count the text that went through them, which
+shows the part of the page that carries the article. Extraction takes that part of every page, less what is marked as
+something else and, where no element marks the article, less the site's own text, such as a notice on every page. Marks by
 a mere word in a class, and those of forms, are overruled where the site has most of its text.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html as markup
 import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -45,6 +47,7 @@ TOKEN = re.compile(
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 OPEN, TEXT, CLOSE = 1, 0, -1
 DEEPEST = 100
+ALIKE_PAGES = 5  # different pages that must have a text in the same place before it is the site's own
 
 
 def parts(page: str) -> Iterator[tuple[int, str]]:
@@ -92,14 +95,26 @@ def parts(page: str) -> Iterator[tuple[int, str]]:
         yield from closed()
 
 
-# A wrapper's element is a list: label, "1" once, "?" optional, "+" repeated or "*" both, characters of text, children.
+def text_key(text: str) -> int:
+    """A hash of a text that ignores how its words are spaced; 0 if it has none."""
+    plain = " ".join(text.split()).encode("utf-8", "surrogatepass")
+    return zlib.crc32(plain) << 20 | len(plain) & 0xFFFFF if plain else 0
+
+
+# A wrapper's element is a list: label, "1" once, "?" optional, "+" repeated or "*" both, characters of text, children,
+# keys of the texts that every page has there, and up to ALIKE_PAGES keys of different pages that have the element.
 def page_wrapper(page: str) -> list:
     """The wrapper that matches one page."""
-    root = ["", "1", 0, []]
-    path = [root]
+    seen = [zlib.crc32(page.encode("utf-8", "surrogatepass"))]
+    root = ["", "1", 0, [], [], seen]
+    path, block = [root], []
     for kind, value in parts(page):
+        if kind != TEXT and block:
+            if key := text_key("".join(block)):
+                path[-1][4].append(key)
+            block = []
         if kind == OPEN:
-            path.append([value, "1", 0, []])
+            path.append([value, "1", 0, [], [], seen])
         elif kind == CLOSE:
             element = path.pop()
             element[3] = folded(element[3])
@@ -107,12 +122,16 @@ def page_wrapper(page: str) -> list:
             path[-1][2] += 0 if value.startswith("!") else element[2]
         else:
             path[-1][2] += len(value.strip())
+            block.append(value)
+    if key := text_key("".join(block)):
+        root[4].append(key)
     root[3] = folded(root[3])
     return root
 
 
-def folded(elements: list) -> list:
-    """Equal neighbours, single or in groups of up to three, as one repeated group."""
+def folded(elements: list, one_page: bool = True) -> list:
+    """Equal neighbours, single or in groups of up to three, as one repeated group. Within ``one_page`` the group has the
+    texts of all; in a wrapper of several pages only those that its members share."""
     for size in (1, 2, 3):
         out: list = []
         for element in elements:
@@ -120,19 +139,25 @@ def folded(elements: list) -> list:
             if len(out) >= 2 * size and all(out[-k][0] == out[-k - size][0] for k in range(1, size + 1)):
                 again = [out.pop() for _ in range(size)][::-1]
                 for k, one in enumerate(again):
-                    out[k - size] = merged(out[k - size], one)
+                    out[k - size] = merged(out[k - size], one, one_page)
                     out[k - size][1] = "*" if "?" in out[k - size][1] or "*" in out[k - size][1] else "+"
         elements = out
     return elements
 
 
-def merged(a: list, b: list) -> list:
-    """The wrapper of an element that matches whatever either of two wrappers matches."""
+def merged(a: list, b: list, one_page: bool = False) -> list:
+    """The wrapper of an element that matches whatever either of two wrappers matches. ``a`` is used up."""
+    if one_page:
+        a[4].extend(b[4])
+        texts, pages = a[4], a[5]
+    else:
+        shared = set(b[4])
+        texts, pages = [key for key in a[4] if key in shared], sorted({*a[5], *b[5]})[:ALIKE_PAGES]
     many, optional = {a[1], b[1]} & {"+", "*"}, {a[1], b[1]} & {"?", "*"}
-    return [a[0], "*" if many and optional else "+" if many else "?" if optional else "1", a[2] + b[2], aligned(a[3], b[3])]
+    return [a[0], "*" if many and optional else "+" if many else "?" if optional else "1", a[2] + b[2], aligned(a[3], b[3], one_page), texts, pages]
 
 
-def aligned(a: list, b: list) -> list:
+def aligned(a: list, b: list, one_page: bool = False) -> list:
     """Two lists of children as one. At a mismatch, the nearest element on which both agree again is
     looked for; what comes before it on either side is optional."""
     out, i, j = [], 0, 0
@@ -151,9 +176,9 @@ def aligned(a: list, b: list) -> list:
                 out += [optional(a[i]), optional(b[j])]
                 i, j = i + 1, j + 1
                 continue
-        out.append(merged(a[i], b[j]))
+        out.append(merged(a[i], b[j], one_page))
         i, j = i + 1, j + 1
-    return folded(out + [optional(x) for x in a[i:] + b[j:]])
+    return folded(out + [optional(x) for x in a[i:] + b[j:]], one_page)
 
 
 def optional(element: list) -> list:
@@ -188,10 +213,19 @@ def without_asides(wrapper: list, kept: set[str]) -> list:
     return [*wrapper[:2], wrapper[2] - lost, children]
 
 
-def site_rule(wrapper: list) -> tuple[list[str], list[str]]:
-    """What extraction needs of a wrapper: the path to the article and the overruled labels."""
+def own_texts(wrapper: list) -> set[int]:
+    """Keys of the texts that enough different pages of the site have in the same place, and none lacks there."""
+    found = set(wrapper[4]) if len(wrapper[5]) >= ALIKE_PAGES else set()
+    return found.union(*(own_texts(child) for child in wrapper[3] if not child[0].startswith("!")))
+
+
+def site_rule(wrapper: list) -> tuple[list[str], list[str], list[int]]:
+    """What extraction needs of a wrapper: the path to the article, the overruled labels and the site's own texts. Those
+    inside an element that marks the article belong to it."""
     kept = overruled(wrapper)
-    return content_path(without_asides(wrapper, kept)), sorted(kept)
+    path = content_path(without_asides(wrapper, kept))
+    marked = path and path[-1].split(".")[0] in ("article", "main")
+    return path, sorted(kept), [] if marked else sorted(own_texts(wrapper))
 
 
 def content_path(wrapper: list) -> list[str]:
@@ -216,10 +250,10 @@ def content_path(wrapper: list) -> list[str]:
         path.append(wrapper[0])
 
 
-def main_text(page: str, path: list[str], kept: list[str]) -> str:
+def main_text(page: str, path: list[str], kept: list[str], own: list[int]) -> str:
     """Text of the elements at ``path``, or of the whole page if it has none there, less that of marked
     elements whose label isn't ``kept``: blocks in page order with single spaces inside and between them,
-    and character references decoded."""
+    and character references decoded. Blocks that are the site's ``own`` are left out if they are the smaller part."""
     blocks, every, depth, followed, skipped = [[]], [[]], 0, 0, 0
     for kind, value in parts(page):
         tag = value.lstrip("!~").split(".")[0] if kind != TEXT else ""
@@ -240,13 +274,17 @@ def main_text(page: str, path: list[str], kept: list[str]) -> str:
             if followed == len(path):
                 blocks[-1].append(value)
     found = blocks if any(blocks) else every
+    if own:
+        rest = [block for block in found if block and text_key("".join(block)) not in own]
+        if 2 * sum(len(text) for block in rest for text in block) > sum(len(text) for block in found for text in block):
+            found = rest
     return " ".join(filter(None, (" ".join(markup.unescape("".join(block)).split()) for block in found if block)))
 
 
 def page_text(page: str, rule: str | None) -> str:
     """Main text of a page by its site's rule; by its own if there is none or the site's finds nothing."""
     text = main_text(page, *json.loads(rule)) if rule else ""
-    return text or main_text(page, [], site_rule(page_wrapper(page))[1])
+    return text or main_text(page, [], site_rule(page_wrapper(page))[1], [])
 
 
 def extract_main_text(pages: DataFrame, broadcast_hosts: int = 100_000) -> DataFrame:

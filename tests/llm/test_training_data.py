@@ -244,6 +244,20 @@ def test_forms_around_pages_and_stray_quotes(spark):
                      20: f"{text} It's fine. End.", 21: ""}
 
 
+def test_text_on_every_page_is_no_article(spark):
+    # Made-up sites: a notice in a plain element, pages that differ in little, and an article element with a fixed heading.
+    story = "The long story of number {0} is told here, and it goes on for a while."
+    pages = [f"<p>We use cookies, accept them all.</p><p>{story}</p><p>End of {{0}}.</p><div>All rights\n reserved</div>",
+             f"<p>{story.format('one')}</p><p>Seen {{0}} times</p>", f"<article><h2>Summary</h2><p>{story}</p></article>"]
+    rows = [(100 * k + i, f"http://{k}.example/{i}", f"<body>{page.format(i)}</body>") for k, page in enumerate(pages) for i in range(30)]
+    rows += [(300 + i, "http://copies.example/", f"<body><p>Hello there</p><p>{story}</p></body>") for i in range(10)]  # all alike
+    found = {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"{story.format(i)} End of {i}." for i in range(30)},
+                     **{100 + i: f"{story.format('one')} Seen {i} times" for i in range(30)},
+                     **{200 + i: f"Summary {story.format(i)}" for i in range(30)},
+                     **{300 + i: f"Hello there {story}" for i in range(10)}}
+
+
 def test_wrapper_of_a_site_without_article_elements(spark):
     # A made-up site: menus and comments are marked by class only.
     def page(i, n):
