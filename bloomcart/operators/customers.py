@@ -1,48 +1,20 @@
 """Which orders and quote requests belong to the same customer.
 
-Records are linked by equal emails and equal phones, through any chain of others. The chains are
-followed by contraction: every contact picks, of itself and its neighbours, the one that a hash of the
-step puts first, and contacts that picked alike become one. That leaves a fraction of them each time,
-however long the chains, and no task ever holds a whole customer's links.
+Records are linked by equal emails and equal phones, through any chain of others.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomcart.functions.text import blank_to_null
+from bloomcart.operators.links import linked_groups
 from bloomcart.operators.reports import SOLD_STATUSES
-from bloomcart.session import checkpoint_root
 
 PHONE_DIGITS = 9  # a number without its prefix for the country or for long distance
 
 
-def linked_groups(links: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for every node of ``links`` (strings ``a``, ``b``): two nodes have the same root if and
-    only if links connect them. Links may repeat, point either way or from a node to itself."""
-    checkpoint_root(links.sparkSession)
-    links = links.select("a", "b").distinct().checkpoint()
-    steps = []
-    for step in count():
-        def turn(node: str) -> Column:
-            return F.struct(F.xxhash64(node, F.lit(step)).alias("turn"), F.col(node).alias("node"))
-
-        picked = links.union(links.select("b", "a")).groupBy("a").agg(F.min(turn("b")).alias("least")) \
-            .select(F.col("a").alias("node"), F.least("least", turn("a"))["node"].alias("root")).checkpoint()
-        steps.append(picked)
-        links = links.join(picked.toDF("a", "_a"), "a").join(picked.toDF("b", "_b"), "b").where("_a != _b") \
-            .select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct().checkpoint()
-        if links.isEmpty():
-            break
-    roots = steps.pop()
-    for picked in reversed(steps):
-        roots = picked.join(roots.toDF("root", "_next"), "root", "left").select("node", F.coalesce("_next", "root").alias("root"))
-    return roots
-
-
 def contact_records(shop_orders: DataFrame, settled: DataFrame, leads: DataFrame) -> DataFrame:
     """One row per order and quote request with its comparable ``email`` and ``phone`` (null if they match nothing)
     and the cents that a sold order brought."""

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bloomcart.operators import customers, demand, visits
+from bloomcart.operators import customers, demand, links as L, visits
 from bloomcart.plans import shop_insights
 from bloomcart.sources import TableSet
 
@@ -24,7 +24,7 @@ def test_linked_groups_follow_chains_and_hubs(spark):
             for node in group[b]:
                 group[node] = group[a]
     found = {}
-    rows = customers.linked_groups(spark.createDataFrame(links, "a string, b string")).collect()
+    rows = L.linked_groups(spark.createDataFrame(links, "a string, b string")).collect()
     for node, root in rows:
         found.setdefault(root, set()).add(node)
     assert len(rows) == len(group)
@@ -32,7 +32,7 @@ def test_linked_groups_follow_chains_and_hubs(spark):
 
 
 def test_no_links_give_no_groups(spark):
-    assert customers.linked_groups(spark.createDataFrame([], "a string, b string")).count() == 0
+    assert L.linked_groups(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
 def test_customers_share_an_email_or_a_phone(spark):
