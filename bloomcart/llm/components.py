@@ -1,33 +1,17 @@
-"""Connected components of a graph of links, by alternating large and small stars.
-
-Every step links each node's neighbours to the smallest of them, first the larger neighbours, then
-the smaller ones, until each component is one star around its smallest node. The links are written to
-the shared checkpoint folder after every step, so neither lineage nor memory grows with the steps.
-"""
+"""Connected components of a graph of links, each named by its smallest node."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bloomcart.session import checkpoint_root
+from bloomcart.operators.links import linked_groups
 
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node of ``links`` (``a``,
-    ``b``) but the roots. Links may repeat, point either way or from a node to itself."""
-    checkpoint_root(links.sparkSession)
-    around = Window.partitionBy("a")
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
-    before = None
-    while True:
-        both = links.union(links.select("b", "a"))
-        large = both.withColumn("least", F.least("a", F.min("b").over(around))).where("b > a") \
-            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        small = large.withColumn("least", F.min("b").over(around))
-        links = small.select("b", "least").where("b > least").union(small.select("a", "least")) \
-            .toDF("a", "b").distinct().checkpoint()
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.toDF("node", "root")
-        before = now
+    ``b``) but the roots. Links may repeat, point either way or from a node to itself. No task holds
+    a component: its smallest node is found by partial aggregation and joined to the others."""
+    groups = linked_groups(links).toDF("node", "group")
+    least = groups.groupBy("group").agg(F.min("node").alias("root"))
+    return groups.join(least, "group").where("node != root").select("node", "root")

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomcart.llm.components import components
@@ -171,7 +171,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     firsts = documents.where("text_id is not null").groupBy("text_id").agg(F.min("doc_id").alias("first"))
     rooted = firsts.join(roots, F.col("text_id") == F.col("node"), "left") \
         .select("text_id", "first", F.coalesce("root", "text_id").alias("root"))
-    classes = rooted.select("text_id", F.min("first").over(Window.partitionBy("root")).alias("class_id"))
+    classes = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("class_id")), "root").select("text_id", "class_id")
     return documents.select("doc_id", "text_id").join(classes, "text_id", "left") \
         .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
