@@ -77,19 +77,36 @@ def temperature(margins: np.ndarray, labels: np.ndarray) -> float:
     return float(min(tried, key=lambda t: -np.log(softmax(margins / t)[np.arange(len(labels)), labels] + 1e-12).sum()))
 
 
-def language_model(learn: DataFrame, per_language: int = 1_500) -> tuple[Callable[[Column], Column], list[str]]:
+def first_of_each(learn: DataFrame, per_language: int, max_sample: int, max_languages: int) -> DataFrame:
+    """``doc_id`` and ``lang`` of the first ``per_language`` documents of each of the ``max_languages`` most frequent
+    languages in the order of a hash; fewer of each if they would exceed ``max_sample`` together.
+
+    The counts tell how small the hashes of the first ones must be, so only about as many rows are put in order,
+    however many a language has. The margin of eight deviations leaves too few with a chance below 1e-14."""
+    counts = learn.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    each = min(per_language, max_sample // max(1, len(counts)))
+    limits = learn.sparkSession.createDataFrame([(r["lang"], (each + 8 * each**0.5) / r["count"]) for r in counts], "lang string, below double")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return learn.select("doc_id", "lang").join(F.broadcast(limits), "lang") \
+        .where(F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 < F.col("below")).select("doc_id", "lang").distinct() \
+        .withColumn("turn", turn).where(F.col("turn") <= each).drop("turn")
+
+
+def language_model(learn: DataFrame, per_language: int = 1_500, max_sample: int = 30_000,
+                   max_languages: int = 200) -> tuple[Callable[[Column], Column], list[str]]:
     """A function from a text column to its language ``lang_pred`` and the probability ``score`` of it, and
     the languages learnt.
 
     ``learn`` holds the ``doc_id``, ``text`` and ``lang`` to learn from: inverse document frequencies
-    come from all its rows, weights from the first ``per_language`` of each language in the order of
-    a hash, a fifth of which is set aside for the temperature. Rows without language, text or id
+    come from all its rows, weights from a sample of ``first_of_each`` language, a fifth of which is set
+    aside for the temperature. What the driver holds is bounded by ``max_sample``, and languages beyond the
+    ``max_languages`` most frequent aren't learnt. Rows without language, text or id
     teach nothing. A text that is null or has no letter is ``und`` with score 0, as is every text if
     there is nothing to learn from."""
     learn = learn.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower(F.col("text").cast("string")).alias("text"), "lang").dropna()
     idf = inverse_frequencies(learn)
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = learn.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= per_language)
+    learn = learn.withColumn("lang", F.col("lang").cast("string"))
+    ids = first_of_each(learn, per_language, max_sample, max_languages)
     sample = gram_vectors(with_ids(learn, ids), "lang", "string", GRAM, BITS).toArrow().to_pandas()
     sample = sample[sample.buckets.map(len) > 0].reset_index(drop=True)
     languages = sorted(sample.lang.unique())

@@ -123,6 +123,17 @@ def test_languages_held_out(spark):
     assert np.mean([r.lang_pred == rows[r.doc_id][2] for r in found]) > 0.98
 
 
+def test_language_sample_is_the_first_of_each(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "b").when(F.col("id") < 30, "c").otherwise("a").alias("lang"))
+    found = {}
+    for r in language.first_of_each(rows, 300, 900, 3).collect():
+        found.setdefault(r.lang, set()).add(r.doc_id)
+    ordered = [(r.lang, r.doc_id) for r in rows.orderBy(F.xxhash64("doc_id")).collect()]
+    assert found == {name: set([i for lang, i in ordered if lang == name][:300]) for name in "abc"}
+    assert {r.lang for r in language.first_of_each(rows, 300, 200, 2).collect()} == {"a", "b"}
+    assert language.first_of_each(rows, 300, 200, 2).count() == 200
+
+
 def test_texts_in_no_learnt_language_are_left_out(spark):
     rng = random.Random(8)
     rows = [(i, sentence(lang, rng), lang) for i, lang in enumerate(["en", "fr"] * 300)]
