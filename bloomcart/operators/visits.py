@@ -12,6 +12,21 @@ PRODUCT_PATH = r"^/api/products/(?!(?:addons|facets)\z)([^/]+)\z"
 ORDER_PATH = "/api/orders"
 
 
+def dealt_hits(access_log: DataFrame) -> DataFrame:
+    """Every hit with its slot, the product viewed and whether it is an attempt to order.
+
+    Hits are dealt out evenly to tasks of the size that the session asks for. A compressed log file holds so many that
+    adding up those of one file split could fill a task's memory."""
+    at = F.unix_micros("ts")
+    path = F.regexp_replace(F.lower(F.substring_index("path", "?", 1)), r"/\z", "")
+    method = F.upper("method")
+    return access_log.select(
+        "client", "ts", (at - F.pmod(at, F.lit(PAUSE_MICROS))).alias("slot"),
+        F.when(method == "GET", F.nullif(F.regexp_extract(path, PRODUCT_PATH, 1), F.lit(""))).alias("product"),
+        ((method == "POST") & (path == ORDER_PATH)).cast("int").alias("order_attempt")) \
+        .hint("rebalance", F.col("client"), F.col("ts"))
+
+
 def site_visits(access_log: DataFrame) -> DataFrame:
     """One row per visit with its first and last hit, hits, distinct products viewed and attempts to order.
 
@@ -19,15 +34,8 @@ def site_visits(access_log: DataFrame) -> DataFrame:
     aggregation. What a window then puts in order is at most 48 slots a day for each client, even for
     a crawler with most of the log."""
     checkpoint_root(access_log.sparkSession)
-    at = F.unix_micros("ts")
-    path = F.regexp_replace(F.lower(F.substring_index("path", "?", 1)), r"/\z", "")
-    method = F.upper("method")
-    hits = access_log.select(
-        "client", "ts", (at - F.pmod(at, F.lit(PAUSE_MICROS))).alias("slot"),
-        F.when(method == "GET", F.nullif(F.regexp_extract(path, PRODUCT_PATH, 1), F.lit(""))).alias("product"),
-        ((method == "POST") & (path == ORDER_PATH)).cast("int").alias("order_attempt"))
     # The log is read once: both the slots and the products viewed come from this much smaller table.
-    seen = hits.groupBy("client", "slot", "product").agg(
+    seen = dealt_hits(access_log).groupBy("client", "slot", "product").agg(
         F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("hits"),
         F.sum("order_attempt").alias("order_attempts")).checkpoint()
 

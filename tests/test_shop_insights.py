@@ -68,6 +68,20 @@ def test_visits_end_after_a_longer_pause(spark):
     assert sorted(map(tuple, found.collect())) == [("A", T0, T0, 3, 0, 0), ("a", T0, T0 + 2 * half, 6, 1, 1), ("a", after, after, 1, 1, 0)]
 
 
+def test_a_log_read_in_one_piece_is_dealt_to_many_tasks(spark):
+    log = spark.range(0, 20_000, 1, 1).select(
+        F.concat(F.lit("c"), "id").alias("client"), F.timestamp_seconds("id").alias("ts"), F.lit("GET").alias("method"), F.lit("/").alias("path"))
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for name, size in sizes.items():
+        spark.conf.set(name, size)
+    try:
+        rows = [len(part) for part in visits.dealt_hits(log).rdd.glom().collect()]
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert sum(rows) == 20_000 and max(rows) < 5_000
+
+
 def test_open_orders_are_scheduled(spark):
     day = dt.date(2026, 5, 1)
     orders = spark.createDataFrame([("a", day, "10-12", "card"), ("b", day, "10-12", "cod"), ("c", day, "10-12", "card"), ("d", None, None, "cod"), ("e", None, None, "card")],
