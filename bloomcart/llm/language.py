@@ -85,7 +85,9 @@ def first_of_each(learn: DataFrame, per_language: int, max_sample: int, max_lang
     however many a language has. The margin of eight deviations leaves too few with a chance below 1e-14."""
     counts = learn.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     each = min(per_language, max_sample // max(1, len(counts)))
-    limits = learn.sparkSession.createDataFrame([(r["lang"], (each + 8 * each**0.5) / r["count"]) for r in counts], "lang string, below double")
+    limits = learn.sparkSession.createDataFrame(pa.table({  # an Arrow table needs no Python process on the executors
+        "lang": pa.array([r["lang"] for r in counts], pa.string()),
+        "below": pa.array([(each + 8 * each**0.5) / r["count"] for r in counts], pa.float64())}))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     return learn.select("doc_id", "lang").join(F.broadcast(limits), "lang") \
         .where(F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5 < F.col("below")).select("doc_id", "lang").distinct() \

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +94,10 @@ def plan_mix(documents: DataFrame, weights: list[float], share: float, most: int
     return pd.concat(plans) if plans else pd.DataFrame()
 
 
+PLAN = pa.schema({"_mix_from": pa.string(), "_mix_at": pa.int64(), "_mix_source_size": pa.int64(), "_mix_target": pa.float64(),
+                  "_mix_shards": pa.list_(pa.int32())})
+
+
 def with_plan(documents: DataFrame, weights: list[float], share: float, most: int, n_shards: int, seed: int) -> DataFrame:
     """Documents with all their own columns and the plan's, whose names start with ``_mix_``."""
     spark = documents.sparkSession
@@ -101,8 +106,9 @@ def with_plan(documents: DataFrame, weights: list[float], share: float, most: in
         "_mix_block": F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)), F.lit(BLOCKS))})
     sizes = documents.select(*(F.col(f"_mix_{name}").alias(name) for name in ("source", "block", "size")))
     plan = plan_mix(sizes, weights, share, most, n_shards, seed)
-    rows = [(r.source, int(r.block), r.source_size, float(r.target), [int(s) for s in r.shards]) for r in plan.itertuples()]
-    plan_rows = spark.createDataFrame(rows, "_mix_from string, _mix_at long, _mix_source_size long, _mix_target double, _mix_shards array<int>")
+    rows = [{"_mix_from": r.source, "_mix_at": int(r.block), "_mix_source_size": r.source_size, "_mix_target": float(r.target),
+             "_mix_shards": [int(s) for s in r.shards]} for r in plan.itertuples()]
+    plan_rows = spark.createDataFrame(pa.Table.from_pylist(rows, PLAN))  # an Arrow table needs no Python process on the executors
     return documents.join(F.broadcast(plan_rows), F.col("_mix_source").eqNullSafe(F.col("_mix_from")) & (F.col("_mix_block") == F.col("_mix_at"))) \
         .drop("_mix_source", "_mix_from", "_mix_block", "_mix_at")
 

@@ -126,18 +126,14 @@ def quality_scorer(documents: DataFrame, max_sample: int = 6_000) -> Callable[[C
     patterns = counted.pattern.to_numpy(np.int64)
     probabilities = good_probability(patterns, counted.documents.to_numpy(np.float64))
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, end, data, offsets in text_slices(batch["text"]):
-                found = votes(data, offsets)
-                good = probabilities[np.minimum(np.searchsorted(patterns, found), len(patterns) - 1)]
-                yield pa.record_batch({"good": pa.array(good, mask=found < 0), "text": batch["text"].slice(row, end - row)})
+    def good(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        found = votes(data, offsets)
+        return pa.array(probabilities[np.minimum(np.searchsorted(patterns, found), len(patterns) - 1)], mask=found < 0)
 
     weights, bias = np.zeros(1 << BITS), 0.0
     if len(patterns):
         ids = documents.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample)
-        sample = gram_vectors(with_ids(documents, ids).select("text").mapInArrow(label, "good double, text string")
-                              .dropna(), "good", "double", GRAM, BITS).toArrow().to_pandas()
+        sample = gram_vectors(with_ids(documents, ids), "good", "double", GRAM, BITS, good).dropna().toArrow().to_pandas()
         weights, bias = fit_scorer(list(sample.buckets), list(sample.shares), sample.good.to_numpy())
 
     @F.arrow_udf("double")

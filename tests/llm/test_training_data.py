@@ -7,12 +7,13 @@ import re
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from bloomcart.llm import (bpe, components, language, licenses, mixing, near_duplicates, neighbours, shards, target_likelihood,
+from bloomcart.llm import (bpe, components, language, licenses, mixing, near_duplicates, neighbours, samples, shards, target_likelihood,
                            weak_labels, wrappers)
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, size int, shard int"
@@ -296,3 +297,15 @@ def test_digests_of_document_tokens(spark, tmp_path):
     rows = {r.doc_id: r for r in bpe.document_tokens(spark, str(tmp_path)).collect()}
     assert rows[1].decoded_sha256 == hashlib.sha256(b"Hello world").hexdigest() and rows[1].n_tokens == 2
     assert rows[2].ids_sha256 == hashlib.sha256(b"").hexdigest() and rows[2].n_tokens == 0
+
+
+def test_samples_and_plans_take_no_further_python_processes(spark, documents):
+    """Idle processes stay in an executor's memory, so a task has one at a time and small tables need none."""
+    labels = lambda data, offsets: pa.array(np.diff(offsets).astype(np.float64))
+    vectors = samples.gram_vectors(documents, "size", "double", 4, 15, labels)
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert {r["size"] for r in vectors.collect()} == {float(len((r.text or "").encode())) for r in documents.select("text").collect()}
+    rows = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("Some text.").alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
+    for frame in (mixing.planned(rows, [5, 2, 1]), language.first_of_each(rows, 5, 20, 4)):
+        assert "ExistingRDD" not in frame._jdf.queryExecution().toString()
